@@ -142,7 +142,7 @@ def as_model_features(direct: DataFrame) -> DataFrame:
 def cohort_attrition(person: DataFrame, pivot: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct persons left after each selection step, in one pass over person joined to pivot."""
     age = F.lit(spec.reference_year).cast("long") - F.col("year_of_birth")
-    joined = person.select("person_id", "year_of_birth").join(
+    joined = person.select("person_id", "year_of_birth").where(F.col("person_id").isNotNull()).join(
         pivot.select(
             "person_id",
             F.lit(True).alias("has_m"),
@@ -154,11 +154,19 @@ def cohort_attrition(person: DataFrame, pivot: DataFrame, spec: StudySpec = DEFA
     in_m = F.col("has_m").isNotNull()
     in_age = in_m & age.between(spec.min_age, spec.max_age)
     in_src = in_age & F.col("has_src")
-    counts = joined.agg(
-        F.count_distinct("person_id").alias("patients"),
-        F.count_distinct(F.when(in_m, F.col("person_id"))).alias("with_measurements"),
-        F.count_distinct(F.when(in_age, F.col("person_id"))).alias("age_8_to_18"),
-        F.count_distinct(F.when(in_src, F.col("person_id"))).alias("with_label_source"),
+    # One row per distinct person (the join output is already partitioned by
+    # person_id, so this adds no shuffle), then plain sums instead of four
+    # distinct counts that would each replicate the rows.
+    flags = joined.groupBy("person_id").agg(
+        F.max(in_m.cast("int")).alias("m"),
+        F.max(F.coalesce(in_age, F.lit(False)).cast("int")).alias("a"),
+        F.max(F.coalesce(in_src, F.lit(False)).cast("int")).alias("s"),
+    )
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.coalesce(F.sum("m"), F.lit(0)).alias("with_measurements"),
+        F.coalesce(F.sum("a"), F.lit(0)).alias("age_8_to_18"),
+        F.coalesce(F.sum("s"), F.lit(0)).alias("with_label_source"),
     )
     return counts.select(
         F.explode(

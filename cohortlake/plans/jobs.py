@@ -152,7 +152,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, lake: Lakehouse) -> Data
     lake.write(env.where(~F.col("is_valid")).select("source_file", "line_number", "raw", "reason"),
                lake.raw, "quarantine")
     lake.write(ndjson.latest_resource_versions(env), lake.raw, "current_versions", partition_by=["resource_type"])
-    latest = lake.read(spark, lake.raw, "current_versions")
+    latest = lake.read(spark, lake.raw, "current_versions", ndjson.VERSIONS_SCHEMA)
     for rt in MODELLED_TYPES:
         lake.write(ndjson.to_bronze(latest, rt), lake.raw, BRONZE_TABLES[rt])
     lake.write(ndjson.other_type_resources(latest), lake.raw, "other_resources", partition_by=["resource_type"])
@@ -210,7 +210,7 @@ def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
                lake.raw, "batch_quarantine")
     lake.write(ndjson.latest_resource_versions(env.where(F.col("resource_type").isin(*types))),
                lake.raw, "batch_versions", partition_by=["resource_type"])
-    latest = lake.read(spark, lake.raw, "batch_versions")
+    latest = lake.read(spark, lake.raw, "batch_versions", ndjson.VERSIONS_SCHEMA)
     out = None
     for rt in types:
         name = BRONZE_TABLES[rt]

@@ -338,7 +338,7 @@ def _evaluate_multiclass(spark: SparkSession, fm: FittedModel, scored: DataFrame
     for r in cells:
         true_counts[r["t"]] = true_counts.get(r["t"], 0) + r["count"]
     aucs = []
-    for s_ in fm.labels:
+    for s_ in sorted(true_counts):
         pos = true_counts.get(s_, 0)
         if 0 < pos < n:
             one = scored.select(

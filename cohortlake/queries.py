@@ -95,7 +95,7 @@ def other_type_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, data_dir, "other_type_resources")
     latest = ndjson.latest_resource_versions(_envelope(spark, data_dir))
     lake.write(ndjson.other_type_resources(latest), lake.raw, "other_resources", partition_by=["resource_type"])
-    return lake.read(spark, lake.raw, "other_resources").select("resource_type", "id", "last_updated", "raw")
+    return lake.read(spark, lake.raw, "other_resources", ndjson.OTHER_SCHEMA).select("resource_type", "id", "last_updated", "raw")
 
 
 def _bronze_from_lines(spark, data_dir, resource_type) -> DataFrame:
@@ -145,7 +145,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen largest Bronze tables after an ingest of the import lines."""
     lake = _lake(spark, data_dir, "table_inventory")
     jobs.ingest_lines(spark, _bronze(data_dir).ndjson_lines(spark), lake).collect()
-    return jobs.table_inventory(lake.read(spark, lake.raw, "current_versions"))
+    return jobs.table_inventory(lake.read(spark, lake.raw, "current_versions", ndjson.VERSIONS_SCHEMA))
 
 
 def upsert_fhir_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,9 @@ def refresh_risk_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _bronze(data_dir)
     jobs.build_omop_tables(spark, b, lake, tables=("person", "measurement")).collect()
     jobs.build_gold(spark, lake, SPEC).collect()
-    jobs.train_and_evaluate(spark, lake, lake.read(spark, lake.curated, "features"), SPEC).collect()
+    # Only the two binary models score risks, so the combined model is not fitted here.
+    frame = jobs.write_model_frame(spark, lake, lake.read(spark, lake.curated, "features"), SPEC)
+    jobs.train_models(spark, lake, frame, SPEC, which=(M.OBESITY, M.DIABETES))
     return jobs.refresh_risk(spark, b, b.ndjson_lines(spark), lake, SPEC)
 
 

@@ -18,6 +18,10 @@ from cohortlake.spec import MODELLED_TYPES
 
 _MIN_MICROS = -(1 << 62)
 
+# Stored shapes of the current-versions and raw other-type tables.
+VERSIONS_SCHEMA = "id string, last_updated timestamp, raw string, versions long, resource_type string"
+OTHER_SCHEMA = "id string, last_updated timestamp, raw string, resource_type string"
+
 
 def _string_field(v: Column, path: str) -> tuple[Column, Column]:
     """(value, is_string) of a JSON field read from a VARIANT."""

@@ -75,8 +75,10 @@ class Lakehouse:
         w.parquet(path)
         return path
 
-    def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(layer, name))
+    def read(self, spark: SparkSession, layer: str, name: str, schema=None) -> DataFrame:
+        """Read a table; pass ``schema`` for partitioned tables so folder values are never type-inferred."""
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(self.path(layer, name))
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
         jvm = spark.sparkContext._jvm

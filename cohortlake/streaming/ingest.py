@@ -85,7 +85,7 @@ def current_versions(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 def publish_bronze(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Write typed Bronze tables and raw tables of other types from the current versions."""
     lake.write(current_versions(spark, lake), lake.raw, "current_versions", partition_by=["resource_type"])
-    latest = lake.read(spark, lake.raw, "current_versions")
+    latest = lake.read(spark, lake.raw, "current_versions", ndjson.VERSIONS_SCHEMA)
     for rt in MODELLED_TYPES:
         lake.write(ndjson.to_bronze(latest, rt), lake.raw, BRONZE_TABLES[rt])
     lake.write(ndjson.other_type_resources(latest), lake.raw, "other_resources", partition_by=["resource_type"])
@@ -94,7 +94,7 @@ def publish_bronze(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 
 def stream_summary(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Resources kept per type and the rejected count, as the batch ingest reports them."""
-    latest = lake.read(spark, lake.raw, "current_versions")
+    latest = lake.read(spark, lake.raw, "current_versions", ndjson.VERSIONS_SCHEMA)
     if lake.exists(spark, lake.raw, "quarantine"):
         quarantine = lake.read(spark, lake.raw, "quarantine")
     else:
