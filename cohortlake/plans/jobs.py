@@ -214,10 +214,18 @@ def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
     out = None
     for rt in types:
         name = BRONZE_TABLES[rt]
-        lake.write(merge_resources(bronze.resource(spark, rt), latest, rt), lake.raw, name + "_merged")
-        merged = lake.read(spark, lake.raw, name + "_merged")
-        part = merged.select(F.lit(rt).alias("resource_type"), "id",
-                             F.col("meta.lastUpdated").alias("last_updated"), F.col("__source").alias("source"))
+        # Persisted so that the Bronze table and its provenance come from one merge;
+        # lost blocks are recomputed from lineage.
+        merged = merge_resources(bronze.resource(spark, rt), latest, rt).persist()
+        try:
+            lake.write(merged.drop("__source"), lake.raw, name + "_merged")
+            lake.write(
+                merged.select(F.lit(rt).alias("resource_type"), "id",
+                              F.col("meta.lastUpdated").alias("last_updated"), F.col("__source").alias("source")),
+                lake.raw, name + "_merge_sources")
+        finally:
+            merged.unpersist()
+        part = lake.read(spark, lake.raw, name + "_merge_sources")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -230,7 +238,7 @@ def merged_tables(lake: Lakehouse) -> BronzeTables:
 def refresh_measurement(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, lake: Lakehouse) -> DataFrame:
     """Merge a batch into the stored observations, then replace OMOP measurement from them."""
     upsert_batch(spark, bronze, lines, lake, types=("Observation",)).count()
-    merged = merged_tables(lake).observation(spark).drop("__source")
+    merged = merged_tables(lake).observation(spark)
     lake.write(omop.omop_measurement(merged), lake.omop, "measurement")
     return lake.read(spark, lake.omop, "measurement")
 
@@ -244,8 +252,8 @@ def refresh_risk(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
     """
     upsert_batch(spark, bronze, lines, lake, types=("Patient", "Observation")).count()
     merged = merged_tables(lake)
-    lake.write(omop.omop_person(merged.patient(spark).drop("__source")), lake.omop, "person")
-    lake.write(omop.omop_measurement(merged.observation(spark).drop("__source")), lake.omop, "measurement")
+    lake.write(omop.omop_person(merged.patient(spark)), lake.omop, "person")
+    lake.write(omop.omop_measurement(merged.observation(spark)), lake.omop, "measurement")
     build_gold(spark, lake, spec).collect()
     features = lake.read(spark, lake.curated, "features")
     fitted = load_models(spark, lake, spec, which=(M.OBESITY, M.DIABETES))
