@@ -9,7 +9,7 @@ resource with ``from_json`` and an explicit wire schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake import schemas
@@ -33,15 +33,27 @@ def _string_field(v: Column, path: str) -> tuple[Column, Column]:
 def read_ndjson_files(spark: SparkSession, glob: str) -> DataFrame:
     """Read NDJSON resource files as lines ``(source_file, line_number, line)``.
 
-    Line-delimited text is splittable, so large files spread over many tasks.
-    Positions inside a file are not tracked by a splittable reader, so
-    ``line_number`` is NULL here; tables of lines that carry it keep it.
+    Line-delimited text is splittable, so a large file spreads over many
+    tasks. Line numbers are rebuilt without reading a file in one task: each
+    split knows its start offset (``_metadata.file_block_start``), rows keep
+    their order inside a split, and a running total of the per-split line
+    counts (a table with one row per split, so broadcasting it is bounded by
+    the number of splits) gives each split its first line number.
     """
-    return spark.read.text(glob).select(
+    rows = spark.read.text(glob).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("long").alias("line_number"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__pos"),
         F.col("value").alias("line"),
     )
+    per_split = rows.groupBy("source_file", "__start").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("source_file").orderBy("__start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    offsets = per_split.select("source_file", "__start", (F.sum("__n").over(before) - F.col("__n")).alias("__off"))
+    within = Window.partitionBy("source_file", "__start").orderBy("__pos")
+    return rows.withColumn("__i", F.row_number().over(within)).join(
+        F.broadcast(offsets), ["source_file", "__start"]
+    ).select("source_file", (F.col("__off") + F.col("__i")).cast("long").alias("line_number"), "line")
 
 
 def envelope(lines: DataFrame) -> DataFrame:

@@ -81,3 +81,26 @@ def test_parse_matches_rows(spark, data_root):
     parsed = ndjson.parse_resource_lines(lines)
     assert parsed.count() == lines.count()
     assert parsed.where(F.col("is_valid") & (F.col("id").isNull() | (F.col("id") == ""))).count() == 0
+
+
+def test_read_files_numbers_lines_across_splits(spark, scratch):
+    # Made-up resource files: LF, CRLF and CR line endings, a blank line, many small splits.
+    files = {
+        "Patient.ndjson": "\n".join(f'{{"resourceType":"Patient","id":"p{i}"}}' for i in range(300)) + "\n",
+        "Claim.ndjson": "\r\n".join(['{"resourceType":"Claim","id":"c1"}', "", '{"resourceType":"Claim","id":"c2"}']),
+        "Old.ndjson": "\r".join(['{"resourceType":"Encounter","id":"e1"}', '{"resourceType":"Encounter","id":"e2"}']),
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", newline="") as fh:
+            fh.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = ndjson.read_ndjson_files(spark, f"{scratch}/*.ndjson").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.source_file.rsplit("/", 1)[-1], {})[r.line_number] = r.line
+    for name, text in files.items():
+        expected = dict(enumerate(text.splitlines(), start=1))
+        assert by_file[name] == expected, name

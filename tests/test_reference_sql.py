@@ -4,7 +4,10 @@ import duckdb
 import pytest
 
 from cohortlake import queries as Q
-from cohortlake.operators.reference_sql import REFERENCE_SQL
+from cohortlake.operators.reference_sql import REFERENCE_SQL as CLINICAL_SQL
+from cohortlake.sources.reference_sql import REFERENCE_SQL as LINES_SQL
+
+REFERENCE_SQL = {**CLINICAL_SQL, **LINES_SQL}
 
 TABLES = ("fhir_patient", "fhir_observation", "fhir_encounter", "fhir_condition", "fhir_medication_request",
           "fhir_ndjson")
