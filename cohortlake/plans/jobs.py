@@ -159,6 +159,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, lake: Lakehouse) -> Data
     return ingest_summary(latest, lake.read(spark, lake.raw, "quarantine"))
 
 
+def ingest_files(spark: SparkSession, glob: str, lake: Lakehouse) -> DataFrame:
+    """Bulk import of NDJSON resource files (one resource per line) into the raw layer."""
+    return ingest_lines(spark, ndjson.read_ndjson_files(spark, glob), lake)
+
+
 def ingest_summary(latest: DataFrame, quarantine: DataFrame) -> DataFrame:
     kept = latest.groupBy("resource_type").agg(F.count(F.lit(1)).alias("resources")).withColumn(
         "rejected", F.lit(0).cast("long"))

@@ -79,3 +79,17 @@ def test_run_study_rerun_is_stable(spark, data_root, scratch):
         assert abs(a[k].obesity_risk - b[k].obesity_risk) < 1e-9
         assert a[k].predicted_label_obese == (1 if a[k].obesity_risk > 0.5 else 0)
     assert lake.read(spark, lake.models, "metrics").count() == 3
+
+
+def test_ingest_files_round_trip(spark, data_root, scratch):
+    # Write the import lines back out as NDJSON files, one per source file, and ingest them.
+    lines = spark.read.parquet(f"{data_root}/sf0.001/fhir_ndjson.parquet").collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.source_file.rsplit("/", 1)[-1], {})[r.line_number] = r.line
+    for name, rows in by_file.items():
+        with open(f"{scratch}/{name}", "w", newline="") as fh:
+            fh.write("\n".join(rows[i] for i in sorted(rows)) + "\n")
+    from_files = jobs.ingest_files(spark, f"{scratch}/*.ndjson", Lakehouse(f"{scratch}/files")).collect()
+    from_table = jobs.ingest_lines(spark, spark.createDataFrame(lines), Lakehouse(f"{scratch}/table")).collect()
+    assert sorted(map(tuple, from_files), key=str) == sorted(map(tuple, from_table), key=str)
