@@ -158,8 +158,11 @@ def to_bronze(latest: DataFrame, resource_type: str) -> DataFrame:
         out = rows.select("id", meta, jc.active.alias("active"), jc.gender.alias("gender"),
                           jc.birthDate.alias("birthDate"))
     elif resource_type == "Encounter":
-        out = rows.select("id", meta, jc.status.alias("status"), jc.getField("class").alias("class"),
-                          _subject(jc).alias("subject"), jc.period.alias("period"))
+        klass = jc.getField("class")
+        out = rows.select("id", meta, jc.status.alias("status"),
+                          F.struct(klass.system.alias("system"), klass.code.alias("code")).alias("class"),
+                          _subject(jc).alias("subject"),
+                          F.struct(jc.period.start.alias("start"), jc.period.end.alias("end")).alias("period"))
     elif resource_type == "Condition":
         out = rows.select(
             "id", meta, first_coding(jc.clinicalStatus).getField("code").alias("clinicalStatus"),
