@@ -142,10 +142,8 @@ def ingest_fhir_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen largest Bronze tables after an ingest of the import lines."""
-    lake = _lake(spark, data_dir, "table_inventory")
-    jobs.ingest_lines(spark, _bronze(data_dir).ndjson_lines(spark), lake).collect()
-    return jobs.table_inventory(lake.read(spark, lake.raw, "current_versions", ndjson.VERSIONS_SCHEMA))
+    """The fifteen largest Bronze tables an ingest of the import lines produces (kept versions per type)."""
+    return jobs.table_inventory(ndjson.latest_resource_versions(_envelope(spark, data_dir)))
 
 
 def upsert_fhir_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,8 +336,10 @@ def study_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         {name: b.read(spark, name) for name in
          ("fhir_patient", "fhir_encounter", "fhir_condition", "fhir_observation", "fhir_medication_request")})
     keys = quality.key_code_stats(b.observation(spark), SPEC)
-    lake = _lake(spark, data_dir, "study_sanity_report")
-    omop_rows = jobs.build_omop_tables(spark, b, lake)
+    # Row counts do not depend on surrogate ids, so the id-free row builders suffice.
+    silver = _silver_rows(spark, data_dir)
+    silver["observation_period"] = silver["visit_occurrence"].select("person_id").distinct()
+    omop_rows = quality.table_counts({t: silver[t] for t in omop.OMOP_TABLES})
     features = _features(spark, data_dir)
     return (
         quality.long_checks("bronze_rows", bronze_rows, "t", "n")
