@@ -44,6 +44,8 @@ COMBINED = ModelDef("combined", "state", True)
 MODELS = (OBESITY, DIABETES, COMBINED)
 MODELS_BY_NAME = {m.name: m for m in MODELS}
 
+ROWS_PER_PARTITION = 200_000
+
 # Columns that must never be predictors: ids, labels and label sources.
 _FORBIDDEN = {"person_id", "label_obese", "label_diabetes", "label_prediabetes", "state",
               "max_bmi_pct", "max_hba1c"}
@@ -183,6 +185,10 @@ def fit_model(frame: DataFrame, m: ModelDef, spec: StudySpec = DEFAULT_SPEC) ->
         train = indexer.fit(train).transform(train)
     else:
         train = train.withColumn(c["label"], F.col(m.target).cast("double"))
+    # Each optimizer iteration is a job over every partition of the training
+    # rows, so size the partitions to the data (about ROWS_PER_PARTITION each).
+    parts = max(1, min(train.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
+    train = train.coalesce(parts)
     lr = LogisticRegression(
         featuresCol=c["x"], labelCol=c["label"], weightCol="__w", predictionCol=c["pred"],
         probabilityCol=c["prob"], rawPredictionCol=c["raw"],
@@ -268,13 +274,20 @@ def _auc(scored: DataFrame, score_col: str, label_col: str) -> float:
 
 
 def evaluate(spark: SparkSession, fm: FittedModel, frame: DataFrame) -> DataFrame:
-    """Held-out metrics of one model as a one-row DataFrame (all NULL with no held-out rows)."""
-    held = frame.where(F.col("held_out"))
-    scored = score(fm, held)
-    m = fm.model
-    if not m.multiclass:
-        return _evaluate_binary(spark, m, scored)
-    return _evaluate_multiclass(spark, fm, scored)
+    """Held-out metrics of one model as a one-row DataFrame (all NULL with no held-out rows).
+
+    The scored held-out rows feed several aggregations, so they are persisted
+    for the duration (lost blocks are recomputed from lineage).
+    """
+    scored = score(fm, frame.where(F.col("held_out"))).persist()
+    try:
+        if not fm.model.multiclass:
+            out = _evaluate_binary(spark, fm.model, scored)
+        else:
+            out = _evaluate_multiclass(spark, fm, scored)
+        return spark.createDataFrame(out.collect(), METRIC_SCHEMA)
+    finally:
+        scored.unpersist()
 
 
 def _evaluate_binary(spark: SparkSession, m: ModelDef, scored: DataFrame) -> DataFrame:
