@@ -1,12 +1,18 @@
 """Dense surrogate ids 1..N without funnelling rows through one partition.
 
-An unordered global ``row_number()`` would run in a single task. Instead rows
-are spread over a fixed number of hash buckets of their key: one small
-aggregate counts the rows per bucket, a running total over those few counts
-gives each bucket its offset, and ``row_number`` inside a bucket (ordered by
-the key's hash, then the key) adds the position. The offset table has exactly
-``buckets`` rows, so broadcasting it is bounded no matter how large the data
-grows, and the numbering is stable under recomputation.
+An unordered global ``row_number()`` would run in a single task. Two ways
+avoid that, both with a broadcast table whose size is bounded by a partition
+or bucket count rather than by the data:
+
+* :func:`with_row_ids` for frames read straight from files (scan, filter,
+  project; no shuffle). A small aggregate counts rows per input partition, a
+  running total gives each partition its offset, and a row's position in its
+  partition completes the id. Nothing is shuffled, no key can skew it, and a
+  recomputed partition re-reads the same file split in the same order.
+* :func:`with_surrogate_id` for frames that come out of a shuffle. Rows are
+  spread over hash buckets of a unique key; ``row_number`` inside a bucket
+  (ordered by the key's hash, then the key) adds the position to the bucket's
+  offset, so the numbering does not depend on shuffle arrival order.
 """
 
 from __future__ import annotations
@@ -38,3 +44,23 @@ def with_surrogate_id(df: DataFrame, key: str, name: str, buckets: int | None =
         numbered.join(F.broadcast(offsets), "__b")
         .select((F.col("__off") + F.col("__rn")).cast("long").alias(name), *cols)
     )
+
+
+def with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """Prepend column ``name`` holding 1..N, numbered by input partition and position.
+
+    Only for frames whose partitions are deterministic file splits (no
+    shuffle between the scan and this call).
+    """
+    cols = df.columns
+    located = df.select(
+        F.spark_partition_id().alias("__p"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("__i"),
+        *cols,
+    )
+    counts = located.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select("__p", (F.sum("__n").over(running) - F.col("__n")).alias("__off"))
+    return located.join(F.broadcast(offsets), "__p").select(
+        (F.col("__off") + F.col("__i") + F.lit(1)).cast("long").alias(name), *cols
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions import fhir_date, finite_or_null, first_coding, leading_int
-from cohortlake.operators.ids import with_surrogate_id
+from cohortlake.operators.ids import with_row_ids, with_surrogate_id
 
 # OMOP concept ids written by the Silver build.
 MALE_CONCEPT = 8507
@@ -67,7 +67,7 @@ def visit_rows(encounter: DataFrame) -> DataFrame:
 
 def omop_visit_occurrence(encounter: DataFrame) -> DataFrame:
     """One visit per encounter with a patient subject; dates are UTC dates of the period."""
-    return with_surrogate_id(visit_rows(encounter), "id", "visit_occurrence_id").drop("id")
+    return with_row_ids(visit_rows(encounter), "visit_occurrence_id").drop("id")
 
 
 def omop_observation_period(visits: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def condition_rows(condition: DataFrame) -> DataFrame:
 
 def omop_condition_occurrence(condition: DataFrame) -> DataFrame:
     """One occurrence per condition with a patient subject: onset date and first coding."""
-    return with_surrogate_id(condition_rows(condition), "id", "condition_occurrence_id").drop("id")
+    return with_row_ids(condition_rows(condition), "condition_occurrence_id").drop("id")
 
 
 def measurement_rows(observation: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def measurement_rows(observation: DataFrame) -> DataFrame:
 
 def omop_measurement(observation: DataFrame) -> DataFrame:
     """One measurement row per kept observation, with dense ids."""
-    return with_surrogate_id(measurement_rows(observation), "id", "measurement_id").drop("id")
+    return with_row_ids(measurement_rows(observation), "measurement_id").drop("id")
 
 
 def drug_rows(medication_request: DataFrame) -> DataFrame:
@@ -136,4 +136,4 @@ def drug_rows(medication_request: DataFrame) -> DataFrame:
 
 def omop_drug_exposure(medication_request: DataFrame) -> DataFrame:
     """One drug exposure per medication request with a patient subject, with dense ids."""
-    return with_surrogate_id(drug_rows(medication_request), "id", "drug_exposure_id").drop("id")
+    return with_row_ids(drug_rows(medication_request), "drug_exposure_id").drop("id")

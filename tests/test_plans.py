@@ -36,7 +36,9 @@ def test_pivot_is_one_shuffle_over_pruned_columns(spark, data_root):
     assert "PushedFilters: [IsNotNull(subject.patientId)]" in text
 
 
-def test_ids_use_a_partitioned_window_over_the_fact_rows(spark, data_root):
+def test_numbering_measurements_shuffles_only_partition_counts(spark, data_root):
     text = _formatted(Q.omop_measurement(spark, f"{data_root}/sf0.001"))
-    windows = [line for line in text.splitlines() if line.startswith("Arguments:") and "row_number()" in line]
-    assert windows and all("__b" in line for line in windows)
+    tree = text.split("\n\n")[0]
+    streamed = tree.split("+- BroadcastExchange")[0]
+    assert "Exchange" not in streamed.replace("BroadcastHashJoin", "")
+    assert "Sort" not in streamed
