@@ -34,26 +34,32 @@ def read_ndjson_files(spark: SparkSession, glob: str) -> DataFrame:
     """Read NDJSON resource files as lines ``(source_file, line_number, line)``.
 
     Line-delimited text is splittable, so a large file spreads over many
-    tasks. Line numbers are rebuilt without reading a file in one task: each
-    split knows its start offset (``_metadata.file_block_start``), rows keep
-    their order inside a split, and a running total of the per-split line
-    counts (a table with one row per split, so broadcasting it is bounded by
-    the number of splits) gives each split its first line number.
+    tasks, and lines are numbered without shuffling them. Each split knows its
+    start offset in the file (``_metadata.file_block_start``) and its lines
+    sit contiguously, in order, inside one input partition. A table with one
+    row per split (its first position and line count) gives, through a
+    running total per file, the number of the split's first line. That table
+    grows with the number of splits (about input size / split size), not with
+    the number of lines, which bounds the broadcast.
     """
     rows = spark.read.text(glob).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("__start"),
-        F.monotonically_increasing_id().alias("__pos"),
+        F.spark_partition_id().alias("__p"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("__i"),
         F.col("value").alias("line"),
     )
-    per_split = rows.groupBy("source_file", "__start").agg(F.count(F.lit(1)).alias("__n"))
+    splits = rows.groupBy("__p", "source_file", "__start").agg(
+        F.min("__i").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("source_file").orderBy("__start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    offsets = per_split.select("source_file", "__start", (F.sum("__n").over(before) - F.col("__n")).alias("__off"))
-    within = Window.partitionBy("source_file", "__start").orderBy("__pos")
-    return rows.withColumn("__i", F.row_number().over(within)).join(
-        F.broadcast(offsets), ["source_file", "__start"]
-    ).select("source_file", (F.col("__off") + F.col("__i")).cast("long").alias("line_number"), "line")
+    offsets = splits.select("__p", "source_file", "__start", "__first",
+                            (F.sum("__n").over(before) - F.col("__n")).alias("__off"))
+    return rows.join(F.broadcast(offsets), ["__p", "source_file", "__start"]).select(
+        "source_file",
+        (F.col("__off") + F.col("__i") - F.col("__first") + F.lit(1)).cast("long").alias("line_number"),
+        "line",
+    )
 
 
 def envelope(lines: DataFrame) -> DataFrame:
