@@ -248,17 +248,23 @@ def ingest_file_summary(env: DataFrame) -> DataFrame:
 
 
 def resource_version_report(env: DataFrame) -> DataFrame:
-    """Per type: ids, ids seen in several versions, stale resends and exact repeats."""
-    valid = env.where(F.col("is_valid"))
-    latest = latest_resource_versions(env).select(
-        "resource_type", "id", F.col("last_updated").alias("kept_ts"))
+    """Per type: ids, ids seen in several versions, stale resends and exact repeats.
+
+    Copies collapse to one row per (type, id, text) before anything is joined,
+    so a resource resent very many times never lands whole on one task.
+    """
+    texts = env.where(F.col("is_valid")).groupBy(
+        "resource_type", "id", F.sha2("raw", 256).alias("h"), "last_updated"
+    ).agg(F.count(F.lit(1)).alias("c"))
+    kept = texts.groupBy("resource_type", "id").agg(
+        F.max(F.struct(_version_key(F.col("last_updated")).alias("k"), F.col("last_updated"))).alias("b"))
     per_id = (
-        valid.join(latest, ["resource_type", "id"])
+        texts.join(kept, ["resource_type", "id"])
         .groupBy("resource_type", "id")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct(F.sha2("raw", 256)).alias("texts"),
-            F.count_if(F.col("last_updated") < F.col("kept_ts")).alias("stale"),
+            F.sum("c").alias("lines"),
+            F.count(F.lit(1)).alias("texts"),
+            F.sum(F.when(F.col("last_updated") < F.col("b.last_updated"), F.col("c")).otherwise(0)).alias("stale"),
         )
     )
     return per_id.groupBy("resource_type").agg(

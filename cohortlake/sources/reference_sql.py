@@ -51,10 +51,54 @@ FROM ({PARSED_SQL}) e
 GROUP BY source_file
 """
 
+# Valid lines with meta.lastUpdated as an instant (NULL unless ISO-8601 text with a zone).
+VERSIONED_SQL = f"""
+SELECT resource_type, id, raw,
+       CASE WHEN regexp_full_match(json_extract_string(raw, '$.meta.lastUpdated'),
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+            THEN TRY_CAST(json_extract_string(raw, '$.meta.lastUpdated') AS TIMESTAMPTZ) END AS ts
+FROM ({PARSED_SQL}) e
+WHERE is_valid
+"""
+
+INGEST_FHIR_FILES_SQL = f"""
+SELECT resource_type, count(DISTINCT id) AS resources, CAST(0 AS BIGINT) AS rejected
+FROM ({PARSED_SQL}) e WHERE is_valid GROUP BY resource_type
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), CAST(0 AS BIGINT), count(*)
+FROM ({PARSED_SQL}) e WHERE NOT is_valid HAVING count(*) > 0
+"""
+
+TABLE_INVENTORY_SQL = f"""
+SELECT resource_type AS table_id, count(DISTINCT id) AS row_count
+FROM ({PARSED_SQL}) e WHERE is_valid
+GROUP BY resource_type
+ORDER BY row_count DESC, table_id
+LIMIT 15
+"""
+
+RESOURCE_VERSION_REPORT_SQL = f"""
+WITH v AS ({VERSIONED_SQL}),
+k AS (SELECT resource_type, id, max(ts) AS kept_ts FROM v GROUP BY resource_type, id),
+per_id AS (
+  SELECT v.resource_type, v.id, count(*) AS lines, count(DISTINCT v.raw) AS texts,
+         count(*) FILTER (WHERE v.ts < k.kept_ts) AS stale
+  FROM v JOIN k ON v.resource_type = k.resource_type AND v.id = k.id
+  GROUP BY v.resource_type, v.id
+)
+SELECT resource_type, count(*) AS ids, count(*) FILTER (WHERE texts >= 2) AS multi_version_ids,
+       CAST(sum(stale) AS BIGINT) AS stale_lines, CAST(sum(lines) - sum(texts) AS BIGINT) AS repeated_lines
+FROM per_id GROUP BY resource_type
+"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "parse_resource_lines": PARSE_RESOURCE_LINES_SQL,
     "rejected_lines": REJECTED_LINES_SQL,
     "import_counts": IMPORT_COUNTS_SQL,
     "ingest_file_summary": INGEST_FILE_SUMMARY_SQL,
+    "ingest_fhir_files": INGEST_FHIR_FILES_SQL,
+    "ingest_fhir_stream": INGEST_FHIR_FILES_SQL,
+    "table_inventory": TABLE_INVENTORY_SQL,
+    "resource_version_report": RESOURCE_VERSION_REPORT_SQL,
 }
