@@ -91,6 +91,31 @@ SELECT resource_type, count(*) AS ids, count(*) FILTER (WHERE texts >= 2) AS mul
 FROM per_id GROUP BY resource_type
 """
 
+# Stored rows win ties and win against batch lines without a parseable instant.
+UPSERT_FHIR_BATCH_SQL = f"""
+WITH b AS (
+  SELECT resource_type, id, max(ts) AS bts FROM ({VERSIONED_SQL}) v
+  WHERE resource_type IN ('Patient', 'Encounter', 'Condition', 'Observation', 'MedicationRequest')
+  GROUP BY resource_type, id
+),
+s AS (
+  SELECT 'Patient' AS resource_type, id, meta.lastUpdated AS sts FROM fhir_patient
+  UNION ALL SELECT 'Encounter', id, meta.lastUpdated FROM fhir_encounter
+  UNION ALL SELECT 'Condition', id, meta.lastUpdated FROM fhir_condition
+  UNION ALL SELECT 'Observation', id, meta.lastUpdated FROM fhir_observation
+  UNION ALL SELECT 'MedicationRequest', id, meta.lastUpdated FROM fhir_medication_request
+),
+j AS (
+  SELECT coalesce(s.resource_type, b.resource_type) AS resource_type, coalesce(s.id, b.id) AS id, s.id IS NULL AS is_new,
+         b.id IS NOT NULL AND b.bts IS NOT NULL AND (s.sts IS NULL OR b.bts > s.sts) AS batch_newer, s.sts, b.bts
+  FROM s FULL OUTER JOIN b ON s.resource_type = b.resource_type AND s.id = b.id
+)
+SELECT resource_type, id,
+       timezone('UTC', CASE WHEN is_new OR batch_newer THEN bts ELSE sts END) AS last_updated,
+       CASE WHEN is_new OR batch_newer THEN 'batch' ELSE 'stored' END AS source
+FROM j
+"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "parse_resource_lines": PARSE_RESOURCE_LINES_SQL,
@@ -101,4 +126,5 @@ REFERENCE_SQL = {
     "ingest_fhir_stream": INGEST_FHIR_FILES_SQL,
     "table_inventory": TABLE_INVENTORY_SQL,
     "resource_version_report": RESOURCE_VERSION_REPORT_SQL,
+    "upsert_fhir_batch": UPSERT_FHIR_BATCH_SQL,
 }

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import duckdb
@@ -21,6 +22,8 @@ def duck(data_dir):
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     return v
