@@ -251,6 +251,68 @@ UNION ALL SELECT 'fasting_glucose', coalesce(avg(fasting_glucose), 0.0) FROM tr
 UNION ALL SELECT 'n_measurements', coalesce(avg(CAST(n_measurements AS DOUBLE)), 0.0) FROM tr
 """
 
+
+
+def fhir_date_sql(col: str) -> str:
+    """The FHIR date rule in SQL: UTC date of a date-time (no zone read as UTC), first day of a partial date."""
+    dt_re = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?'"
+    zone_re = "'.*(Z|[+-][0-9]{2}:[0-9]{2})'"
+    return f"""(CASE
+      WHEN regexp_full_match({col}, {dt_re}) THEN CAST(timezone('UTC', TRY_CAST(
+        CASE WHEN regexp_full_match({col}, {zone_re}) THEN {col} ELSE {col} || 'Z' END AS TIMESTAMPTZ)) AS DATE)
+      WHEN regexp_full_match({col}, '[0-9]{{4}}') THEN TRY_CAST({col} || '-01-01' AS DATE)
+      WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}') THEN TRY_CAST({col} || '-01' AS DATE)
+      WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE)
+    END)"""
+
+
+# Silver rows without their surrogate ids (whose order is open).
+VISIT_ROWS_SQL = f"""
+SELECT subject.patientId AS person_id, {fhir_date_sql('period.start')} AS visit_start_date,
+       {fhir_date_sql('period."end"')} AS visit_end_date, CAST(9202 AS BIGINT) AS visit_concept_id,
+       class.code AS visit_source_value
+FROM fhir_encounter WHERE subject.patientId IS NOT NULL
+"""
+
+OBSERVATION_PERIOD_ROWS_SQL = f"""
+SELECT person_id, min(visit_start_date) AS observation_period_start_date,
+       max(coalesce(visit_end_date, visit_start_date)) AS observation_period_end_date,
+       CAST(44814724 AS BIGINT) AS period_type_concept_id
+FROM ({VISIT_ROWS_SQL}) v GROUP BY person_id
+"""
+
+CONDITION_ROWS_SQL = f"""
+SELECT subject.patientId AS person_id, {fhir_date_sql('onset.dateTime')} AS condition_start_date,
+       CAST(0 AS BIGINT) AS condition_concept_id, code.coding[1].code AS condition_source_value,
+       code.coding[1].display AS condition_source_name
+FROM fhir_condition WHERE subject.patientId IS NOT NULL
+"""
+
+MEASUREMENT_FULL_ROWS_SQL = f"""
+SELECT subject.patientId AS person_id, {fhir_date_sql('effective.dateTime')} AS measurement_date,
+       CAST(0 AS BIGINT) AS measurement_concept_id, code.coding[1].code AS measurement_source_value,
+       code.coding[1].display AS measurement_source_name, "value".quantity."value" AS value_as_number,
+       "value".quantity.unit AS unit_source_value
+FROM fhir_observation
+WHERE subject.patientId IS NOT NULL AND isfinite("value".quantity."value")
+"""
+
+DRUG_ROWS_SQL = f"""
+SELECT subject.patientId AS person_id, {fhir_date_sql('authoredOn')} AS drug_exposure_start_date,
+       CAST(0 AS BIGINT) AS drug_concept_id, medication.codeableConcept.coding[1].code AS drug_source_value,
+       medication.codeableConcept.text AS drug_source_name
+FROM fhir_medication_request WHERE subject.patientId IS NOT NULL
+"""
+
+# Id-free reference SQL of the queries that number their rows, with the id column they add.
+ROWS_WITHOUT_IDS_SQL = {
+    "omop_visit_occurrence": ("visit_occurrence_id", VISIT_ROWS_SQL),
+    "omop_observation_period": ("observation_period_id", OBSERVATION_PERIOD_ROWS_SQL),
+    "omop_condition_occurrence": ("condition_occurrence_id", CONDITION_ROWS_SQL),
+    "omop_measurement": ("measurement_id", MEASUREMENT_FULL_ROWS_SQL),
+    "omop_drug_exposure": ("drug_exposure_id", DRUG_ROWS_SQL),
+}
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "omop_person": PERSON_SQL,

@@ -175,10 +175,9 @@ def fit_model(frame: DataFrame, m: ModelDef, spec: StudySpec = DEFAULT_SPEC) ->
     labels = tuple(sorted(counts))
     means = _collect_means(frame, spec)
     c = _cols(m)
-    weight = None
-    for cls, cnt in counts.items():
-        w = F.lit(n / (k * cnt))
-        weight = (weight if weight is not None else F).when(_target_text(m) == cls, w)
+    # Class weight N / (K * n_class) as a literal lookup over at most four classes.
+    weight = F.create_map(*[x for cls, cnt in counts.items() for x in (F.lit(cls), F.lit(n / (k * cnt)))])[
+        _target_text(m)]
     train = frame.where(~F.col("held_out")).withColumn("__w", weight)
     if m.multiclass:
         indexer = StringIndexer(inputCol=m.target, outputCol=c["label"], stringOrderType="alphabetAsc")

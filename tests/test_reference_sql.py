@@ -6,6 +6,7 @@ import pytest
 
 from cohortlake import queries as Q
 from cohortlake.operators.reference_sql import REFERENCE_SQL as CLINICAL_SQL
+from cohortlake.operators.reference_sql import ROWS_WITHOUT_IDS_SQL
 from cohortlake.sources.reference_sql import REFERENCE_SQL as LINES_SQL
 
 REFERENCE_SQL = {**CLINICAL_SQL, **LINES_SQL}
@@ -53,3 +54,17 @@ def test_query_matches_reference_sql(spark, data_root, scale, name):
     expected = duck(data_dir).execute(REFERENCE_SQL[name])
     assert got.columns == [d[0] for d in expected.description]
     same_rows(got.collect(), expected.fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ROWS_WITHOUT_IDS_SQL))
+def test_numbered_rows_match_reference_sql(spark, data_root, scale, name):
+    data_dir = f"{data_root}/{scale}"
+    id_col, sql = ROWS_WITHOUT_IDS_SQL[name]
+    got = getattr(Q, name)(spark, data_dir)
+    ids = sorted(r[0] for r in got.select(id_col).collect())
+    assert ids == list(range(1, len(ids) + 1))
+    expected = duck(data_dir).execute(sql)
+    rest = got.drop(id_col)
+    assert rest.columns == [d[0] for d in expected.description]
+    same_rows(rest.collect(), expected.fetchall())
