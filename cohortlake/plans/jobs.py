@@ -185,21 +185,41 @@ def table_inventory(latest: DataFrame, k: int = 15) -> DataFrame:
 # ---------------------------------------------------------------- Upsert
 
 
+def _merge_key() -> F.Column:
+    """Newest instant first (missing counts as oldest); on ties the stored row (priority 1) wins."""
+    return F.struct(F.coalesce(F.unix_micros(F.col("meta.lastUpdated")), F.lit(-(1 << 62))).alias("k"),
+                    F.col("__prio"))
+
+
 def merge_resources(stored: DataFrame, latest_batch: DataFrame, resource_type: str) -> DataFrame:
     """Stored Bronze rows of one type merged with a batch's kept versions; newest wins per id.
 
     A stored row wins ties and wins against batch lines without a parseable
-    ``lastUpdated``. Returns the Bronze columns plus ``__source``.
+    ``lastUpdated``. The result has exactly the stored columns.
     """
     cols = stored.columns
     batch = ndjson.to_bronze(latest_batch, resource_type)
-    both = stored.select(*cols, F.lit("stored").alias("__source"), F.lit(1).alias("__prio")).unionByName(
-        batch.select(*cols, F.lit("batch").alias("__source"), F.lit(0).alias("__prio")))
-    key = F.struct(F.coalesce(F.unix_micros(F.col("meta.lastUpdated")), F.lit(-(1 << 62))).alias("k"),
-                   F.col("__prio"))
-    best = F.max_by(F.struct(*cols, "__source"), key)
-    return both.groupBy("id").agg(best.alias("b")).select(*[F.col("b." + c).alias(c) for c in cols],
-                                                          F.col("b.__source").alias("__source"))
+    both = stored.select(*cols, F.lit(1).alias("__prio")).unionByName(
+        batch.select(*cols, F.lit(0).alias("__prio")))
+    return both.groupBy("id").agg(F.max_by(F.struct(*cols), _merge_key()).alias("b")).select(
+        *[F.col("b." + c).alias(c) for c in cols])
+
+
+def merge_provenance(stored: DataFrame, latest_batch: DataFrame, resource_type: str) -> DataFrame:
+    """``(resource_type, id, last_updated, source)`` of each survivor, decided like :func:`merge_resources`.
+
+    Only ids and instants take part, so the stored side is read through two
+    narrow columns instead of whole resources.
+    """
+    s = stored.select("id", F.col("meta.lastUpdated").alias("ts"), F.lit(1).alias("__prio"))
+    b = latest_batch.where(F.col("resource_type") == resource_type).select(
+        "id", F.col("last_updated").alias("ts"), F.lit(0).alias("__prio"))
+    key = F.struct(F.coalesce(F.unix_micros(F.col("ts")), F.lit(-(1 << 62))).alias("k"), F.col("__prio"))
+    win = s.unionByName(b).groupBy("id").agg(F.max_by(F.struct("ts", "__prio"), key).alias("w"))
+    return win.select(
+        F.lit(resource_type).alias("resource_type"), "id", F.col("w.ts").alias("last_updated"),
+        F.when(F.col("w.__prio") == 1, F.lit("stored")).otherwise(F.lit("batch")).alias("source"),
+    )
 
 
 def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, lake: Lakehouse,
@@ -219,17 +239,9 @@ def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
     out = None
     for rt in types:
         name = BRONZE_TABLES[rt]
-        # Persisted so that the Bronze table and its provenance come from one merge;
-        # lost blocks are recomputed from lineage.
-        merged = merge_resources(bronze.resource(spark, rt), latest, rt).persist()
-        try:
-            lake.write(merged.drop("__source"), lake.raw, name + "_merged")
-            lake.write(
-                merged.select(F.lit(rt).alias("resource_type"), "id",
-                              F.col("meta.lastUpdated").alias("last_updated"), F.col("__source").alias("source")),
-                lake.raw, name + "_merge_sources")
-        finally:
-            merged.unpersist()
+        stored = bronze.resource(spark, rt)
+        lake.write(merge_resources(stored, latest, rt), lake.raw, name + "_merged")
+        lake.write(merge_provenance(stored, latest, rt), lake.raw, name + "_merge_sources")
         part = lake.read(spark, lake.raw, name + "_merge_sources")
         out = part if out is None else out.unionByName(part)
     return out
