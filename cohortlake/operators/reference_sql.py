@@ -313,8 +313,86 @@ ROWS_WITHOUT_IDS_SQL = {
     "omop_drug_exposure": ("drug_exposure_id", DRUG_ROWS_SQL),
 }
 
+BUILD_DIRECT_FEATURES_SQL = f"""
+SELECT count(*) AS n, CAST(sum(label_obese) AS BIGINT) AS obese, CAST(sum(label_diabetes) AS BIGINT) AS diabetes,
+       CAST(sum(label_prediabetes) AS BIGINT) AS prediabetes
+FROM ({DIRECT_FEATURES_SQL}) d
+"""
+
+OMOP_LAYER_COUNTS_SQL = f"""
+SELECT 'person' AS t, count(*) AS n FROM fhir_patient
+UNION ALL SELECT 'visit_occurrence', count(*) FROM fhir_encounter WHERE subject.patientId IS NOT NULL
+UNION ALL SELECT 'observation_period', count(DISTINCT subject.patientId) FROM fhir_encounter
+  WHERE subject.patientId IS NOT NULL
+UNION ALL SELECT 'condition_occurrence', count(*) FROM fhir_condition WHERE subject.patientId IS NOT NULL
+UNION ALL SELECT 'measurement', count(*) FROM fhir_observation
+  WHERE subject.patientId IS NOT NULL AND isfinite("value".quantity."value")
+UNION ALL SELECT 'drug_exposure', count(*) FROM fhir_medication_request WHERE subject.patientId IS NOT NULL
+"""
+
+
+def _differs_sql(name: str, is_double: bool) -> str:
+    a, b = f"a.{name}", f"b.{name}"
+    if is_double:
+        test = (f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL "
+                f"THEN abs({a} - {b}) > 1e-9 * greatest(abs({a}), abs({b})) "
+                f"ELSE ({a} IS NULL) <> ({b} IS NULL) END")
+    else:
+        test = f"{a} IS DISTINCT FROM {b}"
+    return f"CASE WHEN {test} THEN '{name}' END"
+
+
+_COMPARED = sorted([
+    ("gender_male", False), ("age_years", False), ("weight_kg", True), ("height_cm", True), ("bmi_ratio", True),
+    ("bp_diastolic", True), ("bp_systolic", True), ("fasting_glucose", True), ("n_measurements", False),
+    ("label_obese", False), ("label_diabetes", False), ("label_prediabetes", False),
+])
+
+FEATURE_PATH_DIFFERENCES_SQL = f"""
+WITH a AS ({STUDY_FEATURES_SQL}),
+b AS (SELECT *, n_obs AS n_measurements FROM ({DIRECT_FEATURES_SQL}) d),
+j AS (
+  SELECT coalesce(a.person_id, b.person_id) AS person_id, a.person_id IS NOT NULL AS in_omop_path,
+         b.person_id IS NOT NULL AS in_direct_path,
+         list_filter([{", ".join(_differs_sql(n, d) for n, d in _COMPARED)}], lambda x: x IS NOT NULL) AS diffs
+  FROM a FULL OUTER JOIN b ON a.person_id = b.person_id
+)
+SELECT person_id, in_omop_path, in_direct_path,
+       CASE WHEN in_omop_path AND in_direct_path THEN diffs ELSE CAST([] AS VARCHAR[]) END AS differing_columns
+FROM j
+WHERE NOT (in_omop_path AND in_direct_path) OR len(diffs) > 0
+"""
+
+_NULL_RATE_ROWS_SQL = f"""
+SELECT column_name, null_fraction FROM ({FEATURE_NULL_RATES_SQL}) r
+"""
+
+STUDY_SANITY_REPORT_SQL = f"""
+SELECT 'bronze_rows' AS "check", 'fhir_patient' AS item, CAST(count(*) AS DOUBLE) AS "value" FROM fhir_patient
+UNION ALL SELECT 'bronze_rows', 'fhir_encounter', count(*) FROM fhir_encounter
+UNION ALL SELECT 'bronze_rows', 'fhir_condition', count(*) FROM fhir_condition
+UNION ALL SELECT 'bronze_rows', 'fhir_observation', count(*) FROM fhir_observation
+UNION ALL SELECT 'bronze_rows', 'fhir_medication_request', count(*) FROM fhir_medication_request
+UNION ALL SELECT 'key_code_n', code.coding[1].code, count(*) FROM fhir_observation
+  WHERE code.coding[1].code IN ('4548-4', '1558-6', '59576-9', '29463-7', '8302-2') GROUP BY 2
+UNION ALL SELECT 'key_code_mean', code.coding[1].code,
+  avg(CASE WHEN isfinite("value".quantity."value") THEN "value".quantity."value" END) FROM fhir_observation
+  WHERE code.coding[1].code IN ('4548-4', '1558-6', '59576-9', '29463-7', '8302-2') GROUP BY 2
+UNION ALL SELECT 'omop_rows', t, n FROM ({OMOP_LAYER_COUNTS_SQL}) o
+UNION ALL SELECT 'class_balance', 'cohort_n', cohort_n FROM ({CLASS_BALANCE_SQL}) c
+UNION ALL SELECT 'class_balance', 'obese', obese FROM ({CLASS_BALANCE_SQL}) c
+UNION ALL SELECT 'class_balance', 'diabetes', diabetes FROM ({CLASS_BALANCE_SQL}) c
+UNION ALL SELECT 'class_balance', 'prediabetes', prediabetes FROM ({CLASS_BALANCE_SQL}) c
+UNION ALL SELECT 'feature_null_fraction', column_name, null_fraction FROM ({_NULL_RATE_ROWS_SQL}) r
+"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "build_study_gold": CLASS_BALANCE_SQL,
+    "build_direct_features": BUILD_DIRECT_FEATURES_SQL,
+    "build_omop_layer": OMOP_LAYER_COUNTS_SQL,
+    "feature_path_differences": FEATURE_PATH_DIFFERENCES_SQL,
+    "study_sanity_report": STUDY_SANITY_REPORT_SQL,
     "omop_person": PERSON_SQL,
     "measurement_pivot": MEASUREMENT_PIVOT_SQL,
     "study_cohort": STUDY_COHORT_SQL,
