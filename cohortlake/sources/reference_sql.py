@@ -91,6 +91,24 @@ SELECT resource_type, count(*) AS ids, count(*) FILTER (WHERE texts >= 2) AS mul
 FROM per_id GROUP BY resource_type
 """
 
+# Kept version per (type, id): latest instant (missing is oldest), then the greatest raw text,
+# one of the choices left open when texts tie on the instant.
+LATEST_RESOURCE_VERSIONS_SQL = f"""
+WITH v AS ({VERSIONED_SQL}),
+r AS (
+  SELECT resource_type, id, ts, raw,
+         row_number() OVER (PARTITION BY resource_type, id ORDER BY ts DESC NULLS LAST, raw DESC) AS rn,
+         count(*) OVER (PARTITION BY resource_type, id) AS versions
+  FROM v
+)
+SELECT resource_type, id, timezone('UTC', ts) AS last_updated, raw, versions FROM r WHERE rn = 1
+"""
+
+OTHER_TYPE_RESOURCES_SQL = f"""
+SELECT resource_type, id, last_updated, raw FROM ({LATEST_RESOURCE_VERSIONS_SQL}) l
+WHERE resource_type NOT IN ('Patient', 'Encounter', 'Condition', 'Observation', 'MedicationRequest')
+"""
+
 # Stored rows win ties and win against batch lines without a parseable instant.
 UPSERT_FHIR_BATCH_SQL = f"""
 WITH b AS (
@@ -127,4 +145,6 @@ REFERENCE_SQL = {
     "table_inventory": TABLE_INVENTORY_SQL,
     "resource_version_report": RESOURCE_VERSION_REPORT_SQL,
     "upsert_fhir_batch": UPSERT_FHIR_BATCH_SQL,
+    "latest_resource_versions": LATEST_RESOURCE_VERSIONS_SQL,
+    "other_type_resources": OTHER_TYPE_RESOURCES_SQL,
 }
