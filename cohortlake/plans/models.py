@@ -5,7 +5,7 @@ fitted model is a ``PipelineModel`` whose first stage replaces NULL
 predictors with the training means (so a reloaded model scores exactly like
 the fitted one), followed by a ``VectorAssembler`` and MLlib's
 ``LogisticRegression`` (binomial or multinomial, no penalty). Only aggregates
-bounded by the number of classes or predictors ever reach the driver.
+bounded by the number of classes or predictors ever reach the Spark driver.
 """
 
 from __future__ import annotations

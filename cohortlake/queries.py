@@ -330,7 +330,7 @@ def feature_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runbook's sanity checks as one long (check, item, value) table."""
+    """The study's post-build sanity checks as one long (check, item, value) table."""
     b = _bronze(data_dir)
     bronze_rows = quality.table_counts(
         {name: b.read(spark, name) for name in

@@ -50,7 +50,7 @@ class StudySpec:
     holdout_fraction: float = 0.2
     holdout_seed: int = 42
     high_risk: float = 0.5
-    # Codes the runbook checks for presence and plausible means.
+    # Codes checked after each build for presence and plausible means.
     key_codes: tuple[str, ...] = ("4548-4", "1558-6", "59576-9", "29463-7", "8302-2")
     # Codes whose value distributions are profiled.
     study_codes: tuple[str, ...] = (
