@@ -73,7 +73,11 @@ def start_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse, ch
 
 
 def current_versions(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """Latest version per (resource_type, id) from every emitted update."""
+    """Latest version per (resource_type, id) from every emitted update.
+
+    Each key's state only moves forward, so the maximum over all emitted rows
+    is the state after the last committed micro-batch.
+    """
     updates = lake.read(spark, lake.raw, "stream_versions")
     latest = updates.groupBy(F.col("resource_type"), F.col("id")).agg(
         F.max(F.struct(F.col("b.k").alias("k"), F.col("b.raw").alias("raw"),
@@ -82,6 +86,15 @@ def current_versions(spark: SparkSession, lake: Lakehouse) -> DataFrame:
                          F.col("s.raw").alias("raw"), F.col("s.versions").alias("versions"))
 
 
+def bronze_view(spark: SparkSession, lake: Lakehouse, resource_type: str) -> DataFrame:
+    """Typed Bronze rows of one type, merged on read from every update emitted so far.
+
+    Lets readers of a continuously running stream see the current state
+    between compactions by :func:`publish_bronze`.
+    """
+    return ndjson.to_bronze(current_versions(spark, lake), resource_type)
+
+
 def publish_bronze(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Write typed Bronze tables and raw tables of other types from the current versions."""
     lake.write(current_versions(spark, lake), lake.raw, "current_versions", partition_by=["resource_type"])

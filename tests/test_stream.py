@@ -27,3 +27,23 @@ def test_stream_restarts_and_equals_batch(spark, data_root, scratch):
     stream_obs = lake.read(spark, lake.raw, "fhir_observation")
     batch_obs = spark.read.parquet(f"{scratch}/batch/raw/fhir_observation")
     assert stream_obs.exceptAll(batch_obs).count() == 0 and batch_obs.exceptAll(stream_obs).count() == 0
+
+
+def test_continuous_stream_is_readable_before_publishing(spark, data_root, scratch):
+    from cohortlake.streaming.ingest import bronze_view, start_stream_ingest
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/fhir_ndjson.parquet")
+    src = f"{scratch}/arriving"
+    lines.coalesce(1).write.parquet(f"{src}/part0")
+    lake = Lakehouse(f"{scratch}/live")
+    queries = start_stream_ingest(spark, f"{src}/*", lake, f"{scratch}/ckpt", available_now=False)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        view = bronze_view(spark, lake, "Patient")
+        batch = jobs.ingest_lines(spark, lines, Lakehouse(f"{scratch}/batch")).collect()
+        patients = next(r.resources for r in batch if r.resource_type == "Patient")
+        assert view.count() == patients
+    finally:
+        for q in queries:
+            q.stop()
