@@ -86,6 +86,36 @@ class Lakehouse:
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
+    def register(self, spark: SparkSession, database_prefix: str = "") -> list[str]:
+        """Expose every written table to SQL as ``<layer>.<name>`` and return the names.
+
+        Creates one database per layer (``CREATE DATABASE IF NOT EXISTS``) and
+        an external Parquet table per table folder, then refreshes its file
+        listing so a replaced table is read afresh. Model folders are skipped.
+        """
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        names = []
+        for layer in (self.raw, self.omop, self.curated, self.models):
+            root = jvm.org.apache.hadoop.fs.Path(self.path(layer, ""))
+            fs = root.getFileSystem(conf)
+            if not fs.exists(root):
+                continue
+            db = f"{database_prefix}{layer}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+            for status in fs.listStatus(root):
+                if not status.isDirectory():
+                    continue
+                table_dir = status.getPath()
+                if not fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir, "_SUCCESS")):
+                    continue
+                name = table_dir.getName()
+                qualified = f"`{db}`.`{name}`"
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{table_dir.toString()}'")
+                spark.catalog.refreshTable(f"{db}.{name}")
+                names.append(f"{db}.{name}")
+        return names
+
     def raw_tables(self) -> BronzeTables:
         """The raw layer seen as a Bronze source (tables without a file suffix)."""
         return BronzeTables(self.path(self.raw, "").rstrip("/"), suffix="")

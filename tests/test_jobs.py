@@ -93,3 +93,16 @@ def test_ingest_files_round_trip(spark, data_root, scratch):
     from_files = jobs.ingest_files(spark, f"{scratch}/*.ndjson", Lakehouse(f"{scratch}/files")).collect()
     from_table = jobs.ingest_lines(spark, spark.createDataFrame(lines), Lakehouse(f"{scratch}/table")).collect()
     assert sorted(map(tuple, from_files), key=str) == sorted(map(tuple, from_table), key=str)
+
+
+def test_registered_tables_answer_sql(spark, data_root, scratch):
+    bronze = BronzeTables(f"{data_root}/sf0.001")
+    lake = Lakehouse(f"{scratch}/sql")
+    jobs.build_omop_tables(spark, bronze, lake).collect()
+    jobs.build_gold(spark, lake).collect()
+    names = lake.register(spark, database_prefix="t_")
+    assert "t_omop.measurement" in names and "t_curated.features" in names
+    n = spark.sql("SELECT count(*) FROM t_curated.features").first()[0]
+    assert n == lake.read(spark, lake.curated, "features").count()
+    partitioned = spark.sql("SELECT count(*) FROM t_omop.person").first()[0]
+    assert partitioned == bronze.patient(spark).count()
