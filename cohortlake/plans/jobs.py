@@ -18,9 +18,6 @@ from cohortlake.sources import ndjson
 from cohortlake.sources.tables import BronzeTables, Lakehouse
 from cohortlake.spec import DEFAULT_SPEC, MODELLED_TYPES, StudySpec
 
-PREDICTIONS_COLUMNS = ("person_id", "predicted_label_obese", "obesity_risk",
-                       "predicted_label_diabetes", "diabetes_risk")
-
 
 # ---------------------------------------------------------------- Silver
 

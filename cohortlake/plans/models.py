@@ -185,9 +185,9 @@ def fit_model(frame: DataFrame, m: ModelDef, spec: StudySpec = DEFAULT_SPEC) ->
     else:
         train = train.withColumn(c["label"], F.col(m.target).cast("double"))
     # Each optimizer iteration is a job over every partition of the training
-    # rows, so size the partitions to the data (about ROWS_PER_PARTITION each).
-    parts = max(1, min(train.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
-    train = train.coalesce(parts)
+    # rows, so size the partitions to the data (about ROWS_PER_PARTITION each;
+    # coalesce never raises the partition count).
+    train = train.coalesce(max(1, -(-n // ROWS_PER_PARTITION)))
     lr = LogisticRegression(
         featuresCol=c["x"], labelCol=c["label"], weightCol="__w", predictionCol=c["pred"],
         probabilityCol=c["prob"], rawPredictionCol=c["raw"],

@@ -130,12 +130,20 @@ def shared_root(spark: SparkSession) -> str:
     explicit = spark.conf.get("cohortlake.root", None)
     if explicit:
         return explicit
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/cohortlake"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cohortlake"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint directory set on the SparkContext, when the session exposes one."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def lakehouse_for(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A lakehouse under the shared root, one per input folder so inputs never mix."""
     tag = os.path.basename(data_dir.rstrip("/")) or "data"
