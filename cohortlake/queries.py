@@ -138,6 +138,11 @@ def ingest_fhir_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlake.streaming.ingest import run_stream_ingest
 
     lake = _lake(spark, data_dir, "ingest_fhir_stream")
+    b = _bronze(data_dir)
+    if b.is_directory(spark, "fhir_ndjson"):
+        # A folder of part files: new files arriving in it are new lines.
+        return run_stream_ingest(spark, b.path("fhir_ndjson"), lake)
+    # A single file beside the other tables: watch the folder for matching files.
     return run_stream_ingest(spark, data_dir, lake, file_glob="fhir_ndjson*.parquet")
 
 

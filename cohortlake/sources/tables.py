@@ -48,6 +48,13 @@ class BronzeTables:
     def medication_request(self, spark):
         return self.resource(spark, "MedicationRequest")
 
+    def is_directory(self, spark: SparkSession, table: str) -> bool:
+        """Whether a table is a folder of part files rather than one Parquet file."""
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
     def ndjson_lines(self, spark: SparkSession) -> DataFrame:
         """Raw import lines: ``(source_file, line_number, line)``."""
         return self.read(spark, "fhir_ndjson")

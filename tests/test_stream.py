@@ -47,3 +47,14 @@ def test_continuous_stream_is_readable_before_publishing(spark, data_root, scrat
     finally:
         for q in queries:
             q.stop()
+
+
+def test_stream_query_reads_a_folder_of_part_files(spark, data_root, scratch):
+    from cohortlake import queries as Q
+
+    data_dir = f"{scratch}/data"
+    spark.read.parquet(f"{data_root}/sf0.001/fhir_ndjson.parquet").repartition(3).write.parquet(
+        f"{data_dir}/fhir_ndjson.parquet")
+    got = sorted(map(tuple, Q.ingest_fhir_stream(spark, data_dir).collect()), key=str)
+    want = sorted(map(tuple, Q.ingest_fhir_files(spark, f"{data_root}/sf0.001").collect()), key=str)
+    assert got == want
