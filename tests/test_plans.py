@@ -42,3 +42,21 @@ def test_numbering_measurements_shuffles_only_partition_counts(spark, data_root)
     streamed = tree.split("+- BroadcastExchange")[0]
     assert "Exchange" not in streamed.replace("BroadcastHashJoin", "")
     assert "Sort" not in streamed
+
+
+def _tree(df) -> str:
+    return _formatted(df).split("\n\n")[0]
+
+
+def test_pivot_aggregates_before_the_shuffle(spark, data_root):
+    lines = [x.strip() for x in _tree(Q.measurement_pivot(spark, f"{data_root}/sf0.001")).splitlines()]
+    exchange = next(i for i, x in enumerate(lines) if x.startswith("+- Exchange"))
+    assert lines[exchange + 1].startswith("+- HashAggregate")
+
+
+def test_orphan_counts_aggregate_per_person_before_joining(spark, data_root):
+    tree = _tree(Q.orphan_clinical_rows(spark, f"{data_root}/sf0.001"))
+    lines = [x.strip(" :") for x in tree.splitlines()]
+    for i, x in enumerate(lines):
+        if "Join" in x:
+            assert lines[i + 1].startswith("+- HashAggregate") or lines[i + 1].startswith("- HashAggregate"), tree
