@@ -106,3 +106,24 @@ def test_registered_tables_answer_sql(spark, data_root, scratch):
     assert n == lake.read(spark, lake.curated, "features").count()
     partitioned = spark.sql("SELECT count(*) FROM t_omop.person").first()[0]
     assert partitioned == bronze.patient(spark).count()
+
+
+def test_refresh_keeps_risk_of_unchanged_patients(spark, data_root, scratch):
+    from cohortlake.plans import models as M
+
+    bronze = BronzeTables(f"{data_root}/sf0.01")
+    lake = Lakehouse(f"{scratch}/refresh")
+    jobs.build_omop_tables(spark, bronze, lake, tables=("person", "measurement")).collect()
+    jobs.build_gold(spark, lake).collect()
+    before_features = lake.read(spark, lake.curated, "features").collect()
+    frame = jobs.write_model_frame(spark, lake, lake.read(spark, lake.curated, "features"))
+    fitted = jobs.train_models(spark, lake, frame, which=(M.OBESITY, M.DIABETES))
+    before = {r.person_id: r for r in jobs.score_risks(spark.createDataFrame(before_features), fitted).collect()}
+    after = {r.person_id: r for r in jobs.refresh_risk(spark, bronze, bronze.ndjson_lines(spark), lake).collect()}
+    after_features = {r.person_id: r for r in lake.read(spark, lake.curated, "features").collect()}
+    unchanged = [r.person_id for r in before_features if after_features.get(r.person_id) == r]
+    assert unchanged
+    for pid in unchanged:
+        assert abs(after[pid].obesity_risk - before[pid].obesity_risk) < 1e-12
+        assert abs(after[pid].diabetes_risk - before[pid].diabetes_risk) < 1e-12
+    assert len(after) == len(after_features) and set(after) - set(before) == set(after_features) - set(before)
