@@ -221,10 +221,12 @@ def _bronze_fields(resource_type: str) -> list[tuple[str, str]]:
 def import_counts(env: DataFrame) -> DataFrame:
     """Accepted lines, distinct resources and exact repeats per type, plus one row of rejected lines."""
     # Equal raw texts carry equal ids, so distinct texts per type are the sum of
-    # distinct texts per id; a SHA-256 of the text stands in for long lines.
+    # distinct texts per id. Texts are only compared within one (type, id),
+    # which holds a handful of them, so a 64-bit hash stands in for long lines
+    # (collision odds about k^2 / 2^65 for k texts).
     per_id = env.where(F.col("is_valid")).groupBy("resource_type", "id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.sha2("raw", 256)).alias("texts"),
+        F.count_distinct(F.xxhash64("raw")).alias("texts"),
     )
     valid = per_id.groupBy("resource_type").agg(
         F.sum("lines").cast("long").alias("lines"),
@@ -254,7 +256,7 @@ def resource_version_report(env: DataFrame) -> DataFrame:
     so a resource resent very many times never lands whole on one task.
     """
     texts = env.where(F.col("is_valid")).groupBy(
-        "resource_type", "id", F.sha2("raw", 256).alias("h"), "last_updated"
+        "resource_type", "id", F.xxhash64("raw").alias("h"), "last_updated"
     ).agg(F.count(F.lit(1)).alias("c"))
     kept = texts.groupBy("resource_type", "id").agg(
         F.max(F.struct(_version_key(F.col("last_updated")).alias("k"), F.col("last_updated"))).alias("b"))
