@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.schemas import BRONZE_TABLES
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path itself (local, HDFS or object store)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 @dataclass(frozen=True)
 class BronzeTables:
     """Bronze resource tables stored as ``{location}/{table}{suffix}`` (e.g. ``fhir_patient.parquet``)."""
@@ -50,9 +56,7 @@ class BronzeTables:
 
     def is_directory(self, spark: SparkSession, table: str) -> bool:
         """Whether a table is a folder of part files rather than one Parquet file."""
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, p = _filesystem(spark, self.path(table))
         return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
     def ndjson_lines(self, spark: SparkSession) -> DataFrame:
@@ -88,9 +92,8 @@ class Lakehouse:
         return reader.parquet(self.path(layer, name))
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        """Whether table ``layer.name`` has been written."""
+        fs, p = _filesystem(spark, self.path(layer, name))
         return fs.exists(p)
 
     def register(self, spark: SparkSession, database_prefix: str = "") -> list[str]:
@@ -101,11 +104,9 @@ class Lakehouse:
         listing so a replaced table is read afresh. Model folders are skipped.
         """
         jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         names = []
         for layer in (self.raw, self.omop, self.curated, self.models):
-            root = jvm.org.apache.hadoop.fs.Path(self.path(layer, ""))
-            fs = root.getFileSystem(conf)
+            fs, root = _filesystem(spark, self.path(layer, ""))
             if not fs.exists(root):
                 continue
             db = f"{database_prefix}{layer}"
