@@ -258,15 +258,19 @@ def resource_version_report(env: DataFrame) -> DataFrame:
     texts = env.where(F.col("is_valid")).groupBy(
         "resource_type", "id", F.xxhash64("raw").alias("h"), "last_updated"
     ).agg(F.count(F.lit(1)).alias("c"))
-    kept = texts.groupBy("resource_type", "id").agg(
-        F.max(F.struct(_version_key(F.col("last_updated")).alias("k"), F.col("last_updated"))).alias("b"))
+    # The kept instant per resource comes from a window over the collapsed
+    # rows, so the lines are parsed once and the per-id aggregate below reuses
+    # the window's partitioning.
+    key = _version_key(F.col("last_updated"))
+    kept = F.max(key).over(Window.partitionBy("resource_type", "id"))
     per_id = (
-        texts.join(kept, ["resource_type", "id"])
+        texts.withColumn("__kept", kept)
         .groupBy("resource_type", "id")
         .agg(
             F.sum("c").alias("lines"),
             F.count(F.lit(1)).alias("texts"),
-            F.sum(F.when(F.col("last_updated") < F.col("b.last_updated"), F.col("c")).otherwise(0)).alias("stale"),
+            F.sum(F.when(F.col("last_updated").isNotNull() & (key < F.col("__kept")), F.col("c"))
+                  .otherwise(0)).alias("stale"),
         )
     )
     return per_id.groupBy("resource_type").agg(
