@@ -219,24 +219,25 @@ def _bronze_fields(resource_type: str) -> list[tuple[str, str]]:
 
 
 def import_counts(env: DataFrame) -> DataFrame:
-    """Accepted lines, distinct resources and exact repeats per type, plus one row of rejected lines."""
-    # Equal raw texts carry equal ids, so distinct texts per type are the sum of
-    # distinct texts per id. Texts are only compared within one (type, id),
-    # which holds a handful of them, so a 64-bit hash stands in for long lines
-    # (collision odds about k^2 / 2^65 for k texts).
-    per_id = env.where(F.col("is_valid")).groupBy("resource_type", "id").agg(
+    """Accepted lines, distinct resources and exact repeats per type, plus one row of rejected lines.
+
+    One pass: rejected lines have no type or id, so they form a single group
+    (type NULL) beside the valid ones. Equal raw texts carry equal ids, so
+    distinct texts per type are the sum of distinct texts per id. Texts are
+    only compared within one (type, id), which holds a handful of them, so a
+    64-bit hash stands in for long lines (collision odds about k^2 / 2^65).
+    """
+    per_id = env.groupBy("resource_type", "id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.xxhash64("raw")).alias("texts"),
+        F.count_distinct(F.when(F.col("is_valid"), F.xxhash64("raw"))).alias("texts"),
     )
-    valid = per_id.groupBy("resource_type").agg(
+    rejected = F.col("resource_type").isNull()
+    return per_id.groupBy("resource_type").agg(
         F.sum("lines").cast("long").alias("lines"),
-        F.count(F.lit(1)).alias("resources"),
-        (F.sum("lines") - F.sum("texts")).cast("long").alias("repeated_lines"),
+        F.count_if(F.col("id").isNotNull()).alias("resources"),
+        F.when(rejected, F.lit(0).cast("long"))
+        .otherwise((F.sum("lines") - F.sum("texts")).cast("long")).alias("repeated_lines"),
     )
-    bad = env.where(~F.col("is_valid")).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 0).select(
-        F.lit(None).cast("string").alias("resource_type"), "lines",
-        F.lit(0).cast("long").alias("resources"), F.lit(0).cast("long").alias("repeated_lines"))
-    return valid.unionByName(bad)
 
 
 def ingest_file_summary(env: DataFrame) -> DataFrame:
