@@ -372,20 +372,30 @@ def global_explain(fm: FittedModel, frame: DataFrame) -> DataFrame:
 
     For a logistic model the SHAP value of feature j is ``beta_j * (x_j - mean_j)``
     with the training mean as baseline; its mean magnitude ranks predictors.
+    The four-state model gets one ranking per state, from that state's
+    (centred) coefficients, with a ``state`` column first.
     """
-    if fm.model.multiclass:
-        raise ValueError("global_explain covers the binary models")
-    beta = [float(x) for x in fm.lr.coefficients.toArray()]
     held = fm.pipeline.stages[0].transform(frame.where(F.col("held_out")))
     imputed = {p: F.col(f"__{fm.model.name}_{p}") for p in fm.predictors}
-    attr = held.agg(
-        *[F.avg(F.abs(F.lit(b) * (imputed[p] - F.lit(fm.means[p])))).alias(p)
-          for p, b in zip(fm.predictors, beta)]
-    )
-    return attr.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(p).alias("feature"), F.lit(b).alias("coefficient"), F.col(p).alias("attribution"))
-            for p, b in zip(fm.predictors, beta)
-        ])).alias("r")
-    ).select("r.*").orderBy(F.col("attribution").desc_nulls_last(), "feature")
-
+    if fm.model.multiclass:
+        mat = fm.lr.coefficientMatrix.toArray()
+        k = len(fm.labels)
+        betas = {
+            s: [float(mat[i][j]) - sum(float(mat[r][j]) for r in range(k)) / k for j in range(len(fm.predictors))]
+            for i, s in enumerate(fm.labels)
+        }
+    else:
+        betas = {None: [float(x) for x in fm.lr.coefficients.toArray()]}
+    aggs, rows = [], []
+    for n, (state, beta) in enumerate(betas.items()):
+        for j, (p, b) in enumerate(zip(fm.predictors, beta)):
+            name = f"__a{n}_{j}"
+            aggs.append(F.avg(F.abs(F.lit(b) * (imputed[p] - F.lit(fm.means[p])))).alias(name))
+            fields = [F.lit(p).alias("feature"), F.lit(b).alias("coefficient"), F.col(name).alias("attribution")]
+            if state is not None:
+                fields.insert(0, F.lit(state).alias("state"))
+            rows.append(F.struct(*fields))
+    order = [F.col("attribution").desc_nulls_last(), "feature"]
+    if fm.model.multiclass:
+        order.insert(0, "state")
+    return held.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*").orderBy(*order)

@@ -444,6 +444,11 @@ def explain_diabetes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _explain(spark, data_dir, M.DIABETES)
 
 
+def explain_combined_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute attribution of each predictor for each state of the four-state model."""
+    return _explain(spark, data_dir, M.COMBINED)
+
+
 def _predict(spark, data_dir, m: M.ModelDef) -> DataFrame:
     lake, frame = _model_frame(spark, data_dir, f"predict_{m.name}")
     fitted = jobs.train_models(spark, lake, frame, SPEC, which=(m,))

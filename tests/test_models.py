@@ -134,3 +134,18 @@ def test_multiclass_evaluation_shape(spark, frame):
     assert all(0 <= v <= 1 for v in (r.precision, r.recall, r.f1_score, r.accuracy))
     probs = M.score(fm, frame).select("predicted_state_probs").collect()
     assert all(abs(sum(e.prob for e in p[0]) - 1) < 1e-9 for p in probs)
+
+
+def test_attributions_match_a_direct_computation(spark, frame):
+    for model in (M.OBESITY, M.COMBINED):
+        fm = M.fit_model(frame, model)
+        got = M.global_explain(fm, frame).collect()
+        pdf = frame.where(F.col("held_out")).toPandas()
+        x = _design(pdf, fm.means)[:, 1:]
+        mu = np.array([fm.means[p] for p in DEFAULT_SPEC.predictors])
+        for r in got:
+            j = list(DEFAULT_SPEC.predictors).index(r.feature)
+            assert math.isclose(r.attribution, float(np.mean(np.abs(r.coefficient * (x[:, j] - mu[j])))),
+                                rel_tol=1e-9, abs_tol=1e-12)
+        states = {getattr(r, "state", None) for r in got}
+        assert len(got) == len(DEFAULT_SPEC.predictors) * len(states)
