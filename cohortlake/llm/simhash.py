@@ -10,10 +10,11 @@ perfect binary Golay code: its *near codewords* are those within four bits,
 1 or 6 of them, and any two words at most two bits apart share one. With at
 most four errors in all, two fingerprints agree on at least one of these keys:
 
-* both long segments have two errors or fewer: a near codeword of each;
-* one long segment has three or four errors, so the rest has at most one:
-  the short segment and a near codeword of the other long one, or the other
-  long segment as it is.
+* one long segment has no error: that segment as it is;
+* one long segment has three errors and the other one: the short segment and
+  a near codeword of the other long one;
+* both long segments have one or two errors, which leaves two at most for the
+  short one: a near codeword of each, and one third of the short segment.
 
 Groups of near copies share many keys. They are joined in two steps, neither
 of which lists all pairs of a group: neighbours in the order of (key,
@@ -126,8 +127,9 @@ def search_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = prints.view(np.uint64)
     a, b, c = ((bits >> np.uint64(shift) & np.uint64((1 << width) - 1)).astype(np.int64) for shift, width in ((0, 23), (23, 23), (46, 18)))
     near_a, near_b = near_codewords(a) >> 11, near_codewords(b) >> 11  # the upper 12 bits name a codeword
+    near_both = (near_a[:, :, None] << 12 | near_b[:, None, :]).reshape(len(bits), -1)
     kinds = [
-        (near_a[:, :, None] << 12 | near_b[:, None, :]).reshape(len(bits), -1),
+        *((near_both << 6 | (c >> 6 * third & 63)[:, None]) for third in range(3)),
         c[:, None] << 12 | near_b,
         c[:, None] << 12 | near_a,
         b[:, None],
