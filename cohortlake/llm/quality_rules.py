@@ -296,7 +296,8 @@ def keep_good(docs: DataFrame, below: float = 3.0, above: float = 5.5, text_col:
     """
     texts = _read(docs.withColumn("_none", F.lit(0)), "_none", text_col, lang_col)
     models = docs.sparkSession.sparkContext.broadcast(fit_models(texts))
-    bands = perplexity_bands(stored(score(texts, models), "quality-measures"), below, above)
+    # Read from a table, so that the planner knows how small the limits are and moves them to the texts.
+    bands = stored(perplexity_bands(stored(score(texts, models), "quality-measures"), below, above), "quality-limits")
     language = F.col(f"`{lang_col}`").cast("string")
     model = F.pmod(F.xxhash64(F.coalesce(language, F.lit(""))), F.lit(MODELS)).cast("long")
     limited = docs.join(bands, language.eqNullSafe(F.col("band_lang")), "left").select(docs["*"], model.alias("_model"), F.col("middle").alias("_middle"), F.col("lowest").alias("_lowest"), F.col("highest").alias("_highest"))

@@ -39,6 +39,7 @@ FEATURES = 1 << 18
 #: Most good documents that a labeller of bad ones may accuse: each is written to be rarely wrong about them.
 MOST_FALSE = 0.005
 ABSTAIN, GOOD, BAD = -1, 0, 1
+POOR_LABELLERS = 7
 _MARKS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>!=~^_{}[]\\@+", np.uint8))
 _CAPITAL = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
 _LETTER = _CAPITAL | ((np.arange(256) >= 0x61) & (np.arange(256) <= 0x7A)) | (np.arange(256) >= 0x80)
@@ -254,7 +255,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample: int = 8_0
     # At most three to the power of the number of labellers, however many documents there are.
     counts = texts.select("text").mapInArrow(patterns, "votes array<long>, n long").groupBy("votes").agg(F.sum("n").alias("n")).toPandas()
     parts = {"poor": slice(0, -3), "abusive": slice(-3, None)}
-    table = np.array(counts["votes"].tolist(), np.int64).reshape(len(counts), -1)
+    table = np.array(counts["votes"].tolist(), np.int64).reshape(-1, POOR_LABELLERS + 3)
     models = {name: LabelModel.fit(table[:, part], counts["n"].to_numpy(np.float64)) for name, part in parts.items() if len(table) and (name == "poor" or len(terms))}
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
