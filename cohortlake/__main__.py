@@ -32,7 +32,7 @@ def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="cohortlake")
     p.add_argument("job", choices=["ingest", "run-study", "refresh"])
     p.add_argument("--lake", required=True, help="output root of the raw/omop/curated/models layers")
-    p.add_argument("--bronze", help="folder of Bronze tables (fhir_patient.parquet, ...)")
+    p.add_argument("--bronze", help="folder of Bronze tables (fhir_patient.parquet, ...); by default the lake's own, as ingest writes them")
     p.add_argument("--files", help="glob of NDJSON files for ingest or refresh")
     p.add_argument("--path", choices=["omop", "direct"], default="omop")
     p.add_argument("--raw-layer", default="raw")
@@ -46,13 +46,14 @@ def main(argv=None) -> None:
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"cohortlake-{args.job}").getOrCreate()
     lake = _lake(args)
+    bronze = BronzeTables(args.bronze) if args.bronze else lake.raw_tables()
     if args.job == "ingest":
         out = jobs.ingest_files(spark, args.files, lake)
     elif args.job == "run-study":
-        out = jobs.run_study(spark, BronzeTables(args.bronze), lake, _spec(args), path=args.path)
+        out = jobs.run_study(spark, bronze, lake, _spec(args), path=args.path)
     else:
         lines = ndjson.read_ndjson_files(spark, args.files)
-        out = jobs.refresh_risk(spark, BronzeTables(args.bronze), lines, lake, _spec(args))
+        out = jobs.refresh_risk(spark, bronze, lines, lake, _spec(args))
     out.show(20, truncate=False)
 
 

@@ -37,7 +37,10 @@ def fhir_instant(c, require_zone: bool = False) -> Column:
     zoned = F.when(s.rlike(_ZONE_RE), s).otherwise(F.concat(s, F.lit("Z")))
     full = F.when(s.rlike(_DATETIME_RE), zoned.try_cast("timestamp"))
     if require_zone:
-        return F.when(s.rlike(_DATETIME_RE) & s.rlike(_ZONE_RE), s.try_cast("timestamp"))
+        # ISO 8601 lets seconds and the colon in the zone be left out.
+        seconds = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+        iso = F.regexp_replace(seconds, r"^(.{19}.*[+-]\d{2})(\d{2})$", "$1:$2")
+        return F.when(iso.rlike(_DATETIME_RE) & iso.rlike(_ZONE_RE), iso.try_cast("timestamp"))
     partial = F.when(
         s.rlike(_DATE_RE),
         F.timestamp_micros(

@@ -10,6 +10,7 @@ bounded by the number of classes or predictors ever reach the Spark driver.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -203,6 +204,8 @@ def fit_model(frame: DataFrame, m: ModelDef, spec: StudySpec = DEFAULT_SPEC) ->
     if m.multiclass:
         stages.append(IndexToString(inputCol=c["pred"], outputCol=c["state"], labels=list(labels)))
     fitted = Pipeline(stages=stages).fit(train)
+    if fitted.stages[2].summary.totalIterations >= spec.max_iter:
+        warnings.warn(f"the {m.name} model stopped after {spec.max_iter} iterations, before it converged", stacklevel=2)
     return FittedModel(m, fitted, tuple(spec.predictors), labels, means)
 
 
@@ -294,7 +297,7 @@ def _evaluate_binary(spark: SparkSession, m: ModelDef, scored: DataFrame) -> Dat
     risk = class_probability(probs, 1)
     y = F.col(m.target)
     pred = F.col(f"predicted_{m.target}")
-    p_true = F.when(y == 1, risk).otherwise(F.lit(1.0) - risk)
+    p_true = F.when(y == 1, risk).otherwise(class_probability(probs, 0))
     frame = scored.select(y.cast("double").alias("__y"), risk.alias("__risk"), pred.alias("__pred"),
                           p_true.alias("__pt"))
     s = frame.agg(
@@ -303,7 +306,7 @@ def _evaluate_binary(spark: SparkSession, m: ModelDef, scored: DataFrame) -> Dat
         F.count_if((F.col("__pred") == 1) & (F.col("__y") == 0)).alias("fp"),
         F.count_if((F.col("__pred") == 0) & (F.col("__y") == 1)).alias("fn"),
         F.count_if((F.col("__pred") == 0) & (F.col("__y") == 0)).alias("tn"),
-        F.avg(-F.ln(F.col("__pt"))).alias("log_loss"),
+        F.avg(_log_loss(F.col("__pt"))).alias("log_loss"),
     ).first()
     if s["n"] == 0:
         return spark.createDataFrame([(m.name, None, None, None, None, None, None)], METRIC_SCHEMA)
@@ -320,6 +323,11 @@ def _evaluate_binary(spark: SparkSession, m: ModelDef, scored: DataFrame) -> Dat
     )
 
 
+def _log_loss(probability: Column) -> Column:
+    """Negative logarithm of the true class's probability: infinite where the model excluded it."""
+    return F.when(probability <= 0, F.lit(float("inf"))).otherwise(-F.ln(probability))
+
+
 def _finite(x):
     return None if x is None else float(x)
 
@@ -359,7 +367,7 @@ def _evaluate_multiclass(spark: SparkSession, fm: FittedModel, scored: DataFrame
             )
             aucs.append(_auc(one, "__score", "__y"))
     p_true = class_probability(probs, y)
-    ll = scored.where(y.isin(*fm.labels)).agg(F.avg(-F.ln(p_true)).alias("ll")).first()["ll"]
+    ll = scored.where(y.isin(*fm.labels)).agg(F.avg(_log_loss(p_true)).alias("ll")).first()["ll"]
     return spark.createDataFrame(
         [(m.name, sum(precs) / len(precs), sum(recs) / len(recs), sum(f1s) / len(f1s), float(accuracy),
           (sum(aucs) / len(aucs)) if aucs else None, _finite(ll))],

@@ -1,7 +1,9 @@
 """FHIR NDJSON import lines: envelope parsing, quarantine, versions and Bronze projection.
 
 A line is valid when, stripped of surrounding whitespace, it is a JSON object
-whose ``resourceType`` and ``id`` are non-empty JSON strings. Validation parses
+whose ``resourceType`` and ``id`` are non-empty JSON strings. Text after the
+object, a second object and an object that repeats a field name make a line
+invalid. Validation parses
 each line once into a VARIANT (strict JSON; truncated lines and HTML give
 NULL); the typed Bronze projection then reads only the kept version of each
 resource with ``from_json`` and an explicit wire schema.
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from cohortlake import schemas
 from cohortlake.functions import fhir_instant, finite_or_null, first_coding, patient_id_from_reference, strip_line
@@ -40,7 +43,7 @@ def read_ndjson_files(spark: SparkSession, glob: str) -> DataFrame:
     row per split (its first position and line count) gives, through a
     running total per file, the number of the split's first line. That table
     grows with the number of splits (about input size / split size), not with
-    the number of lines, which bounds the broadcast.
+    the number of lines; the planner broadcasts it if it is small.
     """
     rows = spark.read.text(glob).select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -55,7 +58,7 @@ def read_ndjson_files(spark: SparkSession, glob: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     offsets = splits.select("__p", "source_file", "__start", "__first",
                             (F.sum("__n").over(before) - F.col("__n")).alias("__off"))
-    return rows.join(F.broadcast(offsets), ["__p", "source_file", "__start"]).select(
+    return rows.join(offsets, ["__p", "source_file", "__start"]).select(
         "source_file",
         (F.col("__off") + F.col("__i") - F.col("__first") + F.lit(1)).cast("long").alias("line_number"),
         "line",
@@ -70,14 +73,17 @@ def envelope(lines: DataFrame) -> DataFrame:
     ISO-8601 text with a zone.
     """
     raw = strip_line(F.col("line"))
+    # The parser stops after one value. A mark of the line behind it shows that the whole line was that value.
+    mark = F.xxhash64("raw").cast("string")
     staged = lines.select("source_file", "line_number", raw.alias("raw")).withColumn(
-        "__v", F.try_parse_json(F.col("raw"))
+        "__v", F.try_parse_json(F.concat(F.lit("["), F.col("raw"), F.lit(',"'), mark, F.lit('"]')))
     )
     v = F.col("__v")
-    rt, rt_is_str = _string_field(v, "$.resourceType")
-    rid, id_is_str = _string_field(v, "$.id")
-    updated = F.try_variant_get(v, "$.meta.lastUpdated", "string")
-    is_object = v.isNotNull() & F.col("raw").startswith("{")
+    rt, rt_is_str = _string_field(v, "$[0].resourceType")
+    rid, id_is_str = _string_field(v, "$[0].id")
+    updated = F.try_variant_get(v, "$[0].meta.lastUpdated", "string")
+    whole = F.coalesce(F.try_variant_get(v, "$[1]", "string") == mark, F.lit(False))
+    is_object = whole & F.try_variant_get(v, "$[2]", "variant").isNull() & F.col("raw").startswith("{")
     rt_ok = rt_is_str & (rt != F.lit(""))
     id_ok = id_is_str & (rid != F.lit(""))
     reason = (
@@ -152,9 +158,41 @@ def _subject(j: Column) -> Column:
     )
 
 
+def _quantity(q: Column) -> Column:
+    return F.when(q.isNotNull(), F.struct(finite_or_null(q.getField("value")).alias("value"), q.getField("unit").alias("unit")))
+
+
+def _typed_json(raw: Column, wire: StructType) -> Column:
+    """``from_json`` that reads text fields from JSON strings only.
+
+    ``from_json`` turns numbers and objects into text where text is declared,
+    so text fields are read as they are and kept if they are strings.
+    """
+    return _strings_only(F.from_json(raw, _untyped_text(wire)), wire)
+
+
+def _untyped_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _untyped_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_untyped_text(kind.elementType))
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _strings_only(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        fields = [_strings_only(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _strings_only(item, kind.elementType))
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+    return value
+
+
 def to_bronze(latest: DataFrame, resource_type: str) -> DataFrame:
     """Project kept versions of one modelled type from wire JSON into its Bronze shape."""
-    j = F.from_json(F.col("raw"), getattr(schemas, _WIRE[resource_type]))
+    j = _typed_json(F.col("raw"), StructType.fromDDL(getattr(schemas, _WIRE[resource_type])))
     rows = latest.where(F.col("resource_type") == resource_type).select(
         "id", "last_updated", j.alias("j")
     )
@@ -176,15 +214,13 @@ def to_bronze(latest: DataFrame, resource_type: str) -> DataFrame:
             F.struct(jc.onsetDateTime.alias("dateTime")).alias("onset"),
             jc.recordedDate.alias("recordedDate"), jc.code.alias("code"))
     elif resource_type == "Observation":
-        vq = jc.valueQuantity
-        quantity = F.when(vq.isNotNull(), F.struct(finite_or_null(vq.value).alias("value"),
-                                                   vq.unit.alias("unit")))
+        quantity = _quantity(jc.valueQuantity)
         value = F.when(quantity.isNotNull() | jc.valueString.isNotNull(),
                        F.struct(quantity.alias("quantity"), jc.valueString.alias("string")))
         component = F.transform(
             jc.component,
             lambda c: F.struct(c.code.alias("code"),
-                               F.struct(c.valueQuantity.alias("quantity")).alias("value")),
+                               F.struct(_quantity(c.valueQuantity).alias("quantity")).alias("value")),
         )
         out = rows.select("id", meta, jc.status.alias("status"), jc.code.alias("code"),
                           _subject(jc).alias("subject"),
@@ -212,8 +248,6 @@ _WIRE = {
 
 
 def _bronze_fields(resource_type: str) -> list[tuple[str, str]]:
-    from pyspark.sql.types import StructType
-
     st = StructType.fromDDL(schemas.BRONZE_SCHEMAS[resource_type])
     return [(f.name, f.dataType.simpleString()) for f in st.fields]
 

@@ -121,6 +121,8 @@ class Lakehouse:
                 qualified = f"`{db}`.`{name}`"
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{table_dir.toString()}'")
                 spark.catalog.refreshTable(f"{db}.{name}")
+                if any(column.isPartition for column in spark.catalog.listColumns(f"{db}.{name}")):
+                    spark.catalog.recoverPartitions(f"{db}.{name}")
                 names.append(f"{db}.{name}")
         return names
 
@@ -155,5 +157,6 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def lakehouse_for(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A lakehouse under the shared root, one per input folder so inputs never mix."""
     tag = os.path.basename(data_dir.rstrip("/")) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
+    fs, path = _filesystem(spark, data_dir)
+    digest = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:8]
     return Lakehouse(f"{shared_root(spark)}/{tag}-{digest}")

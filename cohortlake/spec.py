@@ -57,7 +57,7 @@ class StudySpec:
         "59576-9", "4548-4", "29463-7", "3141-9", "8302-2",
         "39156-5", "8462-4", "8480-6", "1558-6",
     )
-    max_iter: int = 100
+    max_iter: int = 2000
     reg_param: float = 0.0
     tol: float = 1e-10
     extra: dict = field(default_factory=dict, compare=False, hash=False)

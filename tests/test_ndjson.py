@@ -42,6 +42,35 @@ def test_envelope_and_reasons(spark):
     assert all(r.resource_type is None and r.id is None for r in rows.values() if not r.is_valid)
 
 
+def test_whole_line_must_be_one_object(spark):
+    good = '{"resourceType":"Patient","id":"p"%s}'
+    lines = [good % "", good % "" + " garbage", good % "" + good % "", good % "" + "}", good % "" + "," + good % "", "[" + good % "" + "]", good % ',"id":"q"', good % "" + ',"~end"]']
+    env = ndjson.envelope(spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_number long, line string"))
+    assert {r.line_number: r.reason for r in env.collect()} == {0: None} | {i: "not_json_object" for i in range(1, 8)}
+
+
+def test_short_instants_order_versions(spark):
+    times = ["2026-01-01T00:00Z", "2026-01-01T00:30:00+0100", "2025-12-31T23:59:59.5-00:00"]
+    lines = [("f", i, '{"resourceType":"Patient","id":"p","meta":{"lastUpdated":"%s"}}' % t) for i, t in enumerate(times)]
+    env = ndjson.envelope(spark.createDataFrame(lines, "source_file string, line_number long, line string"))
+    found = [r.last_updated.replace(tzinfo=None) for r in env.orderBy("line_number").collect()]
+    assert found == [dt.datetime(2026, 1, 1), dt.datetime(2025, 12, 31, 23, 30), dt.datetime(2025, 12, 31, 23, 59, 59, 500000)]
+
+
+def test_text_fields_take_json_strings_only(spark):
+    lines = [
+        '{"resourceType":"Patient","id":"p","gender":5,"birthDate":{"a":1},"active":true}',
+        '{"resourceType":"Observation","id":"o","status":["x"],"code":{"coding":[{"code":7,"system":"s"}],"text":"t"},"component":[{"code":{"text":1},"valueQuantity":{"value":"NaN","unit":"u"}}]}',
+    ]
+    env = ndjson.envelope(spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_number long, line string"))
+    latest = ndjson.latest_resource_versions(env)
+    patient = ndjson.to_bronze(latest, "Patient").first()
+    assert (patient.gender, patient.birthDate, patient.active) == (None, None, True)
+    found = ndjson.to_bronze(latest, "Observation").first()
+    assert (found.status, found.code.coding[0].code, found.code.coding[0].system, found.code.text) == (None, None, "s", "t")
+    assert (found.component[0].value.quantity.value, found.component[0].value.quantity.unit) == (None, "u")
+
+
 def test_import_counts_and_versions(spark):
     env = _env(spark)
     counts = {r.resource_type: (r.lines, r.resources, r.repeated_lines) for r in ndjson.import_counts(env).collect()}
