@@ -153,6 +153,19 @@ def _keyed(prints: DataFrame) -> DataFrame:
     return prints.select("fingerprint").mapInArrow(run, "key long, fingerprint long")
 
 
+def _shared_keys(keyed: DataFrame) -> DataFrame:
+    """The rows whose key another row has too; at the edge of a batch, where the next row is unseen, rows stay."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column(0).to_numpy()
+            same = np.ones(len(key) + 1, bool)
+            same[1:-1] = key[1:] == key[:-1]
+            yield batch.filter(pa.array(same[1:] | same[:-1]))
+
+    return keyed.repartitionByRange("key", "fingerprint").sortWithinPartitions("key", "fingerprint").mapInArrow(run, keyed.schema)
+
+
 def _neighbour_links(keyed: DataFrame) -> DataFrame:
     """Links between neighbours in the order of (key, fingerprint), drawn to the first of each chain."""
 
@@ -184,7 +197,8 @@ def _links_between_components(keyed: DataFrame, component: DataFrame) -> DataFra
 
 def fingerprint_components(prints: DataFrame) -> DataFrame:
     """``node, component`` of every fingerprint that is linked to another."""
-    keyed = stored(_keyed(prints.select("fingerprint").distinct()), "simhash-keys")
+    every = stored(_keyed(prints.select("fingerprint").distinct()), "simhash-keys")
+    keyed = stored(_shared_keys(every), "simhash-shared-keys")
     first = stored(_neighbour_links(keyed), "simhash-links")
     rest = stored(_links_between_components(keyed, connected_components(first)), "simhash-links")
     return connected_components(first.union(rest))
