@@ -109,12 +109,14 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
 
 def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
     """Content and end of the compressed member at ``start``; None if it is damaged."""
-    unpacker = zlib.decompressobj(31)
+    unpacker, parts, at = zlib.decompressobj(31), [], start
     try:
-        content = unpacker.decompress(memoryview(data)[start:])
+        while not unpacker.eof and at < len(data):  # in steps, as what follows the member is copied
+            parts.append(unpacker.decompress(data[at : at + 16384]))
+            at += 16384
     except zlib.error:
         return None
-    return (content, len(data) - len(unpacker.unused_data)) if unpacker.eof else None
+    return (b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)) if unpacker.eof else None
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
