@@ -3,7 +3,8 @@
 Jobs:
   ingest      NDJSON files (glob) -> raw layer
   run-study   Bronze tables -> Silver, Gold, models, metrics and predictions
-  refresh     merge an NDJSON batch and rescore with the saved models
+  refresh     merge an NDJSON batch into all earlier ones and rescore with the saved models
+  report      figures of the finished study from its saved results
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ def _lake(args) -> Lakehouse:
 
 def _spec(args) -> StudySpec:
     return StudySpec(reference_year=args.reference_year, min_age=args.min_age, max_age=args.max_age,
-                     holdout_seed=args.seed)
+                     holdout_seed=args.seed, high_risk=args.high_risk)
 
 
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="cohortlake")
-    p.add_argument("job", choices=["ingest", "run-study", "refresh"])
+    p.add_argument("job", choices=["ingest", "run-study", "refresh", "report"])
     p.add_argument("--lake", required=True, help="output root of the raw/omop/curated/models layers")
     p.add_argument("--bronze", help="folder of Bronze tables (fhir_patient.parquet, ...); by default the lake's own, as ingest writes them")
     p.add_argument("--files", help="glob of NDJSON files for ingest or refresh")
@@ -43,6 +44,7 @@ def main(argv=None) -> None:
     p.add_argument("--min-age", type=int, default=8)
     p.add_argument("--max-age", type=int, default=18)
     p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--high-risk", type=float, default=0.5, help="risk from which reports call a patient high")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"cohortlake-{args.job}").getOrCreate()
     lake = _lake(args)
@@ -50,10 +52,12 @@ def main(argv=None) -> None:
     if args.job == "ingest":
         out = jobs.ingest_files(spark, args.files, lake)
     elif args.job == "run-study":
-        out = jobs.run_study(spark, bronze, lake, _spec(args), path=args.path)
+        out = jobs.run_study(spark, jobs.merged_tables(lake, bronze), lake, _spec(args), path=args.path)
+    elif args.job == "report":
+        out = jobs.report_study(spark, lake, _spec(args))
     else:
         lines = ndjson.read_ndjson_files(spark, args.files)
-        out = jobs.refresh_risk(spark, bronze, lines, lake, _spec(args))
+        out = jobs.refresh_risk(spark, jobs.merged_tables(lake, bronze), lines, lake, _spec(args))
     out.show(20, truncate=False)
 
 

@@ -50,6 +50,32 @@ def measurement_pivot(measurement: DataFrame, spec: StudySpec = DEFAULT_SPEC) ->
     )
 
 
+POUND_UNIT = "[lb_av]"
+KILOGRAMS_PER_POUND = 0.45359237
+
+
+def unit_normalised_pivot(measurement: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """The measurement pivot with pound weights converted, beside the mean that ignores units.
+
+    ``pound_readings`` counts the person's weights in pounds. Every other unit
+    counts as kilograms. One pass and one shuffle, like the plain pivot.
+    """
+    code, value = F.col("measurement_source_value"), F.col("value_as_number")
+    weight = code.isin(*dict(spec.mean_features)["weight_kg"])
+    pounds = F.coalesce(F.col("unit_source_value") == POUND_UNIT, F.lit(False))
+    kilograms = F.when(pounds, value * F.lit(KILOGRAMS_PER_POUND)).otherwise(value)
+    plain = _pivot_aggregates(code, value, spec, extra_weight=False)
+    pivot = measurement.groupBy("person_id").agg(
+        *plain,
+        F.avg(F.when(weight, kilograms)).alias("__kilograms"),
+        F.count_if(weight & pounds).alias("pound_readings"),
+        F.count(F.lit(1)).alias("n_measurements"),
+    )
+    others = [c for c in spec.feature_columns if c != "weight_kg"]
+    return pivot.select("person_id", *spec.label_sources, F.col("__kilograms").alias("weight_kg"),
+                        F.col("weight_kg").alias("weight_kg_recorded"), "pound_readings", *others, "n_measurements")
+
+
 def derive_labels(spec: StudySpec = DEFAULT_SPEC, bmi: str = "max_bmi_pct", hba1c: str = "max_hba1c") -> list[Column]:
     """The three 0/1 labels; a NULL source gives 0."""
 

@@ -9,7 +9,7 @@ vocabulary mapping exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions import fhir_date, finite_or_null, first_coding, leading_int
@@ -97,10 +97,11 @@ def omop_condition_occurrence(condition: DataFrame) -> DataFrame:
     return with_row_ids(condition_rows(condition), "condition_occurrence_id").drop("id")
 
 
-def measurement_rows(observation: DataFrame) -> DataFrame:
+def measurement_rows(observation: DataFrame, *also: Column) -> DataFrame:
     """Observations with a patient and a finite top-level quantity, keyed by ``id``.
 
     Status, code system and unit are not checked; components are ignored.
+    ``also`` adds columns of the observation to the rows.
     """
     first = first_coding("code")
     value = finite_or_null(F.col("value.quantity.value"))
@@ -113,6 +114,7 @@ def measurement_rows(observation: DataFrame) -> DataFrame:
         first.getField("display").alias("measurement_source_name"),
         value.alias("value_as_number"),
         F.col("value.quantity.unit").alias("unit_source_value"),
+        *also,
     )
 
 

@@ -9,6 +9,8 @@ with very many rows never lands whole on one task).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,25 +165,65 @@ def omop_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return table_counts(tables).orderBy(F.col("n").desc(), F.col("t"))
 
 
-def long_checks(check: str, df: DataFrame, item_col: str, value_col: str) -> DataFrame:
-    """Reshape one check's result into ``(check, item, value)`` rows."""
-    return df.select(F.lit(check).alias("check"), F.col(item_col).cast("string").alias("item"),
-                     F.col(value_col).cast("double").alias("value"))
-
-
-def wide_checks(check: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    """Reshape a one-row result's columns into ``(check, item, value)`` rows."""
-    return df.select(
-        _rows([F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in columns]).alias("r")
-    ).select(F.lit(check).alias("check"), "r.item", "r.value")
+def _checks(rows: DataFrame, checks: list[tuple[str, str, Column]], codes: Column | None = None) -> DataFrame:
+    """A one-row result's figures as ``(check, item, value)`` rows; key codes outside ``codes`` give none."""
+    out = rows.select(_rows([
+        F.struct(F.lit(check).alias("check"), F.lit(item).alias("item"), value.cast("double").alias("value"))
+        for check, item, value in checks
+    ]).alias("r"), (F.array().cast("array<string>") if codes is None else codes).alias("codes"))
+    shown = ~F.col("r.check").startswith("key_code") | F.array_contains("codes", F.col("r.item"))
+    return out.where(shown).select("r.*")
 
 
-def key_code_stats(observation: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
-    """Rows and unrounded mean finite value of each key code present."""
-    loinc = first_coding("code").getField("code")
-    return (
-        observation.select(loinc.alias("loinc"), finite_or_null(F.col("value.quantity.value")).alias("v"))
-        .where(F.col("loinc").isin(*spec.key_codes))
-        .groupBy("loinc")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"))
+def observation_checks(observation: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows, measurements, and rows and mean value of each key code present, in one pass over observations."""
+    code = first_coding("code").getField("code")
+    value = finite_or_null(F.col("value.quantity.value"))
+    kept = F.col("subject.patientId").isNotNull() & value.isNotNull()
+    totals = observation.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(kept).alias("kept"),
+        *[F.count_if(code == c).alias(f"n_{c}") for c in spec.key_codes],
+        *[F.avg(F.when(code == c, value)).alias(f"mean_{c}") for c in spec.key_codes],
     )
+    figures = [("bronze_rows", "fhir_observation", F.col("rows")), ("omop_rows", "measurement", F.col("kept"))]
+    present = F.filter(F.array(*[F.when(F.col(f"n_{c}") > 0, F.lit(c)) for c in spec.key_codes]),
+                       lambda c: c.isNotNull())
+    return _checks(totals, figures
+                   + [("key_code_n", c, F.col(f"n_{c}")) for c in spec.key_codes]
+                   + [("key_code_mean", c, F.col(f"mean_{c}")) for c in spec.key_codes], present)
+
+
+def resource_checks(resource: DataFrame, table: str, rows_become: str) -> DataFrame:
+    """Rows of a Bronze table with a subject, and how many of them have a patient and become OMOP rows."""
+    totals = resource.agg(F.count(F.lit(1)).alias("rows"), F.count("subject.patientId").alias("kept"))
+    return _checks(totals, [("bronze_rows", table, F.col("rows")), ("omop_rows", rows_become, F.col("kept"))])
+
+
+def feature_checks(features: DataFrame) -> DataFrame:
+    """Class balance and NULL fraction of each feature column, in one pass over the features."""
+    size = F.count(F.lit(1))
+    totals = features.agg(
+        size.alias("cohort_n"), F.sum("label_obese").alias("obese"), F.sum("label_diabetes").alias("diabetes"),
+        F.sum("label_prediabetes").alias("prediabetes"),
+        *[F.try_divide(F.count_if(F.col(c).isNull()).cast("double"), size.cast("double")).alias(f"null_{c}")
+          for c in FEATURE_NULL_COLUMNS])
+    return _checks(totals, [("class_balance", c, F.col(c)) for c in ("cohort_n", "obese", "diabetes", "prediabetes")]
+                   + [("feature_null_fraction", c, F.col(f"null_{c}")) for c in FEATURE_NULL_COLUMNS])
+
+
+def sanity_report(patient: DataFrame, encounter: DataFrame, condition: DataFrame, observation: DataFrame,
+                  medication_request: DataFrame, features: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Table sizes, key codes, OMOP row counts, class balance and NULL rates as ``(check, item, value)`` rows."""
+    people = patient.agg(F.count(F.lit(1)).alias("rows"))
+    periods = encounter.agg(F.count_distinct("subject.patientId").alias("persons"))
+    parts = [
+        _checks(people, [("bronze_rows", "fhir_patient", F.col("rows")), ("omop_rows", "person", F.col("rows"))]),
+        resource_checks(encounter, "fhir_encounter", "visit_occurrence"),
+        _checks(periods, [("omop_rows", "observation_period", F.col("persons"))]),
+        resource_checks(condition, "fhir_condition", "condition_occurrence"),
+        resource_checks(medication_request, "fhir_medication_request", "drug_exposure"),
+        observation_checks(observation, spec),
+        feature_checks(features),
+    ]
+    return reduce(DataFrame.unionByName, parts)

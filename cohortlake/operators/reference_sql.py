@@ -386,12 +386,68 @@ UNION ALL SELECT 'class_balance', 'prediabetes', prediabetes FROM ({CLASS_BALANC
 UNION ALL SELECT 'feature_null_fraction', column_name, null_fraction FROM ({_NULL_RATE_ROWS_SQL}) r
 """
 
+# Days are listed one by one, so a gap is a step of more than a year between neighbouring days.
+OBSERVATION_PERIOD_GAPS_SQL = """
+WITH visits AS (
+  SELECT subject.patientId AS person_id, period."start" AS s, period."end" AS e FROM fhir_encounter
+  WHERE subject.patientId IS NOT NULL
+), dated AS (
+  SELECT person_id,
+         CASE WHEN length(s) > 10 THEN CAST(CAST(s AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) ELSE TRY_CAST(s AS DATE) END AS s,
+         CASE WHEN length(e) > 10 THEN CAST(CAST(e AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) ELSE TRY_CAST(e AS DATE) END AS e
+  FROM visits
+), days AS (
+  SELECT DISTINCT person_id, CAST(unnest(generate_series(
+           CAST(coalesce(s, e) AS TIMESTAMP),
+           CAST(CASE WHEN e IS NULL OR e < s THEN s ELSE e END AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM dated WHERE s IS NOT NULL OR e IS NOT NULL
+)
+SELECT person_id, before AS last_covered_date, d AS next_covered_date, d - before AS gap_days
+FROM (SELECT person_id, d, lag(d) OVER (PARTITION BY person_id ORDER BY d) AS before FROM days) x
+WHERE d - before > 365
+"""
+
+UNIT_NORMALISED_PIVOT_SQL = f"""
+SELECT p.person_id, p.max_bmi_pct, p.max_hba1c, w.kg AS weight_kg, p.weight_kg AS weight_kg_recorded,
+       coalesce(w.pounds, 0) AS pound_readings, p.height_cm, p.bmi_ratio, p.bp_diastolic, p.bp_systolic,
+       p.fasting_glucose, p.n_measurements
+FROM ({MEASUREMENT_PIVOT_SQL}) p LEFT JOIN (
+  SELECT person_id,
+         avg(value_as_number * CASE WHEN unit_source_value = '[lb_av]' THEN 0.45359237::DOUBLE ELSE 1 END) AS kg,
+         count(*) FILTER (unit_source_value = '[lb_av]') AS pounds
+  FROM ({MEASUREMENT_ROWS_SQL}) m WHERE measurement_source_value = '29463-7' GROUP BY person_id
+) w ON w.person_id = p.person_id
+"""
+
+CHARACTERISE_COHORT_SQL = f"""
+WITH f AS ({STUDY_FEATURES_SQL}),
+members AS (
+  SELECT person_id, 'obesity' AS outcome, label_obese AS label FROM f
+  UNION ALL SELECT person_id, 'diabetes', label_diabetes FROM f
+), codes AS (
+  SELECT 'condition' AS domain, subject.patientId AS person_id, code.coding[1].code AS code FROM fhir_condition
+  UNION SELECT 'drug', subject.patientId, medication.codeableConcept.coding[1].code FROM fhir_medication_request
+), shares AS (
+  SELECT c.outcome, c.domain, c.code, c.n1, c.n0, c.n1 / nullif(t.n1, 0) AS p1, c.n0 / nullif(t.n0, 0) AS p0
+  FROM (SELECT outcome, domain, code, count(*) FILTER (label = 1) AS n1, count(*) FILTER (label = 0) AS n0
+        FROM codes JOIN members USING (person_id) WHERE code IS NOT NULL GROUP BY ALL) c
+  JOIN (SELECT outcome, count(*) FILTER (label = 1) AS n1, count(*) FILTER (label = 0) AS n0
+        FROM members GROUP BY outcome) t USING (outcome)
+)
+SELECT outcome, domain, code, n1 AS persons_with, n0 AS persons_without, p1 AS share_with, p0 AS share_without,
+       (p1 - p0) / nullif(sqrt((p1 * (1 - p1) + p0 * (1 - p0)) / 2), 0) AS std_difference
+FROM shares
+"""
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "build_study_gold": CLASS_BALANCE_SQL,
     "build_direct_features": BUILD_DIRECT_FEATURES_SQL,
     "build_omop_layer": OMOP_LAYER_COUNTS_SQL,
     "feature_path_differences": FEATURE_PATH_DIFFERENCES_SQL,
+    "observation_period_gaps": OBSERVATION_PERIOD_GAPS_SQL,
+    "measurement_unit_normalised_pivot": UNIT_NORMALISED_PIVOT_SQL,
+    "characterise_cohort": CHARACTERISE_COHORT_SQL,
     "study_sanity_report": STUDY_SANITY_REPORT_SQL,
     "omop_person": PERSON_SQL,
     "measurement_pivot": MEASUREMENT_PIVOT_SQL,

@@ -6,10 +6,13 @@ unrounded risks (a NULL risk is never high); rounding happens only for display.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions import round_half_away
+from cohortlake.operators.quality import cohort_summary
 
 
 def _first_match(ob: Column, di: Column, t: float, labels: tuple[str, str, str, str]) -> Column:
@@ -68,3 +71,31 @@ def model_scorecard(metrics: DataFrame) -> DataFrame:
         round_half_away(F.col("roc_auc"), 3).alias("roc_auc"),
         round_half_away(F.col("f1_score"), 3).alias("f1"),
     ).orderBy("model")
+
+
+def _figures(report: str, rows: DataFrame, item: Column, measures: list[str], flag: Column | None = None) -> DataFrame:
+    """The named measures of each row as ``(report, item, measure, value, flag)``."""
+    values = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])).alias("v")
+    mark = F.lit(None).cast("string") if flag is None else flag
+    return rows.select(F.lit(report).alias("report"), item.alias("item"), mark.alias("flag"), values).select(
+        "report", "item", "v.measure", "v.value", "flag")
+
+
+def saved_study(predictions: DataFrame, metrics: DataFrame, attributions: DataFrame, features: DataFrame,
+                high: float = 0.5) -> DataFrame:
+    """All reports of a finished study as one long table: highest risks, groups, scores, cohort and drivers."""
+    drivers = attributions.select(
+        F.lit("drivers").alias("report"), F.col("model").alias("item"), F.col("feature").alias("measure"),
+        F.col("attribution").alias("value"), F.lit(None).cast("string").alias("flag"))
+    parts = [
+        _figures("top_risk", top_risk(predictions, high=high), F.col("person_id"),
+                 ["obesity_risk", "diabetes_risk", "combined_risk"], F.col("flag")),
+        _figures("risk_distribution", risk_distribution(predictions, high), F.col("risk_group"),
+                 ["patients", "avg_ob", "avg_di"]),
+        _figures("model_scorecard", model_scorecard(metrics), F.col("model"), ["roc_auc", "f1"]),
+        _figures("cohort_summary", cohort_summary(features), F.lit("cohort"),
+                 ["cohort_size", "avg_age", "obese", "diabetic", "prediabetic"]),
+        drivers,
+    ]
+    return reduce(DataFrame.unionByName, parts)

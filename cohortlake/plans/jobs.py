@@ -8,14 +8,14 @@ A failing step raises and stops the job; tables already replaced stay replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import cohort, omop, quality
+from cohortlake.operators import cohort, omop, quality, reports
 from cohortlake.plans import models as M
 from cohortlake.schemas import BRONZE_TABLES
 from cohortlake.sources import ndjson
-from cohortlake.sources.tables import BronzeTables, Lakehouse
+from cohortlake.sources.tables import BronzeTables, Lakehouse, MergedTables
 from cohortlake.spec import DEFAULT_SPEC, MODELLED_TYPES, StudySpec
 
 
@@ -88,14 +88,22 @@ def load_models(spark: SparkSession, lake: Lakehouse, spec: StudySpec = DEFAULT_
 
 def train_and_evaluate(spark: SparkSession, lake: Lakehouse, features: DataFrame,
                        spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
-    """Fit and save all three models on one split, store and return their held-out metrics."""
+    """Fit and save all three models on one split; store their attributions and held-out metrics.
+
+    Returns the metrics.
+    """
     frame = write_model_frame(spark, lake, features, spec)
     fitted = train_models(spark, lake, frame, spec)
     metrics = None
+    drivers = None
     for m in M.MODELS:
         one = M.evaluate(spark, fitted[m.name], frame)
         metrics = one if metrics is None else metrics.unionByName(one)
+        if not m.multiclass:
+            shares = M.global_explain(fitted[m.name], frame).select(F.lit(m.name).alias("model"), "*")
+            drivers = shares if drivers is None else drivers.unionByName(shares)
     lake.write(metrics.coalesce(1), lake.models, "metrics")
+    lake.write(drivers.coalesce(1), lake.models, "attributions")
     return lake.read(spark, lake.models, "metrics")
 
 
@@ -113,8 +121,9 @@ def score_risks(features: DataFrame, fitted: dict[str, M.FittedModel]) -> DataFr
 
 def write_predictions(spark: SparkSession, lake: Lakehouse, features: DataFrame,
                       fitted: dict[str, M.FittedModel]) -> DataFrame:
-    lake.write(score_risks(features, fitted), lake.curated, "predictions")
-    return lake.read(spark, lake.curated, "predictions")
+    """Replace the stored risks of every feature row."""
+    lake.write(score_risks(features, fitted), lake.models, "predictions")
+    return lake.read(spark, lake.models, "predictions")
 
 
 def run_study(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse, spec: StudySpec = DEFAULT_SPEC,
@@ -129,11 +138,29 @@ def run_study(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse, spec:
     else:
         build_direct(spark, bronze, lake, spec).collect()
         features = lake.read(spark, lake.curated, "direct_features")
+        # Reports read the features of the last study, whichever path made them.
+        lake.write(features, lake.curated, "features")
     train_and_evaluate(spark, lake, features, spec).collect()
     fitted = load_models(spark, lake, spec, which=(M.OBESITY, M.DIABETES))
     return write_predictions(spark, lake, features, fitted)
 
 
+def report_study(spark: SparkSession, lake: Lakehouse, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per figure of a finished study, from its saved results alone; nothing is fitted or scored.
+
+    Columns ``report, item, measure, value, flag``. Raises ``FileNotFoundError``
+    when the study has not saved its results.
+    """
+    needed = {"predictions": lake.models, "metrics": lake.models, "attributions": lake.models,
+              "features": lake.curated}
+    missing = [f"{layer}/{name}" for name, layer in needed.items() if not lake.exists(spark, layer, name)]
+    if missing:
+        raise FileNotFoundError(f"no finished study in {lake.root}: missing {', '.join(missing)}")
+    saved = {name: lake.read(spark, layer, name) for name, layer in needed.items()}
+    return reports.saved_study(saved["predictions"], saved["metrics"], saved["attributions"], saved["features"],
+                               spec.high_risk)
+
+
 # ---------------------------------------------------------------- Ingest
 
 
@@ -182,49 +209,50 @@ def table_inventory(latest: DataFrame, k: int = 15) -> DataFrame:
 # ---------------------------------------------------------------- Upsert
 
 
-def _merge_key() -> F.Column:
-    """Newest instant first (missing counts as oldest); on ties the stored row (priority 1) wins."""
-    return F.struct(F.coalesce(F.unix_micros(F.col("meta.lastUpdated")), F.lit(-(1 << 62))).alias("k"),
-                    F.col("__prio"))
+def _instant(stamp: str) -> Column:
+    """A ``lastUpdated`` as comparable microseconds; missing ones are oldest."""
+    return F.coalesce(F.unix_micros(F.col(stamp)), F.lit(ndjson.MIN_MICROS))
 
 
-def merge_resources(stored: DataFrame, latest_batch: DataFrame, resource_type: str) -> DataFrame:
-    """Stored Bronze rows of one type merged with a batch's kept versions; newest wins per id.
+def merge_winners(stored: DataFrame, latest_batch: DataFrame, resource_type: str) -> DataFrame:
+    """Batch resources of one type, in the stored shape, that are new or newer than their stored row.
 
     A stored row wins ties and wins against batch lines without a parseable
-    ``lastUpdated``. The result has exactly the stored columns.
+    ``lastUpdated``. Only ids and instants of the stored side take part.
     """
-    cols = stored.columns
-    batch = ndjson.to_bronze(latest_batch, resource_type)
-    both = stored.select(*cols, F.lit(1).alias("__prio")).unionByName(
-        batch.select(*cols, F.lit(0).alias("__prio")))
-    return both.groupBy("id").agg(F.max_by(F.struct(*cols), _merge_key()).alias("b")).select(
-        *[F.col("b." + c).alias(c) for c in cols])
+    batch = latest_batch.where(F.col("resource_type") == resource_type)
+    offered = batch.select("id", _instant("last_updated").alias("__offered"))
+    held = stored.select("id", _instant("meta.lastUpdated").alias("__held"))
+    beaten = held.join(offered, "id").where(F.col("__held") >= F.col("__offered")).select("id")
+    return ndjson.to_bronze(batch.join(beaten, "id", "left_anti"), resource_type).select(*stored.columns)
 
 
-def merge_provenance(stored: DataFrame, latest_batch: DataFrame, resource_type: str) -> DataFrame:
-    """``(resource_type, id, last_updated, source)`` of each survivor, decided like :func:`merge_resources`.
+def replace_resources(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Stored rows without those that ``winners`` replace, and the winners.
 
-    Only ids and instants take part, so the stored side is read through two
-    narrow columns instead of whole resources.
+    ``winners`` should be a written table: the planner then knows its size and
+    broadcasts the ids of a small batch, so stored rows are copied but not shuffled.
     """
-    s = stored.select("id", F.col("meta.lastUpdated").alias("ts"), F.lit(1).alias("__prio"))
-    b = latest_batch.where(F.col("resource_type") == resource_type).select(
-        "id", F.col("last_updated").alias("ts"), F.lit(0).alias("__prio"))
-    key = F.struct(F.coalesce(F.unix_micros(F.col("ts")), F.lit(-(1 << 62))).alias("k"), F.col("__prio"))
-    win = s.unionByName(b).groupBy("id").agg(F.max_by(F.struct("ts", "__prio"), key).alias("w"))
-    return win.select(
-        F.lit(resource_type).alias("resource_type"), "id", F.col("w.ts").alias("last_updated"),
-        F.when(F.col("w.__prio") == 1, F.lit("stored")).otherwise(F.lit("batch")).alias("source"),
-    )
+    return stored.join(winners.select("id"), "id", "left_anti").select(*stored.columns).unionByName(winners)
+
+
+def merge_provenance(merged: DataFrame, winners: DataFrame, resource_type: str) -> DataFrame:
+    """``(resource_type, id, last_updated, source)`` of each resource in a merged table."""
+    from_batch = winners.select("id", F.lit("batch").alias("__from"))
+    return merged.select("id", F.col("meta.lastUpdated").alias("last_updated")).join(from_batch, "id", "left").select(
+        F.lit(resource_type).alias("resource_type"), "id", "last_updated",
+        F.coalesce("__from", F.lit("stored")).alias("source"))
 
 
 def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, lake: Lakehouse,
                  types=MODELLED_TYPES) -> DataFrame:
     """Merge a batch of NDJSON lines into the stored Bronze tables and write the merged tables.
 
-    Rejected lines are quarantined. Returns ``(resource_type, id, last_updated, source)``
-    for every surviving resource of the merged types.
+    ``bronze`` may be :func:`merged_tables` of the same lakehouse: each merge
+    writes beside the version that it reads, so batches build on one another
+    and a failed merge leaves the last whole version in place. Rejected lines
+    are quarantined. Returns ``(resource_type, id, last_updated, source)`` for
+    every surviving resource of the merged types.
     """
     lake.write(ndjson.envelope(lines), lake.raw, "batch_lines")
     env = lake.read(spark, lake.raw, "batch_lines")
@@ -237,22 +265,24 @@ def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
     for rt in types:
         name = BRONZE_TABLES[rt]
         stored = bronze.resource(spark, rt)
-        lake.write(merge_resources(stored, latest, rt), lake.raw, name + "_merged")
-        lake.write(merge_provenance(stored, latest, rt), lake.raw, name + "_merge_sources")
-        part = lake.read(spark, lake.raw, name + "_merge_sources")
+        lake.write(merge_winners(stored, latest, rt), lake.raw, name + "_batch")
+        winners = lake.read(spark, lake.raw, name + "_batch")
+        merged = spark.read.parquet(
+            lake.write_version(spark, replace_resources(stored, winners), lake.raw, name + "_merged"))
+        part = merge_provenance(merged, winners, rt)
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def merged_tables(lake: Lakehouse) -> BronzeTables:
-    """The merged Bronze tables written by :func:`upsert_batch`."""
-    return BronzeTables(lake.path(lake.raw, "").rstrip("/"), suffix="_merged")
+def merged_tables(lake: Lakehouse, bronze: BronzeTables) -> BronzeTables:
+    """The Bronze tables after every merge so far; types never merged come from ``bronze``."""
+    return MergedTables(bronze.location, bronze.suffix, lake)
 
 
 def refresh_measurement(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, lake: Lakehouse) -> DataFrame:
     """Merge a batch into the stored observations, then replace OMOP measurement from them."""
     upsert_batch(spark, bronze, lines, lake, types=("Observation",)).count()
-    merged = merged_tables(lake).observation(spark)
+    merged = merged_tables(lake, bronze).observation(spark)
     lake.write(omop.omop_measurement(merged), lake.omop, "measurement")
     return lake.read(spark, lake.omop, "measurement")
 
@@ -265,7 +295,7 @@ def refresh_risk(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
     from the lakehouse, not refitted, so unchanged patients keep their risks.
     """
     upsert_batch(spark, bronze, lines, lake, types=("Patient", "Observation")).count()
-    merged = merged_tables(lake)
+    merged = merged_tables(lake, bronze)
     lake.write(omop.omop_person(merged.patient(spark)), lake.omop, "person")
     lake.write(omop.omop_measurement(merged.observation(spark)), lake.omop, "measurement")
     build_gold(spark, lake, spec).collect()

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.operators import cohort, omop, quality
+from cohortlake.operators import cohort, omop, outcomes, quality, reports
 from cohortlake.plans import jobs
 from cohortlake.plans import models as M
 from cohortlake.sources import ndjson
-from cohortlake.sources.tables import BronzeTables, Lakehouse, lakehouse_for
+from cohortlake.sources.tables import BronzeTables, Lakehouse, content_tag, lakehouse_for
 from cohortlake.spec import DEFAULT_SPEC
 
 SPEC = DEFAULT_SPEC
@@ -137,10 +137,11 @@ def ingest_fhir_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ingest as a restartable Structured Streaming job over the import lines."""
     from cohortlake.streaming.ingest import run_stream_ingest
 
-    lake = _lake(spark, data_dir, "ingest_fhir_stream")
     b = _bronze(data_dir)
+    # A run resumes its checkpoint while the files stay the same. Replaced files start a new one:
+    # the stream would take them for further lines, or not read them at all.
+    lake = _lake(spark, data_dir, f"ingest_fhir_stream-{content_tag(spark, b.path('fhir_ndjson'))}")
     if b.is_directory(spark, "fhir_ndjson"):
-        # A folder of part files: new files arriving in it are new lines.
         return run_stream_ingest(spark, b.path("fhir_ndjson"), lake)
     # A single file beside the other tables: watch the folder for matching files.
     return run_stream_ingest(spark, data_dir, lake, file_glob="fhir_ndjson*.parquet")
@@ -337,25 +338,31 @@ def feature_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's post-build sanity checks as one long (check, item, value) table."""
     b = _bronze(data_dir)
-    bronze_rows = quality.table_counts(
-        {name: b.read(spark, name) for name in
-         ("fhir_patient", "fhir_encounter", "fhir_condition", "fhir_observation", "fhir_medication_request")})
-    keys = quality.key_code_stats(b.observation(spark), SPEC)
-    # Row counts do not depend on surrogate ids, so the id-free row builders suffice.
-    silver = _silver_rows(spark, data_dir)
-    silver["observation_period"] = silver["visit_occurrence"].select("person_id").distinct()
-    omop_rows = quality.table_counts({t: silver[t] for t in omop.OMOP_TABLES})
-    features = _features(spark, data_dir)
-    return (
-        quality.long_checks("bronze_rows", bronze_rows, "t", "n")
-        .unionByName(quality.long_checks("key_code_n", keys, "loinc", "n"))
-        .unionByName(quality.long_checks("key_code_mean", keys, "loinc", "mean"))
-        .unionByName(quality.long_checks("omop_rows", omop_rows, "t", "n"))
-        .unionByName(quality.wide_checks("class_balance", quality.class_balance(features),
-                                         ["cohort_n", "obese", "diabetes", "prediabetes"]))
-        .unionByName(quality.long_checks("feature_null_fraction", quality.feature_null_rates(features),
-                                         "column_name", "null_fraction"))
-    )
+    return quality.sanity_report(
+        b.patient(spark), b.encounter(spark), b.condition(spark), b.observation(spark), b.medication_request(spark),
+        _features(spark, data_dir), SPEC)
+
+
+def observation_period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than a year between a person's visits."""
+    return outcomes.observation_period_gaps(omop.visit_rows(_bronze(data_dir).encounter(spark)))
+
+
+def measurement_unit_normalised_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurement pivot with pound weights in kilograms, beside the mean that ignores units."""
+    return cohort.unit_normalised_pivot(_measurements(spark, data_dir), SPEC)
+
+
+def characterise_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses and drugs compared between members with and without obesity or diabetes."""
+    b = _bronze(data_dir)
+    return outcomes.characterise_cohort(_features(spark, data_dir), omop.condition_rows(b.condition(spark)),
+                                        omop.drug_rows(b.medication_request(spark)))
+
+
+def onset_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictors known before 2024, and whether a threshold is first reached afterwards."""
+    return outcomes.onset_features(_person(spark, data_dir), _bronze(data_dir).observation(spark), spec=SPEC)
 
 
 # ------------------------------------------------------------------- Models
@@ -487,9 +494,7 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC AUC and F1 of the three models side by side."""
-    from cohortlake.operators.reports import model_scorecard as scorecard
-
-    return scorecard(train_risk_models(spark, data_dir))
+    return reports.model_scorecard(train_risk_models(spark, data_dir))
 
 
 def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,15 +510,26 @@ def run_study_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty highest-risk patients by the fitted models' mean risk."""
-    from cohortlake.operators.reports import top_risk
-
-    return top_risk(risk_predictions(spark, data_dir))
+    return reports.top_risk(risk_predictions(spark, data_dir), high=SPEC.high_risk)
 
 
 def risk_distribution_from_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and mean model risks per risk group."""
-    from cohortlake.operators.reports import risk_distribution
+    return reports.risk_distribution(risk_predictions(spark, data_dir), SPEC.high_risk)
+
 
-    return risk_distribution(risk_predictions(spark, data_dir))
+def report_saved_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the study once, then report it from its saved results alone."""
+    lake = _lake(spark, data_dir, "report_saved_study")
+    jobs.run_study(spark, _bronze(data_dir), lake, SPEC)
+    return jobs.report_study(spark, lake, SPEC)
 
 
+def import_and_run_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the import lines into the stored tables, then refit and rescore the whole study on them."""
+    lake = _lake(spark, data_dir, "import_and_run_study")
+    b = _bronze(data_dir)
+    jobs.upsert_batch(spark, b, b.ndjson_lines(spark), lake)
+    risks = jobs.run_study(spark, jobs.merged_tables(lake, b), lake, SPEC)
+    labels = lake.read(spark, lake.curated, "features").select("person_id", "label_obese", "label_diabetes")
+    return labels.join(risks, "person_id")

@@ -19,7 +19,8 @@ from cohortlake import schemas
 from cohortlake.functions import fhir_instant, finite_or_null, first_coding, patient_id_from_reference, strip_line
 from cohortlake.spec import MODELLED_TYPES
 
-_MIN_MICROS = -(1 << 62)
+# Stands for a missing instant: older than any other.
+MIN_MICROS = -(1 << 62)
 
 # Stored shapes of the current-versions and raw other-type tables.
 VERSIONS_SCHEMA = "id string, last_updated timestamp, raw string, versions long, resource_type string"
@@ -117,7 +118,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def _version_key(ts: Column) -> Column:
     """Ordering key for versions: the instant in microseconds, missing counting as oldest."""
-    return F.coalesce(F.unix_micros(ts), F.lit(_MIN_MICROS))
+    return F.coalesce(F.unix_micros(ts), F.lit(MIN_MICROS))
 
 
 def latest_resource_versions(env: DataFrame) -> DataFrame:

@@ -23,6 +23,19 @@ def _filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _written_at(spark: SparkSession, path: str) -> int:
+    """When a table was last written whole, in milliseconds; 0 if there is none."""
+    for candidate in (path + "/_SUCCESS", path):
+        fs, p = _filesystem(spark, candidate)
+        if fs.exists(p):
+            return fs.getFileStatus(p).getModificationTime()
+    return 0
+
+
+# Folders that take turns holding the current version of a table that is merged into.
+VERSION_SLOTS = ("a", "b")
+
+
 @dataclass(frozen=True)
 class BronzeTables:
     """Bronze resource tables stored as ``{location}/{table}{suffix}`` (e.g. ``fhir_patient.parquet``)."""
@@ -115,22 +128,74 @@ class Lakehouse:
                 if not status.isDirectory():
                     continue
                 table_dir = status.getPath()
-                if not fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir, "_SUCCESS")):
-                    continue
                 name = table_dir.getName()
+                location = self.current_version(spark, layer, name)
+                if location is None and fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir, "_SUCCESS")):
+                    location = table_dir.toString()
+                if location is None:
+                    continue
                 qualified = f"`{db}`.`{name}`"
-                spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{table_dir.toString()}'")
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
                 spark.catalog.refreshTable(f"{db}.{name}")
                 if any(column.isPartition for column in spark.catalog.listColumns(f"{db}.{name}")):
                     spark.catalog.recoverPartitions(f"{db}.{name}")
                 names.append(f"{db}.{name}")
         return names
 
+    def current_version(self, spark: SparkSession, layer: str, name: str) -> str | None:
+        """The folder of a versioned table's last whole version, or None before the first."""
+        times = {}
+        for slot in VERSION_SLOTS:
+            path = f"{self.path(layer, name)}/{slot}"
+            fs, done = _filesystem(spark, path + "/_SUCCESS")
+            if fs.exists(done):
+                times[path] = _written_at(spark, path)
+        return max(times, key=times.get) if times else None
+
+    def write_version(self, spark: SparkSession, df: DataFrame, layer: str, name: str,
+                      partition_by: list[str] | None = None) -> str:
+        """Write the next version of a table that ``df`` may itself read; returns its folder.
+
+        Two folders take turns. The one that holds the current version is never
+        touched, so readers keep it, and a failed write leaves it current.
+        """
+        current = self.current_version(spark, layer, name)
+        slot = next(s for s in VERSION_SLOTS if current is None or not current.endswith("/" + s))
+        return self.write(df, layer, f"{name}/{slot}", partition_by)
+
     def raw_tables(self) -> BronzeTables:
         """The raw layer seen as a Bronze source (tables without a file suffix)."""
         return BronzeTables(self.path(self.raw, "").rstrip("/"), suffix="")
 
 
+@dataclass(frozen=True)
+class MergedTables(BronzeTables):
+    """Bronze tables with every batch merged into ``lake`` so far.
+
+    A table never merged into is read as it is, and so is one that was
+    replaced after its last merge (by a new full ingest, for example).
+    """
+
+    lake: Lakehouse | None = None
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        merged = self.lake.current_version(spark, self.lake.raw, table + "_merged")
+        if merged and _written_at(spark, merged) >= _written_at(spark, self.path(table)):
+            return spark.read.parquet(merged)
+        return super().read(spark, table)
+
+
+def content_tag(spark: SparkSession, pattern: str) -> str:
+    """A short tag of the names, sizes and times of the files matching ``pattern``; it changes when they do."""
+    fs, p = _filesystem(spark, pattern)
+    digest = hashlib.sha1()
+    for match in fs.globStatus(p) or []:
+        for f in fs.listStatus(match.getPath()):
+            digest.update(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:12]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs.
 

@@ -1,9 +1,13 @@
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.operators import omop
 from cohortlake.plans import jobs
 from cohortlake.sources import ndjson
 from cohortlake.sources.tables import BronzeTables, Lakehouse
+from cohortlake.spec import StudySpec
 
 
 def test_ingest_accounts_for_every_line(spark, data_root, scratch):
@@ -32,12 +36,12 @@ def test_upsert_laws_and_rerun(spark, data_root, scratch):
         new_ids = env.where(F.col("resource_type") == rt).select("id").distinct().join(stored_ids, "id", "left_anti")
         assert out.where(F.col("resource_type") == rt).count() == stored_ids.count() + new_ids.count()
     # Merging the same batch into the merged tables changes nothing.
-    merged = jobs.merged_tables(lake)
+    merged = jobs.merged_tables(lake, bronze)
     again_lake = Lakehouse(f"{scratch}/again")
     jobs.upsert_batch(spark, merged, lines, again_lake).count()
     a = merged.observation(spark)
     assert a.columns == bronze.observation(spark).columns
-    b = jobs.merged_tables(again_lake).observation(spark)
+    b = jobs.merged_tables(again_lake, merged).observation(spark)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -48,7 +52,7 @@ def test_newer_batch_version_replaces_stored_row(spark, data_root, scratch):
     measurement = jobs.refresh_measurement(spark, bronze, lines, lake)
     ids = sorted(r[0] for r in measurement.select("measurement_id").collect())
     assert ids == list(range(1, len(ids) + 1))
-    merged = jobs.merged_tables(lake).observation(spark)
+    merged = jobs.merged_tables(lake, bronze).observation(spark)
     assert merged.count() == merged.select("id").distinct().count()
     assert measurement.count() == omop.measurement_rows(merged).count()
 
@@ -127,3 +131,56 @@ def test_refresh_keeps_risk_of_unchanged_patients(spark, data_root, scratch):
         assert abs(after[pid].obesity_risk - before[pid].obesity_risk) < 1e-12
         assert abs(after[pid].diabetes_risk - before[pid].diabetes_risk) < 1e-12
     assert len(after) == len(after_features) and set(after) - set(before) == set(after_features) - set(before)
+
+
+def _patient_line(n, key, updated, gender):
+    """An import line made up for these tests."""
+    stamp = "" if updated is None else f', "meta": {{"lastUpdated": "{updated}"}}'
+    return ("made-up.ndjson", n, f'{{"resourceType": "Patient", "id": "{key}", "gender": "{gender}"{stamp}}}')
+
+
+def test_batches_build_on_one_another(spark, scratch):
+    from cohortlake.schemas import BRONZE_SCHEMAS
+
+    stored = [(k, ("1", dt.datetime(2025, 1, 1)), True, "female", "2012-01-01") for k in ("old", "tie", "undated", "kept")]
+    spark.createDataFrame(stored, BRONZE_SCHEMAS["Patient"]).write.parquet(f"{scratch}/in/fhir_patient.parquet")
+    bronze = BronzeTables(f"{scratch}/in")
+    lake = Lakehouse(f"{scratch}/lake")
+    batches = [
+        [_patient_line(1, "old", "2025-06-01T00:00:00Z", "male"), _patient_line(2, "tie", "2025-01-01T00:00:00Z", "male"),
+         _patient_line(3, "undated", None, "male"), _patient_line(4, "first", "2025-06-01T00:00:00Z", "male")],
+        [_patient_line(1, "old", "2025-03-01T00:00:00Z", "other"), _patient_line(2, "second", None, "other")],
+        [_patient_line(1, "first", "2025-07-01T00:00:00Z", "other")],
+    ]
+    for rows in batches:
+        lines = spark.createDataFrame(rows, "source_file string, line_number long, line string")
+        out = jobs.upsert_batch(spark, jobs.merged_tables(lake, bronze), lines, lake, types=("Patient",)).collect()
+    merged = {r.id: r.gender for r in jobs.merged_tables(lake, bronze).patient(spark).collect()}
+    assert merged == {"old": "male", "tie": "female", "undated": "female", "kept": "female", "first": "other",
+                      "second": "other"}
+    assert {r.id for r in out if r.source == "batch"} == {"first"} and len(out) == 6
+    lake.register(spark, database_prefix="m_")
+    assert spark.table("m_raw.fhir_patient_merged").count() == 6
+
+
+def test_small_batch_leaves_stored_rows_in_place(spark, data_root, scratch):
+    bronze = BronzeTables(f"{data_root}/sf0.01")
+    lake = Lakehouse(f"{scratch}/plan")
+    jobs.upsert_batch(spark, bronze, bronze.ndjson_lines(spark), lake, types=("Patient",))
+    winners = lake.read(spark, lake.raw, "fhir_patient_batch")
+    plan = jobs.replace_resources(bronze.patient(spark), winners)._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_report_reads_saved_results_only(spark, data_root, scratch):
+    bronze = BronzeTables(f"{data_root}/sf0.01")
+    lake = Lakehouse(f"{scratch}/report")
+    with pytest.raises(FileNotFoundError, match="models/predictions"):
+        jobs.report_study(spark, lake)
+    risks = jobs.run_study(spark, jobs.merged_tables(lake, bronze), lake)
+    rows = {(r.report, r.item, r.measure): r for r in jobs.report_study(spark, lake).collect()}
+    patients = sum(r.value for k, r in rows.items() if k[0] == "risk_distribution" and k[2] == "patients")
+    assert patients == rows["cohort_summary", "cohort", "cohort_size"].value == risks.count()
+    assert sum(k[0] == "drivers" for k in rows) == 12 and sum(k[0] == "top_risk" for k in rows) == 60
+    everyone = jobs.report_study(spark, lake, StudySpec(high_risk=0.0)).where("report = 'risk_distribution'").collect()
+    assert {r.item for r in everyone} == {"1. Both high"}
