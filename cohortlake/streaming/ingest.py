@@ -1,128 +1,139 @@
 """NDJSON ingest as a restartable Structured Streaming job.
 
-Two streaming queries read the same arriving lines:
-
-* **versions** - valid lines feed a streaming aggregation keyed by
-  ``(resource_type, id)`` whose state (kept in the checkpointed state store)
-  is the latest version seen so far: ``max`` over (lastUpdated instant, raw
-  text), missing instants counting as oldest. In update mode each micro-batch
-  emits only the keys it changed; ``foreachBatch`` writes them to a folder
-  named by the batch id, so a replayed batch overwrites its own output.
-* **quarantine** - rejected lines are appended to a Parquet file sink, which
-  is exactly-once through its commit log.
-
-Because the state is a maximum, the outcome does not depend on how lines are
-grouped into micro-batches, on arrival order or on restarts. Bronze tables are
-the newest emitted row per key, projected into the typed Bronze shapes.
+The stream itself is stateless. Each micro-batch is reduced to the latest
+version of every resource it holds; these and the rejected lines are written
+under the number of the micro-batch, so a repeated micro-batch replaces its own
+output. They are then merged into the current versions and the typed Bronze
+tables, which readers can use while the stream runs
+(:func:`cohortlake.plans.jobs.merged_tables`).
+
+The newest ``lastUpdated`` wins wherever it arrives, so the result does not
+depend on how lines are grouped into micro-batches, on their order or on
+restarts. Resources of types that the study does not model stay raw JSON in
+the current versions, one partition per type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from cohortlake.plans.jobs import ingest_summary
-from cohortlake.schemas import BRONZE_TABLES
+from cohortlake.plans.jobs import ingest_summary, replace_resources
+from cohortlake.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from cohortlake.sources import ndjson
 from cohortlake.sources.tables import Lakehouse
 from cohortlake.spec import MODELLED_TYPES
 
 LINES_SCHEMA = "source_file string, line_number long, line string"
+QUARANTINE_SCHEMA = "source_file string, line_number long, raw string, reason string, batch_id long"
+UPDATES_SCHEMA = "resource_type string, id string, last_updated timestamp, raw string, batch_id long"
+CURRENT_SCHEMA = "id string, last_updated timestamp, raw string, batch_id long, resource_type string"
+KEY = ["resource_type", "id"]
 
 
-def _version_stream(env: DataFrame) -> DataFrame:
-    best = F.max(F.struct(
-        F.coalesce(F.unix_micros(F.col("last_updated")), F.lit(-(1 << 62))).alias("k"),
-        F.col("raw"), F.col("last_updated")))
-    return env.where(F.col("is_valid")).groupBy("resource_type", "id").agg(
-        best.alias("b"), F.count(F.lit(1)).alias("versions"))
+def _rank() -> Column:
+    """Orders the versions of a resource: newest instant first, equal instants by text."""
+    return F.struct(F.coalesce(F.unix_micros("last_updated"), F.lit(ndjson.MIN_MICROS)).alias("k"), F.col("raw"))
+
+
+def _write_micro_batch(rows: DataFrame, batch_id: int, lake: Lakehouse, name: str) -> None:
+    """Write rows under their micro-batch, in place of what an interrupted attempt left there."""
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(lake.path(lake.raw, name))
+
+
+def current_versions(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """The latest version of every resource published so far."""
+    path = lake.current_version(spark, lake.raw, "current_versions")
+    if path is None:
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(path)
+
+
+def publish_bronze(spark: SparkSession, lake: Lakehouse) -> None:
+    """Merge the micro-batches since the last call into the current versions and the typed Bronze tables.
+
+    Only resources that changed are parsed; all others are copied. The current
+    versions are written last: after a failure the next call finds the same
+    changes again, and merging them twice changes nothing.
+    """
+    if not lake.exists(spark, lake.raw, "stream_versions"):
+        return
+    current = current_versions(spark, lake)
+    # The last published micro-batch may not have won anything, so some may be read again.
+    published = current.agg(F.max("batch_id")).first()[0]
+    updates = lake.read(spark, lake.raw, "stream_versions", UPDATES_SCHEMA).where(
+        F.col("batch_id") >= F.lit(-1 if published is None else published))
+    offered = updates.groupBy(*KEY).agg(F.max_by(F.struct("last_updated", "raw", "batch_id"), _rank()).alias("b")).select(
+        *KEY, "b.*")
+    beaten = current.select(*KEY, _rank().alias("__held")).join(
+        offered.select(*KEY, _rank().alias("__offered")), KEY).where(F.col("__held") >= F.col("__offered")).select(*KEY)
+    lake.write(offered.join(beaten, KEY, "left_anti"), lake.raw, "stream_changes")
+    changes = lake.read(spark, lake.raw, "stream_changes")
+    for rt in MODELLED_TYPES:
+        name = BRONZE_TABLES[rt] + "_merged"
+        earlier = lake.current_version(spark, lake.raw, name)
+        stored = spark.read.parquet(earlier) if earlier else spark.createDataFrame([], BRONZE_SCHEMAS[rt])
+        lake.write_version(spark, replace_resources(stored, ndjson.to_bronze(changes, rt)), lake.raw, name)
+    merged = current.join(changes.select(*KEY), KEY, "left_anti").unionByName(changes)
+    lake.write_version(spark, merged, lake.raw, "current_versions", partition_by=["resource_type"])
 
 
 def start_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        file_glob: str | None = None):
-    """Start both streaming queries over Parquet line files arriving in ``lines_dir``; returns them.
+                        file_glob: str | None = None, publish_every: int = 1) -> StreamingQuery:
+    """Start the ingest of Parquet line files arriving in ``lines_dir``.
 
     ``file_glob`` restricts the source to matching file names in that folder.
+    Bronze is current after every ``publish_every`` micro-batches; a publication
+    copies the Bronze tables, so give large tables a higher number.
     """
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    env = ndjson.envelope(reader.parquet(lines_dir))
-    updates_path = lake.path(lake.raw, "stream_versions")
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rejected = batch.where(~F.col("is_valid")).select("source_file", "line_number", "raw", "reason")
+            _write_micro_batch(rejected, batch_id, lake, "quarantine")
+            latest = ndjson.latest_resource_versions(batch).drop("versions")
+            _write_micro_batch(latest, batch_id, lake, "stream_versions")
+        finally:
+            batch.unpersist()
+        if (batch_id + 1) % publish_every == 0:
+            publish_bronze(batch.sparkSession, lake)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    versions = (
-        _version_stream(env).writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/versions")
-        .foreachBatch(write_updates).trigger(**trigger).start()
-    )
-    quarantine = (
-        env.where(~F.col("is_valid")).select("source_file", "line_number", "raw", "reason")
-        .writeStream.format("parquet").outputMode("append")
-        .option("path", lake.path(lake.raw, "quarantine"))
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .trigger(**trigger).start()
+    return (
+        ndjson.envelope(reader.parquet(lines_dir)).writeStream
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(ingest).trigger(**trigger).start()
     )
-    return versions, quarantine
-
-
-def current_versions(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """Latest version per (resource_type, id) from every emitted update.
-
-    Each key's state only moves forward, so the maximum over all emitted rows
-    is the state after the last committed micro-batch.
-    """
-    updates = lake.read(spark, lake.raw, "stream_versions")
-    latest = updates.groupBy(F.col("resource_type"), F.col("id")).agg(
-        F.max(F.struct(F.col("b.k").alias("k"), F.col("b.raw").alias("raw"),
-                       F.col("b.last_updated").alias("last_updated"), F.col("versions"))).alias("s"))
-    return latest.select("resource_type", "id", F.col("s.last_updated").alias("last_updated"),
-                         F.col("s.raw").alias("raw"), F.col("s.versions").alias("versions"))
-
-
-def bronze_view(spark: SparkSession, lake: Lakehouse, resource_type: str) -> DataFrame:
-    """Typed Bronze rows of one type, merged on read from every update emitted so far.
-
-    Lets readers of a continuously running stream see the current state
-    between compactions by :func:`publish_bronze`.
-    """
-    return ndjson.to_bronze(current_versions(spark, lake), resource_type)
-
-
-def publish_bronze(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """Write typed Bronze tables and raw tables of other types from the current versions."""
-    lake.write(current_versions(spark, lake), lake.raw, "current_versions", partition_by=["resource_type"])
-    latest = lake.read(spark, lake.raw, "current_versions", ndjson.VERSIONS_SCHEMA)
-    for rt in MODELLED_TYPES:
-        lake.write(ndjson.to_bronze(latest, rt), lake.raw, BRONZE_TABLES[rt])
-    lake.write(ndjson.other_type_resources(latest), lake.raw, "other_resources", partition_by=["resource_type"])
-    return latest
 
 
 def stream_summary(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Resources kept per type and the rejected count, as the batch ingest reports them."""
-    latest = lake.read(spark, lake.raw, "current_versions", ndjson.VERSIONS_SCHEMA)
     if lake.exists(spark, lake.raw, "quarantine"):
-        quarantine = lake.read(spark, lake.raw, "quarantine")
+        quarantine = lake.read(spark, lake.raw, "quarantine", QUARANTINE_SCHEMA)
     else:
-        quarantine = spark.createDataFrame([], "source_file string, line_number long, raw string, reason string")
-    return ingest_summary(latest, quarantine)
+        quarantine = spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return ingest_summary(current_versions(spark, lake), quarantine)
 
 
 def run_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse,
                       checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+                      file_glob: str | None = None, publish_every: int = 1) -> DataFrame:
     """Process every available line (resuming from the checkpoint), publish Bronze, summarise."""
     ckpt = checkpoint_dir or lake.path(lake.raw, "_stream_checkpoint")
-    for q in start_stream_ingest(spark, lines_dir, lake, ckpt, max_files_per_trigger, file_glob=file_glob):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stream ingest failed: {q.exception()}")
-    publish_bronze(spark, lake)
+    query = start_stream_ingest(spark, lines_dir, lake, ckpt, max_files_per_trigger, file_glob=file_glob,
+                                publish_every=publish_every)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream ingest failed: {query.exception()}")
+    if publish_every > 1:
+        publish_bronze(spark, lake)
     return stream_summary(spark, lake)
