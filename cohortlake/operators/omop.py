@@ -3,8 +3,8 @@
 Six study-agnostic tables: person, visit_occurrence, observation_period,
 condition_occurrence, measurement and drug_exposure. Clinical rows keep only
 resources whose subject resolves to a patient id; whether that patient exists
-is not checked here (see ``orphan_clinical_rows``). Concept ids stay 0 where no
-vocabulary mapping exists.
+is not checked here (see ``orphan_clinical_rows``). Concept ids stay 0 until a
+vocabulary fills them (see :mod:`cohortlake.operators.concepts`).
 """
 
 from __future__ import annotations
@@ -79,8 +79,8 @@ def omop_observation_period(visits: DataFrame) -> DataFrame:
     return with_surrogate_id(spans, "person_id", "observation_period_id")
 
 
-def condition_rows(condition: DataFrame) -> DataFrame:
-    """Conditions with a patient subject: onset date and first coding, keyed by ``id``."""
+def condition_rows(condition: DataFrame, *also: Column) -> DataFrame:
+    """Conditions with a patient subject: onset date and first coding, keyed by ``id``; ``also`` adds columns."""
     first = first_coding("code")
     return condition.where(F.col("subject.patientId").isNotNull()).select(
         "id",
@@ -89,6 +89,7 @@ def condition_rows(condition: DataFrame) -> DataFrame:
         _long(0).alias("condition_concept_id"),
         first.getField("code").alias("condition_source_value"),
         first.getField("display").alias("condition_source_name"),
+        *also,
     )
 
 
@@ -123,8 +124,11 @@ def omop_measurement(observation: DataFrame) -> DataFrame:
     return with_row_ids(measurement_rows(observation), "measurement_id").drop("id")
 
 
-def drug_rows(medication_request: DataFrame) -> DataFrame:
-    """Medication requests with a patient subject, keyed by ``id``; the name is the prescriber's text."""
+def drug_rows(medication_request: DataFrame, *also: Column) -> DataFrame:
+    """Medication requests with a patient subject, keyed by ``id``; the name is the prescriber's text.
+
+    ``also`` adds columns of the request to the rows.
+    """
     concept = F.col("medication.codeableConcept")
     return medication_request.where(F.col("subject.patientId").isNotNull()).select(
         "id",
@@ -133,6 +137,7 @@ def drug_rows(medication_request: DataFrame) -> DataFrame:
         _long(0).alias("drug_concept_id"),
         first_coding(concept).getField("code").alias("drug_source_value"),
         concept.getField("text").alias("drug_source_name"),
+        *also,
     )
 
 

@@ -8,10 +8,13 @@ A failing step raises and stops the job; tables already replaced stay replaced.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import cohort, omop, quality, reports
+from cohortlake.operators import cohort, concepts, omop, quality, reports
+from cohortlake.operators.ids import with_row_ids
 from cohortlake.plans import models as M
 from cohortlake.schemas import BRONZE_TABLES
 from cohortlake.sources import ndjson
@@ -38,6 +41,30 @@ def build_omop_tables(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse
     return quality.table_counts({name: lake.read(spark, lake.omop, name) for name in tables})
 
 
+def map_concepts(spark: SparkSession, bronze: BronzeTables, vocabulary: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Replace the coded OMOP tables with concept ids from ``vocabulary``, and report what each source code maps to.
+
+    ``vocabulary`` has one row per concept: ``concept_id, system, code``. It is
+    stored beside the tables. Resources without a coding in it keep concept 0.
+    """
+    lake.write(vocabulary, lake.omop, "vocabulary")
+    vocabulary = lake.read(spark, lake.omop, "vocabulary")
+    codes = F.col("code.coding").alias("codings")
+    drug_codes = F.col("medication.codeableConcept.coding").alias("codings")
+    rows = {
+        "condition_occurrence": ("condition", omop.condition_rows(bronze.condition(spark), codes)),
+        "measurement": ("measurement", omop.measurement_rows(bronze.observation(spark), codes)),
+        "drug_exposure": ("drug", omop.drug_rows(bronze.medication_request(spark), drug_codes)),
+    }
+    report = None
+    for table, (prefix, coded) in rows.items():
+        numbered = with_row_ids(coded, f"{table}_id").drop("id")
+        lake.write(concepts.fill_concepts(numbered, vocabulary, f"{prefix}_concept_id"), lake.omop, table)
+        part = concepts.mapping_report(lake.read(spark, lake.omop, table), vocabulary, table, prefix)
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 # ------------------------------------------------------------------ Gold
 
 
@@ -107,6 +134,34 @@ def train_and_evaluate(spark: SparkSession, lake: Lakehouse, features: DataFrame
     return lake.read(spark, lake.models, "metrics")
 
 
+def forecast_onset(spark: SparkSession, lake: Lakehouse, onsets: DataFrame,
+                   spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Fit one model per outcome on :func:`~cohortlake.operators.outcomes.onset_features` and score all its rows.
+
+    The feature table, the models and their held-out metrics are stored. An
+    outcome whose training rows hold a single class has NULL risks and no metrics.
+    """
+    spec = replace(spec, predictors=(*spec.predictors, "prior_max"))
+    lake.write(onsets.withColumn("held_out", M.holdout_flag(F.col("person_id"), spec)), lake.curated, "onset_features")
+    frame = lake.read(spark, lake.curated, "onset_features")
+    risks, metrics = [], []
+    for outcome in ("obesity", "diabetes"):
+        m = M.ModelDef(f"{outcome}_onset", "onset", False)
+        rows = frame.where(F.col("outcome") == outcome)
+        try:
+            fitted = M.fit_model(rows, m, spec)
+        except M.SingleClassError:
+            risk, scored = F.lit(None).cast("double"), rows
+            metrics.append(spark.createDataFrame([(m.name, *[None] * 6)], M.METRIC_SCHEMA))
+        else:
+            M.save_model(spark, fitted, lake.path(lake.models, m.saved_name))
+            risk, scored = M.class_probability(F.col("predicted_onset_probs"), 1), M.score(fitted, rows)
+            metrics.append(M.evaluate(spark, fitted, rows))
+        risks.append(scored.select("person_id", "outcome", "onset", "held_out", risk.alias("risk")))
+    lake.write(metrics[0].unionByName(metrics[1]).select("model", "roc_auc", "log_loss").coalesce(1), lake.models, "onset_metrics")
+    return risks[0].unionByName(risks[1])
+
+
 def score_risks(features: DataFrame, fitted: dict[str, M.FittedModel]) -> DataFrame:
     """Both binary models applied in one pass over the features: labels and risks per person."""
     scored = M.score(fitted["diabetes"], M.score(fitted["obesity"], features))

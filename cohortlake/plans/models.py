@@ -150,6 +150,10 @@ def _imputer(m: ModelDef, means: dict[str, float], predictors) -> SQLTransformer
     return SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__")
 
 
+class SingleClassError(ValueError):
+    """The training rows hold fewer than two classes, so there is nothing to tell apart."""
+
+
 @dataclass
 class FittedModel:
     """A fitted or reloaded pipeline with what scoring and reporting need."""
@@ -169,7 +173,7 @@ def fit_model(frame: DataFrame, m: ModelDef, spec: StudySpec = DEFAULT_SPEC) ->
     """Fit one class-weighted logistic regression on the frame's training rows."""
     counts = _class_counts(frame, m)
     if len(counts) < 2:
-        raise ValueError(
+        raise SingleClassError(
             f"the {m.name} model cannot be trained: its training rows hold a single class {sorted(counts)}"
         )
     n, k = sum(counts.values()), len(counts)
@@ -292,35 +296,41 @@ def evaluate(spark: SparkSession, fm: FittedModel, frame: DataFrame) -> DataFram
         scored.unpersist()
 
 
-def _evaluate_binary(spark: SparkSession, m: ModelDef, scored: DataFrame) -> DataFrame:
-    probs = F.col(f"predicted_{m.target}_probs")
-    risk = class_probability(probs, 1)
-    y = F.col(m.target)
-    pred = F.col(f"predicted_{m.target}")
-    p_true = F.when(y == 1, risk).otherwise(class_probability(probs, 0))
-    frame = scored.select(y.cast("double").alias("__y"), risk.alias("__risk"), pred.alias("__pred"),
-                          p_true.alias("__pt"))
-    s = frame.agg(
+def binary_metrics(scored: DataFrame, label: Column, risk: Column, other: Column) -> dict:
+    """Metrics of one binary outcome over all rows; those without a defined value are None.
+
+    ``risk`` is the probability of label 1 and ``other`` that of label 0, given
+    apart because ``1 - risk`` loses digits near 1.
+    """
+    rows = scored.select(label.cast("double").alias("__y"), risk.alias("__risk"), other.alias("__other"))
+    chosen, positive = F.col("__risk") > F.lit(0.5), F.col("__y") == 1
+    s = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if((F.col("__pred") == 1) & (F.col("__y") == 1)).alias("tp"),
-        F.count_if((F.col("__pred") == 1) & (F.col("__y") == 0)).alias("fp"),
-        F.count_if((F.col("__pred") == 0) & (F.col("__y") == 1)).alias("fn"),
-        F.count_if((F.col("__pred") == 0) & (F.col("__y") == 0)).alias("tn"),
-        F.avg(_log_loss(F.col("__pt"))).alias("log_loss"),
+        F.count_if(chosen & positive).alias("tp"),
+        F.count_if(chosen & ~positive).alias("fp"),
+        F.count_if(~chosen & positive).alias("fn"),
+        F.avg(_log_loss(F.when(positive, F.col("__risk")).otherwise(F.col("__other")))).alias("log_loss"),
     ).first()
-    if s["n"] == 0:
-        return spark.createDataFrame([(m.name, None, None, None, None, None, None)], METRIC_SCHEMA)
-    tp, fp, fn, tn = s["tp"], s["fp"], s["fn"], s["tn"]
+    n, tp, fp, fn = s["n"], s["tp"], s["fp"], s["fn"]
+    out = {"rows": n, "positives": tp + fn}
+    if n == 0:
+        return out | dict.fromkeys(METRIC_SCHEMA.names[1:])
     precision = tp / (tp + fp) if tp + fp else 0.0
     recall = tp / (tp + fn) if tp + fn else 0.0
-    f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
-    accuracy = (tp + tn) / s["n"]
-    pos, neg = tp + fn, fp + tn
-    auc = _auc(frame, "__risk", "__y") if pos and neg else None
-    return spark.createDataFrame(
-        [(m.name, float(precision), float(recall), float(f1), float(accuracy), auc, _finite(s["log_loss"]))],
-        METRIC_SCHEMA,
-    )
+    return out | {
+        "precision": precision,
+        "recall": recall,
+        "f1_score": 2 * precision * recall / (precision + recall) if precision + recall else 0.0,
+        "accuracy": (n - fp - fn) / n,
+        "roc_auc": _auc(rows, "__risk", "__y") if 0 < tp + fn < n else None,
+        "log_loss": _finite(s["log_loss"]),
+    }
+
+
+def _evaluate_binary(spark: SparkSession, m: ModelDef, scored: DataFrame) -> DataFrame:
+    probs = F.col(f"predicted_{m.target}_probs")
+    found = binary_metrics(scored, F.col(m.target), class_probability(probs, 1), class_probability(probs, 0))
+    return spark.createDataFrame([(m.name, *[found[c] for c in METRIC_SCHEMA.names[1:]])], METRIC_SCHEMA)
 
 
 def _log_loss(probability: Column) -> Column:
@@ -375,6 +385,43 @@ def _evaluate_multiclass(spark: SparkSession, fm: FittedModel, scored: DataFrame
     )
 
 
+#: The combined states that include each outcome, beside the binary model of that outcome.
+STATES_WITH = ((OBESITY, ("1", "3")), (DIABETES, ("2", "3")))
+
+
+def compare_structures(spark: SparkSession, fitted: dict[str, FittedModel], frame: DataFrame) -> DataFrame:
+    """Two binary models against one four-state model, on the same held-out rows and outcomes.
+
+    The four-state model's risk of an outcome is the sum over the states that
+    include it. Returns one row per outcome and structure.
+    """
+    scored = frame.where(F.col("held_out"))
+    for m in MODELS:
+        scored = score(fitted[m.name], scored)
+    scored = scored.persist()
+    states = F.col("predicted_state_probs")
+
+    def total(wanted) -> Column:
+        parts = F.filter(states, lambda s: wanted(s["label"]))
+        return F.aggregate(parts, F.lit(0.0), lambda sum_, s: sum_ + s["prob"])
+
+    rows = []
+    try:
+        for m, within in STATES_WITH:
+            own = F.col(f"predicted_{m.target}_probs")
+            risks = {
+                "separate": (class_probability(own, 1), class_probability(own, 0)),
+                "combined": (total(lambda s, w=within: s.isin(*w)), total(lambda s, w=within: ~s.isin(*w))),
+            }
+            for structure, (risk, other) in risks.items():
+                found = binary_metrics(scored, F.col(m.target), risk, other)
+                rows.append((m.name, structure, *[found[c] for c in ("rows", "positives", "roc_auc", "f1_score", "log_loss")]))
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(rows, "outcome string, structure string, rows long, positives long, "
+                                       "roc_auc double, f1_score double, log_loss double")
+
+
 def global_explain(fm: FittedModel, frame: DataFrame) -> DataFrame:
     """Mean absolute linear SHAP value of each predictor on held-out rows, in log-odds.
 

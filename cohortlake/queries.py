@@ -365,6 +365,11 @@ def onset_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.onset_features(_person(spark, data_dir), _bronze(data_dir).observation(spark), spec=SPEC)
 
 
+def forecast_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of newly reaching each threshold from 2024 on, from what was known before."""
+    return jobs.forecast_onset(spark, _lake(spark, data_dir, "forecast_onset"), onset_features(spark, data_dir), SPEC)
+
+
 # ------------------------------------------------------------------- Models
 
 
@@ -492,6 +497,12 @@ def train_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_and_evaluate(spark, lake, _features(spark, data_dir), SPEC)
 
 
+def compare_model_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two binary models against one four-state model on the same held-out patients."""
+    lake, frame = _model_frame(spark, data_dir, "compare_model_structures")
+    return M.compare_structures(spark, jobs.train_models(spark, lake, frame, SPEC), frame)
+
+
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC AUC and F1 of the three models side by side."""
     return reports.model_scorecard(train_risk_models(spark, data_dir))

@@ -149,3 +149,19 @@ def test_attributions_match_a_direct_computation(spark, frame):
                                 rel_tol=1e-9, abs_tol=1e-12)
         states = {getattr(r, "state", None) for r in got}
         assert len(got) == len(DEFAULT_SPEC.predictors) * len(states)
+
+
+def test_both_structures_are_judged_on_the_same_rows(spark, frame):
+    fitted = {m.name: M.fit_model(frame, m) for m in M.MODELS}
+    got = {(r["outcome"], r["structure"]): r for r in M.compare_structures(spark, fitted, frame).collect()}
+    assert len(got) == 4
+    for m in (M.OBESITY, M.DIABETES):
+        apart, joint = got[m.name, "separate"], got[m.name, "combined"]
+        assert (apart["rows"], apart["positives"]) == (joint["rows"], joint["positives"])
+        alone = M.evaluate(spark, fitted[m.name], frame).first()
+        for metric in ("roc_auc", "f1_score", "log_loss"):
+            assert apart[metric] == pytest.approx(alone[metric])
+    states = M.score(fitted["combined"], frame.where("held_out")).toPandas()
+    risk = states["predicted_state_probs"].map(lambda p: sum(s["prob"] for s in p if s["label"] in "13"))
+    label = states["label_obese"] == 1
+    assert got["obesity", "combined"]["log_loss"] == pytest.approx(-np.log(np.where(label, risk, 1 - risk)).mean(), rel=1e-6)

@@ -1,7 +1,9 @@
 import datetime as dt
 
 from cohortlake.operators import outcomes
+from cohortlake.plans import jobs
 from cohortlake.schemas import BRONZE_SCHEMAS
+from cohortlake.sources.tables import Lakehouse
 
 
 def _reading(n, person, code, day, value, recorded=None):
@@ -45,3 +47,25 @@ def test_gap_of_exactly_the_threshold_is_none(spark):
     df = spark.createDataFrame(visits, "person_id string, visit_start_date date, visit_end_date date")
     got = sorted(map(tuple, outcomes.observation_period_gaps(df).collect()))
     assert got == [("a", d(2020, 12, 31), d(2022, 1, 1), 366), ("b", d(2023, 1, 1), d(2025, 1, 1), 731)]
+
+
+def test_forecast_scores_each_outcome_that_has_both_classes(spark, scratch):
+    """Made-up people whose earlier maximum mostly decides the obesity onset; none develops diabetes."""
+    rows = []
+    for n in range(400):
+        prior = 60.0 + n % 35
+        rows.append((f"p{n}", "obesity", n % 2, 8 + n % 11, 40.0 + n % 13, None, 80.0, 5, prior, int(prior + 5 * (n % 3) > 85)))
+        rows.append((f"p{n}", "diabetes", n % 2, 8 + n % 11, 40.0, 150.0, 80.0, 5, None, 0))
+    onsets = spark.createDataFrame(rows, "person_id string, outcome string, gender_male long, age_years long, weight_kg double, "
+                                         "height_cm double, fasting_glucose double, n_measurements long, prior_max double, onset long")
+    lake = Lakehouse(scratch)
+    got = jobs.forecast_onset(spark, lake, onsets).toPandas()
+    assert got.columns.tolist() == ["person_id", "outcome", "onset", "held_out", "risk"]
+    assert len(got) == 800 and got.groupby("person_id")["held_out"].nunique().eq(1).all()
+    obesity = got[got["outcome"] == "obesity"]
+    assert obesity["risk"].between(0, 1).all()
+    assert got.loc[got["outcome"] == "diabetes", "risk"].isna().all()
+    held = obesity[obesity["held_out"]]
+    assert held.loc[held["onset"] == 1, "risk"].mean() > held.loc[held["onset"] == 0, "risk"].mean() + 0.2
+    metrics = {r["model"]: r for r in lake.read(spark, lake.models, "onset_metrics").collect()}
+    assert metrics["obesity_onset"]["roc_auc"] > 0.7 and metrics["diabetes_onset"]["log_loss"] is None
