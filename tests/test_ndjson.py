@@ -98,6 +98,36 @@ def test_observation_projection(spark):
     assert [(p.id, p.gender, p.meta.versionId) for p in pats] == [("p1", "female", "2")]
 
 
+def test_encounter_condition_and_medication_projections(spark):
+    # Made-up resources: a full one and one with missing or mistyped parts for each type.
+    lines = [
+        '{"resourceType":"Encounter","id":"e1","status":"finished","class":{"system":"s","code":"AMB"},"subject":{"reference":"Patient/p"},"period":{"start":"2025-01-01","end":"2025-01-02"}}',
+        '{"resourceType":"Encounter","id":"e2","class":"AMB","period":{"start":7}}',
+        '{"resourceType":"Condition","id":"c1","clinicalStatus":{"coding":[{"code":"active"},{"code":"x"}]},"subject":{"reference":"urn:uuid:p"},"onsetDateTime":"2025","recordedDate":"2025-02-01","code":{"coding":[{"system":"s","code":"1","display":"d"},{"code":"2"}],"text":"t"}}',
+        '{"resourceType":"Condition","id":"c2","clinicalStatus":{"coding":[]},"subject":{"reference":"Group/g"},"code":{"coding":[]}}',
+        '{"resourceType":"MedicationRequest","id":"m1","status":"active","intent":"order","subject":{"reference":"Patient/p"},"authoredOn":"2025-03-01","medicationCodeableConcept":{"coding":[{"system":"s","code":"9"}],"text":"t"}}',
+        '{"resourceType":"MedicationRequest","id":"m2","status":null,"medicationReference":{"reference":"Medication/a"}}',
+    ]
+    env = ndjson.envelope(spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_number long, line string"))
+    latest = ndjson.latest_resource_versions(env)
+
+    def rows(resource_type):
+        return {r.id: r for r in ndjson.to_bronze(latest, resource_type).collect()}
+
+    full, sparse = rows("Encounter")["e1"], rows("Encounter")["e2"]
+    assert (full.status, full["class"].code, full.subject.patientId, full.period.start, full.period.end) == ("finished", "AMB", "p", "2025-01-01", "2025-01-02")
+    assert sparse.status is None and sparse.period.start is None
+    assert sparse["class"] is None or sparse["class"].code is None
+    full, sparse = rows("Condition")["c1"], rows("Condition")["c2"]
+    assert (full.clinicalStatus, full.subject.patientId, full.onset.dateTime, full.recordedDate) == ("active", "p", "2025", "2025-02-01")
+    assert [tuple(c) for c in full.code.coding] == [("s", "1", "d"), (None, "2", None)] and full.code.text == "t"
+    assert (sparse.clinicalStatus, sparse.subject.reference, sparse.subject.patientId, sparse.code.coding) == (None, "Group/g", None, [])
+    full, sparse = rows("MedicationRequest")["m1"], rows("MedicationRequest")["m2"]
+    assert (full.status, full.intent, full.authoredOn, full.medication.codeableConcept.coding[0].code) == ("active", "order", "2025-03-01", "9")
+    assert sparse.status is None and sparse.medication.codeableConcept is None
+    assert sparse.medication.reference.reference == "Medication/a"
+
+
 def test_file_summary(spark):
     rows = {r.source_file: r for r in ndjson.ingest_file_summary(_env(spark)).collect()}
     assert (rows["a.ndjson"].lines, rows["a.ndjson"].valid_lines, rows["a.ndjson"].rejected_lines) == (10, 4, 6)
