@@ -221,7 +221,7 @@ def measures(data: np.ndarray, offsets: np.ndarray, model_of_text: np.ndarray, m
         first = np.flatnonzero(first)
         cost = np.zeros(len(grams), np.float32)
         of = model_of_text[gram_text]
-        for m in np.unique(model_of_text).tolist():
+        for m in np.unique(of).tolist():  # a language without any word has no model
             cost = np.where(of == m, models[m].costs[grams], cost)
         common = np.add.reduceat(models[ALL_TEXTS].costs[grams], first, dtype=np.float64)
         word_cost = np.minimum(np.minimum(np.add.reduceat(cost, first, dtype=np.float64), common), MOST_NATS)

@@ -125,6 +125,16 @@ def test_perplexity_rejects_what_does_not_read_like_the_language(spark):
     assert not any(report[1000 + i] for i in range(3))
 
 
+def test_language_without_words_has_no_model(spark):
+    rows = [*corpus(), (900, None, "xx", None, None, None), (901, " ", "yy", None, None, None), (902, None, None, None, None, None)]
+    rows = [row for row in rows if row[2] is not None or row[0] == 902]
+    docs = table(spark, rows).coalesce(1)
+    kept = {row.doc_id: row.kept for row in quality_report(docs).collect()}
+    assert len(kept) == len({row[0] for row in rows})
+    assert not kept[900] and not kept[901] and not kept[902]
+    assert not {900, 901, 902} & {row.doc_id for row in keep_good(docs).collect()}
+
+
 def test_mix_meets_targets(spark):
     rows = mix(table(spark)).select("doc_id", "source", "_mix.*").collect()
     assert len(rows) == len(corpus())
