@@ -14,7 +14,8 @@ log-probability of their characters, where one word counts for at most
 word is read by the model of the text's language and by one of all languages,
 and the better counts: a passage in another language is no fault.
 Each language has a lower and an upper limit, ``below`` and ``above``
-interquartile ranges from the median of its documents. Short texts vary more by chance, so their
+interquartile ranges from the median of its distinct texts, so that copies of
+one text do not narrow them. Short texts vary more by chance, so their
 limits widen with the square root of their length.
 
 Odd rows: a NULL or empty text has no words and fails the base rules. NULL is
@@ -232,10 +233,11 @@ def measures(data: np.ndarray, offsets: np.ndarray, model_of_text: np.ndarray, m
         "n_dup_lines": np.bincount(line_text, minlength=texts) - np.bincount(line_text[first_lines], minlength=texts),
         "n_repeat_words": np.bincount(text[repeat], minlength=texts),
         "log_perplexity": np.bincount(text, word_cost, minlength=texts) / np.maximum(n_words, 1),
+        "text_hash": hashes(offsets[:-1], offsets[1:]).view(np.int64),
     }
 
 
-_MEASURES = "id {id}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+_MEASURES = "id {id}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, text_hash long"
 
 
 def score(texts: DataFrame, models: Broadcast) -> DataFrame:
@@ -262,8 +264,8 @@ def _certainty():
 
 
 def perplexity_bands(scored: DataFrame, below: float, above: float) -> DataFrame:
-    """Each language's median log-perplexity and how far under and over it a long text may lie, from all documents that pass the base rules."""
-    good = scored.where("NOT base_failed")
+    """Each language's median log-perplexity and how far under and over it a long text may lie, from all distinct texts that pass the base rules."""
+    good = scored.where("NOT base_failed").groupBy("lang", "text_hash").agg(F.min("n_words").alias("n_words"), F.min("log_perplexity").alias("log_perplexity"))
     middle = good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("middle")).withColumnRenamed("lang", "middle_lang")
     distance = (F.col("log_perplexity") - F.col("middle")) * _certainty()
     quartiles = F.percentile_approx(distance, [0.25, 0.75], 10000)
@@ -285,7 +287,7 @@ def quality_report(docs: DataFrame, below: float = 3.0, above: float = 5.5, id_c
     bands = perplexity_bands(scored, below, above)
     within = F.coalesce(((F.col("log_perplexity") - F.col("middle")) * _certainty()).between(F.col("lowest"), F.col("highest")), F.lit(False))
     judged = scored.join(bands, _same_language(bands), "left").withColumn("kept", ~F.col("base_failed") & within)
-    return judged.drop("band_lang").withColumnRenamed("id", id_col)
+    return judged.drop("band_lang", "text_hash").withColumnRenamed("id", id_col)
 
 
 def keep_good(docs: DataFrame, below: float = 3.0, above: float = 5.5, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -115,8 +116,6 @@ def test_quality_measures_match_brute_force(spark):
 
 
 def test_perplexity_rejects_what_does_not_read_like_the_language(spark):
-    import random
-
     rng = random.Random(8)
     good = [(i, sentence(rng, 200), "en", "s", "", i) for i in range(150)]
     bad = [(1000 + i, " ".join("xqz" + "".join(rng.choice("XQZ#%") for _ in range(6)) for _ in range(200)), "en", "s", "", i) for i in range(3)]
@@ -135,6 +134,14 @@ def test_language_without_words_has_no_model(spark):
     assert not {900, 901, 902} & {row.doc_id for row in keep_good(docs).collect()}
 
 
+def test_copies_of_one_text_do_not_narrow_the_limits(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 200) for _ in range(100)]
+    copies = [(1000 + i, texts[0], "en", "s", "", i) for i in range(900)]
+    report = quality_report(table(spark, [(i, text, "en", "s", "", i) for i, text in enumerate(texts)] + copies)).collect()
+    assert sum(row.kept for row in report if row.doc_id < 1000) >= 98
+
+
 def test_mix_meets_targets(spark):
     rows = mix(table(spark)).select("doc_id", "source", "_mix.*").collect()
     assert len(rows) == len(corpus())
