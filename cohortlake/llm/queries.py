@@ -8,8 +8,9 @@ and ``labels.parquet`` (doc_id, toxic).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.decontamination import benchmark_matches
@@ -69,10 +70,10 @@ def tokenise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files(spark, _table(spark, data_dir, "documents"))
 
 
-def token_files(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Token files of some documents, with the tokenizer in ``TOKENIZER_DIR``, as read back."""
+def token_files(spark: SparkSession, docs: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
+    """Token files of some documents, with the tokenizer in ``TOKENIZER_DIR``, as read back; sorted by ``order`` or else by id."""
     folder = shared_folder(spark, "tokens")
-    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, order=order)
     return read_tokens(spark, folder)
 
 

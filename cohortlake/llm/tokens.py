@@ -1,6 +1,7 @@
 """Token ids in flat binary files that trainers can map into memory.
 
-A folder holds one file for each range of document ids, named in their order.
+A folder holds one file for each range of documents, named in their order: that
+of the ids, or another that the caller gives, such as a curriculum's.
 A file is laid out as follows, all numbers little-endian:
 
 * the token ids of its documents, unsigned, 16 bits if the vocabulary allows
@@ -12,8 +13,8 @@ A file is laid out as follows, all numbers little-endian:
 ``np.memmap`` reads any of these parts in place. A file's first id follows on
 the last of the file before; :func:`shard_starts` gives the running sums.
 
-Odd rows: a NULL or empty text is the end id alone. Rows that repeat an id
-follow each other. A NULL id sorts first and is stored as the lowest 64-bit
+Odd rows: a NULL or empty text is the end id alone. In the order of ids, rows
+that repeat an id follow each other. A NULL id sorts first and is stored as the lowest 64-bit
 number. An empty table gives a folder without shards. Only the id and text
 columns are read, so other columns may have any names.
 """
@@ -24,12 +25,12 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -105,15 +106,17 @@ def encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write the documents' token ids to ``folder``, in ascending order of their ids.
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", order: Sequence[Column] = ()) -> None:
+    """Write the documents' token ids to ``folder``, sorted by the columns in ``order`` or else by document id.
 
     ``tokenizer`` is a tokenizer file that all executors can open. Spark
     writes the files as rows of bytes; the separator that it puts after each
     row is the end id.
     """
     width = 2 if encoder(tokenizer).code == "H" else 4
-    texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    document = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(NO_ID))
+    texts = docs.select(document.alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"), *(x.alias(f"place{k}") for k, x in enumerate(order)))
+    place = texts.columns[2:] or ["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, ids, lengths = encoder(tokenizer), array("q"), array("q")
@@ -129,7 +132,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
             index = np.concatenate([np.frombuffer(ids, np.int64), ends - np.frombuffer(lengths, np.int64), [ends[-1], len(ids)]])
             yield pa.RecordBatch.from_pydict({"value": [index.astype("<i8").tobytes()]})
 
-    rows = texts.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(run, "value binary")
+    rows = texts.repartitionByRange(*place).sortWithinPartitions(*place).select("id", "text").mapInArrow(run, "value binary")
     end = end_id.to_bytes(width, "little").decode("latin-1")
     rows.select(F.col("value").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", end).text(folder)
 

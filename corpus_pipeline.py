@@ -14,7 +14,7 @@ from cohortlake.llm.decontamination import remove_contaminated
 from cohortlake.llm.mixing import curriculum
 from cohortlake.llm.quality_rules import keep_good
 from cohortlake.llm.queries import token_files
-from cohortlake.llm.shared import stored
+from cohortlake.llm.shared import stored, written_order
 from cohortlake.llm.simhash import drop_near_duplicates
 
 
@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def tokenisation(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token files."""
-    return token_files(spark, docs)
+    """Write the token files in the order of the stored mix."""
+    return token_files(spark, docs, written_order())
 
 
 STAGES = [

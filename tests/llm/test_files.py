@@ -3,9 +3,12 @@
 import os
 import zlib
 
+import corpus_pipeline
 import numpy as np
 from tokenizers import Tokenizer
 
+from cohortlake.llm.mixing import curriculum
+from cohortlake.llm.shared import stored
 from cohortlake.llm.tokens import open_shard, read_tokens, write_tokens
 from cohortlake.llm.warc import read_archives, salvage, write_archives
 from tests.llm.rows import corpus, table
@@ -55,3 +58,12 @@ def test_token_files_round_trip(spark, scratch):
     assert [row.start for row in found] == np.cumsum([0, *(x[1] for x in expected[:-1])]).tolist()
     shards = sorted(name for name in os.listdir(f"{scratch}/tokens") if name.startswith("part-"))
     assert sum(len(open_shard(f"{scratch}/tokens/{name}")[0]) for name in shards if os.path.getsize(f"{scratch}/tokens/{name}")) == sum(x[1] for x in expected)
+
+
+def test_token_files_keep_the_training_order(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
+    mixed = curriculum(table(spark))
+    expected = [row.doc_id for row in mixed.collect()]
+    assert expected != sorted(expected)
+    found = corpus_pipeline.tokenisation(spark, stored(mixed, "mix"), "").orderBy("start").collect()
+    assert [row.doc_id for row in found] == expected
