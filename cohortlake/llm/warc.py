@@ -9,8 +9,8 @@ each file holds about ``FILE_BYTES`` or one larger record.
 The reader checks every record: compressed members must decompress with the
 right checksum, headers must be complete, the block must have the length that
 they state and, for responses, the digest that they state. After a failed check it
-searches for the next member, or in uncompressed files for the next version
-line, and goes on from there. What it skips is reported as a gap with its
+searches for the next version line, also inside a member and in what could be
+unpacked of a damaged one, or for the next member, and goes on from there. What it skips is reported as a gap with its
 place, so nothing is lost without notice.
 
 Odd rows: a NULL payload is empty. NULL urls are left out of the header. A
@@ -107,49 +107,97 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | None:
     return headers, block, end + 4
 
 
-def _member(data: bytes, start: int) -> tuple[bytes, int] | None:
-    """Content and end of the compressed member at ``start``; None if it is damaged."""
+def _member(data: bytes, start: int) -> tuple[bytes, int, bool]:
+    """Content and end of the compressed member at ``start``, and whether it is whole; else the content up to the damage."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
     try:
         while not unpacker.eof and at < len(data):  # in steps, as what follows the member is copied
             parts.append(unpacker.decompress(data[at : at + 16384]))
             at += 16384
     except zlib.error:
-        return None
-    return (b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)) if unpacker.eof else None
+        # The failed step returned nothing: repeat it byte by byte.
+        unpacker, parts = zlib.decompressobj(31), []
+        try:
+            for k in range(start, at, 16384):
+                parts.append(unpacker.decompress(data[k : k + 16384]))
+            for k in range(at, min(at + 16384, len(data))):
+                parts.append(unpacker.decompress(data[k : k + 1]))
+        except zlib.error:
+            pass
+        return b"".join(parts), at, False
+    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data), unpacker.eof
+
+
+def _places(data: bytes, start: int, sizes: list[int]) -> list[int]:
+    """How far the member at ``start`` must be read to unpack each of the ascending ``sizes``."""
+    unpacker, at, done, rest, places = zlib.decompressobj(31), start, 0, b"", []
+    for size in sizes:
+        while done < size:
+            if not rest:
+                rest = data[at : at + 16384]
+                at += len(rest)
+            done += len(unpacker.decompress(rest, size - done))
+            rest = unpacker.unconsumed_tail
+        places.append(at - len(rest))
+    return places
+
+
+def _records_in(content: bytes, whole: bool) -> list[tuple[int, int, dict[str, str], bytes]]:
+    """``(start, end, headers, block)`` of the sound records in a member's content.
+
+    Without the member's checksum, the last record must have a digest that
+    matches, as must one before it: what was unpacked after that may be wrong.
+    """
+    found, at = [], 0
+    while version := _ANY_VERSION.search(content, at):
+        at = version.start()
+        if record := _parse(content, at):
+            headers, block, end = record
+            found.append((at, end, headers, block))
+            at = end
+        else:
+            at += 1
+    while found and not whole and not (found[-1][2].get("warc-type") == "response" and found[-1][2].get("warc-payload-digest", "").startswith("sha256:")):
+        found.pop()
+    return found
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """``(start, end, headers, block)`` of every sound record; headers are None for a skipped gap.
 
     Places are byte positions in ``data``. Compressed and plain records may follow each other.
+    The records of a whole member all have the member's place. In a damaged
+    one, each record and gap has the place of its own compressed bytes.
     """
     at = gap = 0
     while at < len(data):
-        found, end = [], at
-        if data.startswith(_MEMBER, at) and (member := _member(data, at)):
-            content, end = member
-            inner = 0
-            while inner < len(content):
-                record = _parse(content, inner)
-                if record is None:
-                    break
-                found.append(record)
-                inner = record[2]
-            sound = inner == len(content)
-        else:
-            record = _parse(data, at)
-            sound = record is not None
-            if record:
-                found, end = [record], record[2]
-        if found or sound:
+        if data.startswith(_MEMBER, at):
+            content, end, whole = _member(data, at)
+            found = _records_in(content, whole)
+            if found or (whole and not content):
+                if gap < at:
+                    yield gap, at, None, b""
+                borders = [0, *(x for start, stop, _, _ in found for x in (start, stop)), len(content) if whole else found[-1][1]]
+                if whole and borders[::2] == borders[1::2]:
+                    for _, _, headers, block in found:
+                        yield at, end, headers, block
+                else:
+                    places = _places(data, at, borders)
+                    if whole:
+                        places[-1] = end
+                    for k in range(0, len(places), 2):
+                        if borders[k] < borders[k + 1]:
+                            yield places[k], places[k + 1], None, b""
+                        if k // 2 < len(found):
+                            yield places[k + 1], places[k + 2], *found[k // 2][2:]
+                    end = places[-1]
+                at = gap = end
+                continue
+        elif record := _parse(data, at):
             if gap < at:
                 yield gap, at, None, b""
-            for headers, block, _ in found:
-                yield at, end, headers, block
-            if not sound:
-                yield at, end, None, b""
-            at = gap = end
+            yield at, record[2], *record[:2]
+            at = gap = record[2]
             continue
         version = _ANY_VERSION.search(data, at + 1)
         at = min((x for x in (data.find(_MEMBER, at + 1), version.start() if version else -1) if x >= 0), default=len(data))

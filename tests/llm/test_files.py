@@ -1,5 +1,6 @@
 """Archives and token files: exact round trips, damage and odd rows. All pages are made up."""
 
+import hashlib
 import os
 import zlib
 
@@ -45,6 +46,34 @@ def test_salvage_reports_gaps_and_goes_on():
     assert [headers is None for _, _, headers, _ in found] == [False, True, False, False, True, False, True]
 
 
+def test_salvage_goes_on_inside_a_member():
+    def packed(records: list[bytes]) -> bytes:
+        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+        return packer.compress(b"".join(records)) + packer.flush()
+
+    def response(number: int) -> bytes:
+        block = np.random.default_rng(number).bytes(20_000).hex().encode()
+        return f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{number}>\r\nWARC-Payload-Digest: sha256:{hashlib.sha256(block).hexdigest()}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    def numbers(data: bytes) -> list[int]:
+        found = list(salvage(data))
+        assert any(headers is None for _, _, headers, _ in found)
+        return [int(headers["warc-record-id"][10:-1]) for _, _, headers, _ in found if headers]
+
+    records = [response(k) for k in range(6)]
+    bad = records[2].replace(b"Content-Length: 4", b"Content-Length: 5")  # deliberately corrupted
+    assert numbers(packed([*records[:2], bad, *records[3:]])) == [0, 1, 3, 4, 5]
+    assert numbers(packed([bad, *records[3:]])) == [3, 4, 5]
+    broken = bytearray(packed([records[0], _record(9), *records[1:]]))
+    at = len(broken) * 7 // 12
+    broken[at : at + 40] = b"\xff" * 40  # deliberately corrupted
+    data = bytes(broken) + packed([_record(7)])
+    assert numbers(data) == [0, 9, 1, 2, 7]
+    places = [(start, end) for start, end, _, _ in salvage(data)]
+    assert [start for start, _ in places] == [0, *(end for _, end in places[:-1])]
+    assert places[-1][1] == len(data)
+
+
 def test_token_files_round_trip(spark, scratch):
     odd = ["a   b", " a \n  b ", "  ", "x\n \ny    z", "a<|endoftext|> b", "\x1c \x1d q", "it's 'tis don't. end'", "x² ½ ok… 12,5"]
     rows = corpus() + [(1000 + i, text, None, None, "", 0) for i, text in enumerate(odd)]
