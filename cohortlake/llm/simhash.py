@@ -215,11 +215,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, id_col: str =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns.
+    """One row of each component, with all its columns.
 
-    Rows that repeat this id all stay, and so do rows without an id, which
-    cannot be told apart.
+    It is the one with the smallest id, and of different texts with this id
+    the one with the smallest hash. Rows without an id come last. Of rows with
+    the same id and text, any one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(f"`{id_col}`") == F.col("_dropped"), "left_anti")
+    document, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    row = F.struct(document.isNull().alias("unnamed"), document.alias("id"), F.xxhash64(text).alias("hash"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), text.alias("text")), shingle_words, "row", "text")
+    first = groups.where(F.col("row") == F.col("component_id")).groupBy("row.id", "row.hash").agg(F.count("*").alias("n"))
+    first = stored(first.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.col("n").alias("_n")), "simhash-kept")
+    kept = docs.join(first, document.eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")))
+    # Only repeated rows are brought together, so that no other text is moved for it.
+    once = kept.where("_n = 1").unionByName(kept.where("_n > 1").dropDuplicates(["_id", "_hash"]))
+    return once.drop("_id", "_hash", "_n")

@@ -82,6 +82,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept == {row[2] for row in expected}
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 100) for _ in range(4))
+    rows = [(1, a), (5, a), (5, b), (7, c), (7, c), (8, c), (None, c), (None, d), (None, d)]
+    docs = table(spark, [(i, text, "en", "s", "", 0) for i, text in rows])
+    found = collections.Counter((row.doc_id, row.text) for row in drop_near_duplicates(docs).collect())
+    assert found == collections.Counter([(1, a), (5, b), (7, c), (None, d)])
+
+
 def test_close_fingerprints_share_a_key():
     rng = np.random.default_rng(2)
     first = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
