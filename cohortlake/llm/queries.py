@@ -1,8 +1,9 @@
 """The text corpus operators applied to a folder of tables, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source),
-``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text)
-and ``labels.parquet`` (doc_id, toxic).
+``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text),
+``labels.parquet`` (doc_id, toxic) and ``embeddings.parquet`` (vec_id,
+embedding, label).
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from cohortlake.llm.repeats import remove_repeats
 from cohortlake.llm.shared import shared_folder
 from cohortlake.llm.simhash import near_duplicate_groups
 from cohortlake.llm.tokens import read_tokens, write_tokens
+from cohortlake.llm.top_products import top_products
+from cohortlake.llm.vector_codes import encode
 from cohortlake.llm.warc import read_archives, write_archives
 from cohortlake.llm.weak_labels import classify
+from cohortlake.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +97,20 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
     items = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest_match")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading principal components of all embeddings, scaled to variance one."""
+    whitened = whiten(_table(spark, data_dir, "embeddings"), components=4, scale=256)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def encode_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for each embedding, and what it loses."""
+    return encode(_table(spark, data_dir, "embeddings"), parts=16, entries=64, rounds=2, scale=256)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth id."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return top_products(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), count=10, scale=1024)
