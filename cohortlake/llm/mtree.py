@@ -143,12 +143,14 @@ class Best:
     """
 
     NONE = np.iinfo(np.int64).min
+    #: What a score must reach while answers are missing: more than nodes without promise have.
+    ANY = -np.finfo(float).max
 
     def __init__(self, query_ids: np.ndarray, count: int):
         self._queries = query_ids
         self.ids = np.zeros((len(query_ids), count), np.int64)
         self.scores = np.full((len(query_ids), count), self.NONE)
-        self.least = np.full(len(query_ids), -np.inf)
+        self.least = np.full(len(query_ids), self.ANY)
 
     def look_in(self, ids: np.ndarray, starts: np.ndarray) -> None:
         """Place ``i`` of the next tree stands for the ids from ``starts[i]`` up to ``starts[i + 1]``."""
@@ -174,4 +176,4 @@ class Best:
         top = order[opens[:, None] + np.arange(count)]
         self.ids[of], self.scores[of] = ids[top], score[top]
         last = score[top[:, -1]]
-        self.least[of] = np.where(last == self.NONE, -np.inf, last)
+        self.least[of] = np.where(last == self.NONE, self.ANY, last)
