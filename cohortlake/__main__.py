@@ -4,6 +4,8 @@ Jobs:
   ingest      NDJSON files (glob) -> raw layer
   run-study   Bronze tables -> Silver, Gold, models, metrics and predictions
   refresh     merge an NDJSON batch into all earlier ones and rescore with the saved models
+  build       Silver and Gold tables that can follow further batches
+  update      merge a whole NDJSON batch, let these tables follow, and list whose features changed
   report      figures of the finished study from its saved results
 """
 
@@ -13,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from cohortlake.plans import jobs
+from cohortlake.plans import jobs, updates
 from cohortlake.sources import ndjson
 from cohortlake.sources.tables import BronzeTables, Lakehouse
 from cohortlake.spec import StudySpec
@@ -31,10 +33,10 @@ def _spec(args) -> StudySpec:
 
 def main(argv=None) -> None:
     p = argparse.ArgumentParser(prog="cohortlake")
-    p.add_argument("job", choices=["ingest", "run-study", "refresh", "report"])
+    p.add_argument("job", choices=["ingest", "run-study", "refresh", "build", "update", "report"])
     p.add_argument("--lake", required=True, help="output root of the raw/omop/curated/models layers")
     p.add_argument("--bronze", help="folder of Bronze tables (fhir_patient.parquet, ...); by default the lake's own, as ingest writes them")
-    p.add_argument("--files", help="glob of NDJSON files for ingest or refresh")
+    p.add_argument("--files", help="glob of NDJSON files for ingest, refresh or update")
     p.add_argument("--path", choices=["omop", "direct"], default="omop")
     p.add_argument("--raw-layer", default="raw")
     p.add_argument("--omop-layer", default="omop")
@@ -55,6 +57,10 @@ def main(argv=None) -> None:
         out = jobs.run_study(spark, jobs.merged_tables(lake, bronze), lake, _spec(args), path=args.path)
     elif args.job == "report":
         out = jobs.report_study(spark, lake, _spec(args))
+    elif args.job == "build":
+        out = updates.build_study_tables(spark, jobs.merged_tables(lake, bronze), lake, _spec(args))
+    elif args.job == "update":
+        out = updates.update_study(spark, bronze, ndjson.read_ndjson_files(spark, args.files), lake, _spec(args))
     else:
         lines = ndjson.read_ndjson_files(spark, args.files)
         out = jobs.refresh_risk(spark, jobs.merged_tables(lake, bronze), lines, lake, _spec(args))

@@ -9,6 +9,8 @@ kept so they can be compared (``feature_path_differences``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -214,7 +216,8 @@ COMPARED_COLUMNS = (
 _DOUBLE_COLUMNS = {"weight_kg", "height_cm", "bmi_ratio", "bp_diastolic", "bp_systolic", "fasting_glucose"}
 
 
-def _differs(a: Column, b: Column, is_double: bool) -> Column:
+def differs(a: Column, b: Column, is_double: bool) -> Column:
+    """Whether two values differ: NULL equals NULL, and so do doubles that only rounding tells apart."""
     if not is_double:
         return ~a.eqNullSafe(b)
     both = a.isNotNull() & b.isNotNull()
@@ -237,7 +240,7 @@ def feature_path_differences(omop_features: DataFrame, direct: DataFrame) -> Dat
     diffs = F.filter(
         F.array(
             *[
-                F.when(_differs(F.col("a_" + c), F.col("b_" + c), c in _DOUBLE_COLUMNS), F.lit(c))
+                F.when(differs(F.col("a_" + c), F.col("b_" + c), c in _DOUBLE_COLUMNS), F.lit(c))
                 for c in names
             ]
         ),
@@ -249,3 +252,14 @@ def feature_path_differences(omop_features: DataFrame, direct: DataFrame) -> Dat
                  differing.alias("differing_columns"))
         .where(~(F.col("in_omop_path") & F.col("in_direct_path")) | (F.size("differing_columns") > 0))
     )
+
+
+def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Persons who entered or left a feature table or whose row changed, with both sides' counts and labels."""
+    shown = ("n_measurements", "label_obese", "label_diabetes")
+    a = before.select("person_id", *[F.col(c).alias("a_" + c) for c in COMPARED_COLUMNS], F.lit(True).alias("in_a"))
+    b = after.select("person_id", *[F.col(c).alias("b_" + c) for c in COMPARED_COLUMNS], F.lit(True).alias("in_b"))
+    changed = reduce(Column.__or__, [differs(F.col("a_" + c), F.col("b_" + c), c in _DOUBLE_COLUMNS) for c in COMPARED_COLUMNS])
+    change = F.when(F.col("in_a").isNull(), "entered").when(F.col("in_b").isNull(), "left").when(changed, "changed")
+    sides = [F.col(f"{side}_{c}").alias(f"{c}_{name}") for c in shown for side, name in (("a", "before"), ("b", "after"))]
+    return a.join(b, "person_id", "full_outer").select("person_id", change.alias("change"), *sides).where(F.col("change").isNotNull())

@@ -17,7 +17,7 @@ or bucket count rather than by the data:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -64,3 +64,15 @@ def with_row_ids(df: DataFrame, name: str) -> DataFrame:
     return located.join(F.broadcast(offsets), "__p").select(
         (F.col("__off") + F.col("__i") + F.lit(1)).cast("long").alias(name), *cols
     )
+
+
+def with_bucket_ids(df: DataFrame, key: str, name: str, bucket: Column, buckets: int) -> DataFrame:
+    """Prepend column ``name`` with unique positive ids that depend on a row's own bucket alone.
+
+    The n-th row of bucket b, by ``key``, gets ``(n - 1) * buckets + b + 1``. A
+    change in one bucket therefore leaves the ids in all others as they are.
+    Ids have small gaps where buckets differ in size.
+    """
+    within = Window.partitionBy("__b").orderBy(key)
+    place = (F.row_number().over(within).cast("long") - 1) * F.lit(buckets) + F.col("__b") + 1
+    return df.withColumn("__b", bucket).select(place.alias(name), *df.columns)

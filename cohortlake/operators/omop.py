@@ -70,13 +70,17 @@ def omop_visit_occurrence(encounter: DataFrame) -> DataFrame:
     return with_row_ids(visit_rows(encounter), "visit_occurrence_id").drop("id")
 
 
-def omop_observation_period(visits: DataFrame) -> DataFrame:
-    """One span per person from the first visit start to the last visit end (or start)."""
-    spans = visits.groupBy("person_id").agg(
+def period_rows(visits: DataFrame) -> DataFrame:
+    """One span per person from the first visit start to the last visit end (or start), without an id."""
+    return visits.groupBy("person_id").agg(
         F.min("visit_start_date").alias("observation_period_start_date"),
         F.max(F.coalesce("visit_end_date", "visit_start_date")).alias("observation_period_end_date"),
     ).withColumn("period_type_concept_id", _long(PERIOD_TYPE_CONCEPT))
-    return with_surrogate_id(spans, "person_id", "observation_period_id")
+
+
+def omop_observation_period(visits: DataFrame) -> DataFrame:
+    """One observation period per person, with dense ids."""
+    return with_surrogate_id(period_rows(visits), "person_id", "observation_period_id")
 
 
 def condition_rows(condition: DataFrame, *also: Column) -> DataFrame:

@@ -9,6 +9,7 @@ A failing step raises and stops the job; tables already replaced stay replaced.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cohortlake.operators.ids import with_row_ids
 from cohortlake.plans import models as M
 from cohortlake.schemas import BRONZE_TABLES
 from cohortlake.sources import ndjson
+from cohortlake.sources.buckets import FEWEST, Change
 from cohortlake.sources.tables import BronzeTables, Lakehouse, MergedTables
 from cohortlake.spec import DEFAULT_SPEC, MODELLED_TYPES, StudySpec
 
@@ -282,15 +284,6 @@ def merge_winners(stored: DataFrame, latest_batch: DataFrame, resource_type: str
     return ndjson.to_bronze(batch.join(beaten, "id", "left_anti"), resource_type).select(*stored.columns)
 
 
-def replace_resources(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stored rows without those that ``winners`` replace, and the winners.
-
-    ``winners`` should be a written table: the planner then knows its size and
-    broadcasts the ids of a small batch, so stored rows are copied but not shuffled.
-    """
-    return stored.join(winners.select("id"), "id", "left_anti").select(*stored.columns).unionByName(winners)
-
-
 def merge_provenance(merged: DataFrame, winners: DataFrame, resource_type: str) -> DataFrame:
     """``(resource_type, id, last_updated, source)`` of each resource in a merged table."""
     from_batch = winners.select("id", F.lit("batch").alias("__from"))
@@ -303,12 +296,23 @@ def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
                  types=MODELLED_TYPES) -> DataFrame:
     """Merge a batch of NDJSON lines into the stored Bronze tables and write the merged tables.
 
-    ``bronze`` may be :func:`merged_tables` of the same lakehouse: each merge
-    writes beside the version that it reads, so batches build on one another
-    and a failed merge leaves the last whole version in place. Rejected lines
-    are quarantined. Returns ``(resource_type, id, last_updated, source)`` for
-    every surviving resource of the merged types.
+    With :func:`merged_tables` of the same lakehouse as ``bronze``, batches build
+    on one another; otherwise each starts from ``bronze`` again. Only buckets that hold a changed resource are written
+    (:mod:`cohortlake.sources.buckets`), all types become visible together, and
+    a failed merge changes nothing. Rejected lines are quarantined. Returns
+    ``(resource_type, id, last_updated, source)`` for every surviving resource
+    of the merged types.
     """
+    change = lake.store.change(spark)
+    winners = stage_batch(spark, change, bronze, lines, lake, types)
+    change.commit()
+    parts = [merge_provenance(change.read(lake.merged_name(BRONZE_TABLES[rt])), winners[rt], rt) for rt in types]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stage_batch(spark: SparkSession, change: Change, bronze: BronzeTables, lines: DataFrame, lake: Lakehouse,
+                types=MODELLED_TYPES) -> dict[str, DataFrame]:
+    """Merge a batch within ``change``, and return the resources of each type that it adds or replaces."""
     lake.write(ndjson.envelope(lines), lake.raw, "batch_lines")
     env = lake.read(spark, lake.raw, "batch_lines")
     lake.write(env.where(~F.col("is_valid")).select("source_file", "line_number", "raw", "reason"),
@@ -316,17 +320,20 @@ def upsert_batch(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
     lake.write(ndjson.latest_resource_versions(env.where(F.col("resource_type").isin(*types))),
                lake.raw, "batch_versions", partition_by=["resource_type"])
     latest = lake.read(spark, lake.raw, "batch_versions", ndjson.VERSIONS_SCHEMA)
-    out = None
+    winners = {}
     for rt in types:
-        name = BRONZE_TABLES[rt]
-        stored = bronze.resource(spark, rt)
-        lake.write(merge_winners(stored, latest, rt), lake.raw, name + "_batch")
-        winners = lake.read(spark, lake.raw, name + "_batch")
-        merged = spark.read.parquet(
-            lake.write_version(spark, replace_resources(stored, winners), lake.raw, name + "_merged"))
-        part = merge_provenance(merged, winners, rt)
-        out = part if out is None else out.unionByName(part)
-    return out
+        table = BRONZE_TABLES[rt]
+        name = lake.merged_name(table)
+        base, merged = bronze.path(table), isinstance(bronze, MergedTables)
+        if merged and bronze.lake != lake:
+            change.create(name, bronze.resource(spark, rt), ["id"], FEWEST, base=base)
+        elif not (merged and change.current(name, base)):
+            change.start(name, base, bronze.resource(spark, rt).schema, ["id"])
+        offered = change.touched(name, latest.where(F.col("resource_type") == rt))
+        lake.write(merge_winners(change.read(name, offered), latest, rt), lake.raw, table + "_batch")
+        winners[rt] = lake.read(spark, lake.raw, table + "_batch")
+        change.merge(name, winners[rt], winners[rt])
+    return winners
 
 
 def merged_tables(lake: Lakehouse, bronze: BronzeTables) -> BronzeTables:

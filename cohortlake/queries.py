@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.operators import cohort, omop, outcomes, quality, reports
-from cohortlake.plans import jobs
+from cohortlake.plans import jobs, updates
 from cohortlake.plans import models as M
 from cohortlake.sources import ndjson
-from cohortlake.sources.tables import BronzeTables, Lakehouse, content_tag, lakehouse_for
+from cohortlake.sources.files import content_tag
+from cohortlake.sources.tables import BronzeTables, Lakehouse, lakehouse_for
 from cohortlake.spec import DEFAULT_SPEC
 
 SPEC = DEFAULT_SPEC
@@ -536,6 +537,14 @@ def report_saved_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.report_study(spark, lake, SPEC)
 
 
+def update_study_with_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons whose study features change when the import lines are merged, from tables that follow the merge."""
+    lake = _lake(spark, data_dir, "update_study_with_batch")
+    b = _bronze(data_dir)
+    updates.build_study_tables(spark, b, lake, SPEC)
+    return updates.update_study(spark, b, b.ndjson_lines(spark), lake, SPEC)
+
+
 def import_and_run_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the import lines into the stored tables, then refit and rescore the whole study on them."""
     lake = _lake(spark, data_dir, "import_and_run_study")

@@ -15,25 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.schemas import BRONZE_TABLES
-
-
-def _filesystem(spark: SparkSession, path: str):
-    """The Hadoop file system holding ``path`` and the path itself (local, HDFS or object store)."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _written_at(spark: SparkSession, path: str) -> int:
-    """When a table was last written whole, in milliseconds; 0 if there is none."""
-    for candidate in (path + "/_SUCCESS", path):
-        fs, p = _filesystem(spark, candidate)
-        if fs.exists(p):
-            return fs.getFileStatus(p).getModificationTime()
-    return 0
-
-
-# Folders that take turns holding the current version of a table that is merged into.
-VERSION_SLOTS = ("a", "b")
+from cohortlake.sources.buckets import BucketStore
+from cohortlake.sources.files import filesystem
 
 
 @dataclass(frozen=True)
@@ -69,7 +52,7 @@ class BronzeTables:
 
     def is_directory(self, spark: SparkSession, table: str) -> bool:
         """Whether a table is a folder of part files rather than one Parquet file."""
-        fs, p = _filesystem(spark, self.path(table))
+        fs, p = filesystem(spark, self.path(table))
         return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
     def ndjson_lines(self, spark: SparkSession) -> DataFrame:
@@ -106,7 +89,7 @@ class Lakehouse:
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:
         """Whether table ``layer.name`` has been written."""
-        fs, p = _filesystem(spark, self.path(layer, name))
+        fs, p = filesystem(spark, self.path(layer, name))
         return fs.exists(p)
 
     def register(self, spark: SparkSession, database_prefix: str = "") -> list[str]:
@@ -114,12 +97,14 @@ class Lakehouse:
 
         Creates one database per layer (``CREATE DATABASE IF NOT EXISTS``) and
         an external Parquet table per table folder, then refreshes its file
-        listing so a replaced table is read afresh. Model folders are skipped.
+        listing so a replaced table is read afresh. Tables that take changes
+        bucket by bucket become views of their current files: register again
+        after a change. Model folders are skipped.
         """
         jvm = spark.sparkContext._jvm
         names = []
         for layer in (self.raw, self.omop, self.curated, self.models):
-            fs, root = _filesystem(spark, self.path(layer, ""))
+            fs, root = filesystem(spark, self.path(layer, ""))
             if not fs.exists(root):
                 continue
             db = f"{database_prefix}{layer}"
@@ -129,11 +114,9 @@ class Lakehouse:
                     continue
                 table_dir = status.getPath()
                 name = table_dir.getName()
-                location = self.current_version(spark, layer, name)
-                if location is None and fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir, "_SUCCESS")):
-                    location = table_dir.toString()
-                if location is None:
+                if not fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir, "_SUCCESS")):
                     continue
+                location = table_dir.toString()
                 qualified = f"`{db}`.`{name}`"
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
                 spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
@@ -141,28 +124,22 @@ class Lakehouse:
                 if any(column.isPartition for column in spark.catalog.listColumns(f"{db}.{name}")):
                     spark.catalog.recoverPartitions(f"{db}.{name}")
                 names.append(f"{db}.{name}")
+        bucketed = self.store.change(spark)
+        for layer, name in (name.split("/") for name in bucketed.names):
+            db = f"{database_prefix}{layer}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+            spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS {bucketed.sql(f'{layer}/{name}')}")
+            names.append(f"{db}.{name}")
         return names
 
-    def current_version(self, spark: SparkSession, layer: str, name: str) -> str | None:
-        """The folder of a versioned table's last whole version, or None before the first."""
-        times = {}
-        for slot in VERSION_SLOTS:
-            path = f"{self.path(layer, name)}/{slot}"
-            fs, done = _filesystem(spark, path + "/_SUCCESS")
-            if fs.exists(done):
-                times[path] = _written_at(spark, path)
-        return max(times, key=times.get) if times else None
-
-    def write_version(self, spark: SparkSession, df: DataFrame, layer: str, name: str,
-                      partition_by: list[str] | None = None) -> str:
-        """Write the next version of a table that ``df`` may itself read; returns its folder.
-
-        Two folders take turns. The one that holds the current version is never
-        touched, so readers keep it, and a failed write leaves it current.
-        """
-        current = self.current_version(spark, layer, name)
-        slot = next(s for s in VERSION_SLOTS if current is None or not current.endswith("/" + s))
-        return self.write(df, layer, f"{name}/{slot}", partition_by)
+    @property
+    def store(self) -> BucketStore:
+        """The tables that take changes bucket by bucket, named ``<layer>/<name>``."""
+        return BucketStore(f"{self.root.rstrip('/')}/tables")
+
+    def merged_name(self, table: str) -> str:
+        """The name in :attr:`store` of a Bronze table with all batches merged into it."""
+        return f"{self.raw}/{table}_merged"
 
     def raw_tables(self) -> BronzeTables:
         """The raw layer seen as a Bronze source (tables without a file suffix)."""
@@ -174,26 +151,14 @@ class MergedTables(BronzeTables):
     """Bronze tables with every batch merged into ``lake`` so far.
 
     A table never merged into is read as it is, and so is one that was
-    replaced after its last merge (by a new full ingest, for example).
+    replaced since its first merge (by a new full ingest, for example).
     """
 
     lake: Lakehouse | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        merged = self.lake.current_version(spark, self.lake.raw, table + "_merged")
-        if merged and _written_at(spark, merged) >= _written_at(spark, self.path(table)):
-            return spark.read.parquet(merged)
-        return super().read(spark, table)
-
-
-def content_tag(spark: SparkSession, pattern: str) -> str:
-    """A short tag of the names, sizes and times of the files matching ``pattern``; it changes when they do."""
-    fs, p = _filesystem(spark, pattern)
-    digest = hashlib.sha1()
-    for match in fs.globStatus(p) or []:
-        for f in fs.listStatus(match.getPath()):
-            digest.update(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:12]
+        name, merged = self.lake.merged_name(table), self.lake.store.change(spark)
+        return merged.read(name) if merged.current(name, self.path(table)) else super().read(spark, table)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -222,6 +187,6 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def lakehouse_for(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A lakehouse under the shared root, one per input folder so inputs never mix."""
     tag = os.path.basename(data_dir.rstrip("/")) or "data"
-    fs, path = _filesystem(spark, data_dir)
+    fs, path = filesystem(spark, data_dir)
     digest = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:8]
     return Lakehouse(f"{shared_root(spark)}/{tag}-{digest}")

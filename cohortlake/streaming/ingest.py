@@ -10,7 +10,7 @@ tables, which readers can use while the stream runs
 The newest ``lastUpdated`` wins wherever it arrives, so the result does not
 depend on how lines are grouped into micro-batches, on their order or on
 restarts. Resources of types that the study does not model stay raw JSON in
-the current versions, one partition per type.
+the current versions.
 """
 
 from __future__ import annotations
@@ -18,18 +18,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from cohortlake.plans.jobs import ingest_summary, replace_resources
+from cohortlake.plans.jobs import ingest_summary
 from cohortlake.schemas import BRONZE_SCHEMAS, BRONZE_TABLES
 from cohortlake.sources import ndjson
+from cohortlake.sources.buckets import FEWEST, Change
 from cohortlake.sources.tables import Lakehouse
 from cohortlake.spec import MODELLED_TYPES
 
 LINES_SCHEMA = "source_file string, line_number long, line string"
 QUARANTINE_SCHEMA = "source_file string, line_number long, raw string, reason string, batch_id long"
 UPDATES_SCHEMA = "resource_type string, id string, last_updated timestamp, raw string, batch_id long"
-CURRENT_SCHEMA = "id string, last_updated timestamp, raw string, batch_id long, resource_type string"
+CURRENT_SCHEMA = "resource_type string, id string, last_updated timestamp, raw string"
 KEY = ["resource_type", "id"]
+# The mark under which the last merged micro-batch is kept.
+MARK = "stream_batch"
 
 
 def _rank() -> Column:
@@ -43,51 +47,65 @@ def _write_micro_batch(rows: DataFrame, batch_id: int, lake: Lakehouse, name: st
         "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(lake.path(lake.raw, name))
 
 
+def _current(change: Change, lake: Lakehouse, buckets: int = FEWEST) -> str:
+    """The name of the table of current versions, which is made if it is missing."""
+    name = f"{lake.raw}/stream_current"
+    if name not in change:
+        change.start(name, lake.path(lake.raw, "stream_current"), StructType.fromDDL(CURRENT_SCHEMA), KEY, buckets)
+    return name
+
+
 def current_versions(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """The latest version of every resource published so far."""
-    path = lake.current_version(spark, lake.raw, "current_versions")
-    if path is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(path)
+    change = lake.store.change(spark)
+    return change.read(_current(change, lake))
 
 
-def publish_bronze(spark: SparkSession, lake: Lakehouse) -> None:
+def publish_bronze(spark: SparkSession, lake: Lakehouse, buckets: int = FEWEST) -> None:
     """Merge the micro-batches since the last call into the current versions and the typed Bronze tables.
 
-    Only resources that changed are parsed; all others are copied. The current
-    versions are written last: after a failure the next call finds the same
-    changes again, and merging them twice changes nothing.
+    Only buckets with changed resources are written. All tables and the number
+    of the last merged micro-batch become visible together, so a failed
+    publication is simply done again by the next one. ``buckets`` holds for
+    tables that do not exist yet.
     """
     if not lake.exists(spark, lake.raw, "stream_versions"):
         return
-    current = current_versions(spark, lake)
-    # The last published micro-batch may not have won anything, so some may be read again.
-    published = current.agg(F.max("batch_id")).first()[0]
+    change = lake.store.change(spark)
+    name = _current(change, lake, buckets)
     updates = lake.read(spark, lake.raw, "stream_versions", UPDATES_SCHEMA).where(
-        F.col("batch_id") >= F.lit(-1 if published is None else published))
-    offered = updates.groupBy(*KEY).agg(F.max_by(F.struct("last_updated", "raw", "batch_id"), _rank()).alias("b")).select(
-        *KEY, "b.*")
-    beaten = current.select(*KEY, _rank().alias("__held")).join(
+        F.col("batch_id") > F.lit(change.marks.get(MARK, -1)))
+    last = updates.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    offered = updates.groupBy(*KEY).agg(F.max_by(F.struct("last_updated", "raw"), _rank()).alias("b")).select(*KEY, "b.*")
+    held = change.read(name, change.touched(name, updates))
+    beaten = held.select(*KEY, _rank().alias("__held")).join(
         offered.select(*KEY, _rank().alias("__offered")), KEY).where(F.col("__held") >= F.col("__offered")).select(*KEY)
     lake.write(offered.join(beaten, KEY, "left_anti"), lake.raw, "stream_changes")
     changes = lake.read(spark, lake.raw, "stream_changes")
     for rt in MODELLED_TYPES:
-        name = BRONZE_TABLES[rt] + "_merged"
-        earlier = lake.current_version(spark, lake.raw, name)
-        stored = spark.read.parquet(earlier) if earlier else spark.createDataFrame([], BRONZE_SCHEMAS[rt])
-        lake.write_version(spark, replace_resources(stored, ndjson.to_bronze(changes, rt)), lake.raw, name)
-    merged = current.join(changes.select(*KEY), KEY, "left_anti").unionByName(changes)
-    lake.write_version(spark, merged, lake.raw, "current_versions", partition_by=["resource_type"])
+        table, base = lake.merged_name(BRONZE_TABLES[rt]), lake.path(lake.raw, BRONZE_TABLES[rt])
+        if not change.current(table, base):
+            change.start(table, base, StructType.fromDDL(BRONZE_SCHEMAS[rt]), ["id"], buckets)
+        lake.write(ndjson.to_bronze(changes, rt), lake.raw, f"{BRONZE_TABLES[rt]}_changes")
+        typed = lake.read(spark, lake.raw, f"{BRONZE_TABLES[rt]}_changes")
+        change.merge(table, typed, typed)
+    change.merge(name, changes.select(*held.columns), changes)
+    change.marks[MARK] = last
+    change.commit()
 
 
 def start_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        file_glob: str | None = None, publish_every: int = 1) -> StreamingQuery:
+                        file_glob: str | None = None, publish_every: int = 1, buckets: int = FEWEST) -> StreamingQuery:
     """Start the ingest of Parquet line files arriving in ``lines_dir``.
 
     ``file_glob`` restricts the source to matching file names in that folder.
-    Bronze is current after every ``publish_every`` micro-batches; a publication
-    copies the Bronze tables, so give large tables a higher number.
+    Bronze is current after every ``publish_every`` micro-batches. A publication
+    writes all buckets in which something changed, so a higher number saves
+    work on large tables. The tables begin empty with ``buckets`` buckets: give
+    a stream that will bring terabytes a few thousand.
     """
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
@@ -105,7 +123,7 @@ def start_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse, ch
         finally:
             batch.unpersist()
         if (batch_id + 1) % publish_every == 0:
-            publish_bronze(batch.sparkSession, lake)
+            publish_bronze(batch.sparkSession, lake, buckets)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (

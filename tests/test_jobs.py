@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,13 +164,57 @@ def test_batches_build_on_one_another(spark, scratch):
     assert spark.table("m_raw.fhir_patient_merged").count() == 6
 
 
-def test_small_batch_leaves_stored_rows_in_place(spark, data_root, scratch):
+def _files(folder):
+    return {os.path.join(at, name): os.stat(os.path.join(at, name)).st_mtime_ns for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_small_batch_writes_only_its_own_buckets(spark, data_root, scratch):
     bronze = BronzeTables(f"{data_root}/sf0.01")
-    lake = Lakehouse(f"{scratch}/plan")
+    lake = Lakehouse(f"{scratch}/lake")
+    merged = jobs.merged_tables(lake, bronze)
     jobs.upsert_batch(spark, bronze, bronze.ndjson_lines(spark), lake, types=("Patient",))
-    winners = lake.read(spark, lake.raw, "fhir_patient_batch")
-    plan = jobs.replace_resources(bronze.patient(spark), winners)._jdf.queryExecution().toString()
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    before = _files(f"{scratch}/lake/tables")
+    lines = spark.createDataFrame([_patient_line(1, "made-up", "2026-06-01T00:00:00Z", "male")], "source_file string, line_number long, line string")
+    patients = merged.patient(spark).count()
+    jobs.upsert_batch(spark, merged, lines, lake, types=("Patient",))
+    after = _files(f"{scratch}/lake/tables")
+    assert before.items() <= after.items() and len(after) == len(before) + 1
+    assert merged.patient(spark).count() == patients + 1
+
+
+def test_failed_merge_changes_nothing(spark, data_root, scratch, monkeypatch):
+    from cohortlake.sources.buckets import Change
+
+    bronze = BronzeTables(f"{data_root}/sf0.001")
+    lake = Lakehouse(f"{scratch}/lake")
+    merged = jobs.merged_tables(lake, bronze)
+    lines = bronze.ndjson_lines(spark)
+    stored = sorted(map(str, merged.patient(spark).collect()))
+    merge = Change.merge
+
+    def fail_late(self, name, rows, keys):
+        if name.endswith("observation_merged"):
+            raise OSError("no space left, made up for this test")
+        merge(self, name, rows, keys)
+
+    monkeypatch.setattr(Change, "merge", fail_late)
+    with pytest.raises(OSError):
+        jobs.upsert_batch(spark, merged, lines, lake)
+    assert sorted(map(str, merged.patient(spark).collect())) == stored
+    monkeypatch.undo()
+    out = jobs.upsert_batch(spark, merged, lines, lake)
+    assert out.where("source = 'batch'").count() > 0
+
+
+def test_changes_at_the_same_time_are_refused(spark, data_root, scratch):
+    bronze = BronzeTables(f"{data_root}/sf0.001")
+    store = Lakehouse(f"{scratch}/lake").store
+    first, second = store.change(spark), store.change(spark)
+    for change in (first, second):
+        change.start("raw/patients", bronze.path("fhir_patient"), bronze.patient(spark).schema, ["id"])
+    first.commit()
+    with pytest.raises(RuntimeError, match="came first"):
+        second.commit()
 
 
 def test_report_reads_saved_results_only(spark, data_root, scratch):
