@@ -102,3 +102,43 @@ def onset_features(person: DataFrame, observation: DataFrame, cutoff: dt.date =
     return people.join(readings, "person_id").select("*", each).where(at_risk).select(
         "person_id", "o.outcome", "gender_male", "age_years", "weight_kg", "height_cm", "fasting_glucose",
         "n_measurements", "o.prior_max", (F.col("o.later_max") >= F.col("o.threshold")).cast("long").alias("onset"))
+
+
+def onset_curve(members: DataFrame, measurement: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """How many cohort members stay below each threshold, by days since their first reading (Kaplan-Meier).
+
+    Members whose readings end before they reach the threshold count as at risk
+    until their last reading. Those who start at or above it are left out. Only
+    counts per outcome and day are ordered, not persons.
+    """
+    code = F.col("measurement_source_value")
+    outcome = F.when(code == spec.bmi_pct_code, F.struct(F.lit("obesity").alias("name"), F.lit(float(spec.obese_threshold)).alias("limit"))).when(
+        code == spec.hba1c_code, F.struct(F.lit("diabetes").alias("name"), F.lit(float(spec.diabetes_threshold)).alias("limit")))
+    days = measurement.select("person_id", outcome.alias("outcome"), F.col("measurement_date").alias("date"), "value_as_number").where(
+        "outcome IS NOT NULL AND date IS NOT NULL").groupBy("person_id", "outcome", "date").agg(F.max("value_as_number").alias("value"))
+    reached = F.col("value") >= F.col("outcome.limit")
+    spans = days.groupBy("person_id", "outcome").agg(
+        F.min(F.struct("date", "value")).alias("first"), F.min(F.when(reached, F.col("date"))).alias("onset"), F.max("date").alias("last"))
+    times = spans.join(members.select("person_id"), "person_id", "left_semi").where(F.col("first.value") < F.col("outcome.limit")).groupBy(
+        F.col("outcome.name").alias("outcome"),
+        F.date_diff(F.coalesce("onset", "last"), "first.date").cast("long").alias("day"),
+    ).agg(F.count(F.lit(1)).alias("members"), F.count("onset").alias("onsets"))
+    onwards = Window.partitionBy("outcome").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    upto = Window.partitionBy("outcome").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return times.withColumn("at_risk", F.sum("members").over(onwards)).where("onsets > 0").select(
+        "outcome", "day", "at_risk", "onsets", F.product(1 - F.col("onsets") / F.col("at_risk")).over(upto).alias("survival"))
+
+
+def eras(occurrences: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Spans over which a person's occurrences of one code follow each other within ``gap_days``.
+
+    ``occurrences`` has ``domain, person_id, code, date``; rows without a code or
+    date are left out. Repeats on a day collapse before the rows are ordered.
+    """
+    key = ["domain", "person_id", "code"]
+    days = occurrences.where("code IS NOT NULL AND date IS NOT NULL").groupBy(*key, "date").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy(*key).orderBy("date")
+    opens = F.coalesce(F.date_diff("date", F.lag("date").over(order)) > gap_days, F.lit(True))
+    numbered = days.withColumn("opens", opens.cast("int")).withColumn("era", F.sum("opens").over(order))
+    return numbered.groupBy(*key, "era").agg(
+        F.min("date").alias("era_start_date"), F.max("date").alias("era_end_date"), F.sum("n").alias("occurrence_count")).drop("era")

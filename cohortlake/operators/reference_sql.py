@@ -439,6 +439,50 @@ SELECT outcome, domain, code, n1 AS persons_with, n0 AS persons_without, p1 AS s
 FROM shares
 """
 
+BMI_FROM_NEAREST_HEIGHT_SQL = f"""
+WITH m AS ({MEASUREMENT_FULL_ROWS_SQL.replace("SELECT", "SELECT id, ", 1)}),
+h AS (SELECT person_id, measurement_date AS d, avg(value_as_number) AS height FROM m
+      WHERE measurement_source_value = '8302-2' AND measurement_date IS NOT NULL GROUP BY ALL),
+w AS (SELECT id, person_id, measurement_date,
+             value_as_number * CASE WHEN unit_source_value = '[lb_av]' THEN 0.45359237 ELSE 1 END AS weight_kg
+      FROM m WHERE measurement_source_value = '29463-7'),
+n AS (SELECT w.*, h.d, h.height, row_number() OVER (PARTITION BY w.id ORDER BY abs(h.d - measurement_date), h.d) AS place
+      FROM w LEFT JOIN h ON w.person_id = h.person_id AND measurement_date IS NOT NULL)
+SELECT id AS observation_id, person_id, measurement_date, weight_kg, d AS height_date, height AS height_cm,
+       weight_kg / nullif((height / 100) * (height / 100), 0) AS bmi
+FROM n WHERE place = 1
+"""
+
+ONSET_CURVE_SQL = f"""
+WITH r AS (SELECT m.person_id, o.outcome, o.threshold, measurement_date AS d, max(value_as_number) AS v
+           FROM ({MEASUREMENT_FULL_ROWS_SQL}) m
+           JOIN (VALUES ('obesity', '59576-9', 95.0), ('diabetes', '4548-4', 6.5)) o(outcome, code, threshold)
+             ON o.code = measurement_source_value
+           WHERE measurement_date IS NOT NULL AND m.person_id IN (SELECT person_id FROM ({STUDY_COHORT_SQL}))
+           GROUP BY ALL),
+t AS (SELECT outcome, min(d) FILTER (v >= threshold) IS NOT NULL AS onset, arg_min(v, d) >= any_value(threshold) AS late,
+             coalesce(min(d) FILTER (v >= threshold), max(d)) - min(d) AS day
+      FROM r GROUP BY outcome, person_id),
+e AS (SELECT a.outcome, a.day, (SELECT count(*) FROM t b WHERE b.outcome = a.outcome AND NOT b.late AND b.day >= a.day) AS at_risk,
+             count(*) AS onsets
+      FROM t a WHERE onset AND NOT late GROUP BY a.outcome, a.day)
+SELECT outcome, day, at_risk, onsets,
+       product(1 - onsets / at_risk) OVER (PARTITION BY outcome ORDER BY day) AS survival
+FROM e
+"""
+
+OMOP_ERAS_SQL = f"""
+WITH o AS (SELECT 'condition' AS domain, person_id, condition_source_value AS code, condition_start_date AS d
+           FROM ({CONDITION_ROWS_SQL})
+           UNION ALL SELECT 'drug', person_id, drug_source_value, drug_exposure_start_date FROM ({DRUG_ROWS_SQL})),
+s AS (SELECT *, coalesce(d - lag(d) OVER w > 30, true) AS opens FROM o WHERE code IS NOT NULL AND d IS NOT NULL
+      WINDOW w AS (PARTITION BY domain, person_id, code ORDER BY d)),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY domain, person_id, code ORDER BY d ROWS UNBOUNDED PRECEDING) AS era FROM s)
+SELECT domain, person_id, code, min(d) AS era_start_date, max(d) AS era_end_date, count(*) AS occurrence_count
+FROM n GROUP BY domain, person_id, code, era
+"""
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "build_study_gold": CLASS_BALANCE_SQL,
@@ -448,6 +492,9 @@ REFERENCE_SQL = {
     "observation_period_gaps": OBSERVATION_PERIOD_GAPS_SQL,
     "measurement_unit_normalised_pivot": UNIT_NORMALISED_PIVOT_SQL,
     "characterise_cohort": CHARACTERISE_COHORT_SQL,
+    "bmi_from_nearest_height": BMI_FROM_NEAREST_HEIGHT_SQL,
+    "onset_curve": ONSET_CURVE_SQL,
+    "build_omop_eras": OMOP_ERAS_SQL,
     "study_sanity_report": STUDY_SANITY_REPORT_SQL,
     "omop_person": PERSON_SQL,
     "measurement_pivot": MEASUREMENT_PIVOT_SQL,

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import cohort, concepts, omop, quality, reports
+from cohortlake.operators import cohort, concepts, omop, outcomes, quality, reports
 from cohortlake.operators.ids import with_row_ids
 from cohortlake.plans import models as M
 from cohortlake.schemas import BRONZE_TABLES
@@ -67,6 +67,17 @@ def map_concepts(spark: SparkSession, bronze: BronzeTables, vocabulary: DataFram
     return report
 
 
+def build_eras(spark: SparkSession, conditions: DataFrame, drugs: DataFrame, lake: Lakehouse, gap_days: int = 30) -> DataFrame:
+    """Replace the condition and drug era tables from OMOP rows, and return both with their ``domain``."""
+    occurrences = {
+        "condition": conditions.select("person_id", F.col("condition_source_value").alias("code"), F.col("condition_start_date").alias("date")),
+        "drug": drugs.select("person_id", F.col("drug_source_value").alias("code"), F.col("drug_exposure_start_date").alias("date")),
+    }
+    for domain, rows in occurrences.items():
+        lake.write(outcomes.eras(rows.withColumn("domain", F.lit(domain)), gap_days), lake.omop, f"{domain}_era")
+    return reduce(DataFrame.unionByName, [lake.read(spark, lake.omop, f"{domain}_era") for domain in occurrences])
+
+
 # ------------------------------------------------------------------ Gold
 
 

@@ -10,8 +10,9 @@ in a folder of their own so concurrent queries never overwrite each other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlake.operators import cohort, omop, outcomes, quality, reports
+from cohortlake.operators import cohort, omop, outcomes, quality, readings, reports
 from cohortlake.plans import jobs, updates
 from cohortlake.plans import models as M
 from cohortlake.sources import ndjson
@@ -366,6 +367,39 @@ def onset_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.onset_features(_person(spark, data_dir), _bronze(data_dir).observation(spark), spec=SPEC)
 
 
+def onset_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cohort members still below each threshold, by days since their first reading."""
+    return outcomes.onset_curve(study_cohort(spark, data_dir), omop.measurement_rows(_bronze(data_dir).observation(spark)), SPEC)
+
+
+def bmi_from_nearest_height(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A BMI for every weight reading, from the height measured nearest in time."""
+    return readings.bmi_from_nearest_height(_measurements(spark, data_dir))
+
+
+def yearly_value_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a value profile per code and year of recording, and total them up year by year."""
+    lake = _lake(spark, data_dir, "yearly_value_profiles")
+    rows = omop.measurement_rows(_bronze(data_dir).observation(spark), F.year("meta.lastUpdated").cast("long").alias("recorded"))
+    lake.write(readings.value_profiles(rows, F.col("recorded")), lake.curated, "value_profiles", partition_by=["period"])
+    profiles = lake.read(spark, lake.curated, "value_profiles").withColumn("period", F.col("period").cast("long"))
+    return readings.running_profiles(profiles).withColumnsRenamed({"period": "year", "rows_in_period": "rows_in_year"})
+
+
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the import lines' readings lie from the stored ones, per code."""
+    lake = _lake(spark, data_dir, "batch_value_drift")
+    batch = readings.coded_values(bronze_observation_from_lines(spark, data_dir))
+    lake.write(readings.dealt_by_value(readings.coded_values(_bronze(data_dir).observation(spark)), batch), lake.curated, "value_counts")
+    return readings.value_drift(lake.read(spark, lake.curated, "value_counts"))
+
+
+def build_omop_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the condition and drug era tables, and return both."""
+    lake, b = _lake(spark, data_dir, "build_omop_eras"), _bronze(data_dir)
+    return jobs.build_eras(spark, omop.condition_rows(b.condition(spark)), omop.drug_rows(b.medication_request(spark)), lake)
+
+
 def forecast_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk of newly reaching each threshold from 2024 on, from what was known before."""
     return jobs.forecast_onset(spark, _lake(spark, data_dir, "forecast_onset"), onset_features(spark, data_dir), SPEC)
