@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.operators import cohort, omop, outcomes, quality, readings, reports
-from cohortlake.plans import jobs, updates
+from cohortlake.plans import calibration, imputation, intervals, jobs, matching, updates
 from cohortlake.plans import models as M
 from cohortlake.sources import ndjson
 from cohortlake.sources.files import content_tag
@@ -538,6 +538,30 @@ def compare_model_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.compare_structures(spark, jobs.train_models(spark, lake, frame, SPEC), frame)
 
 
+def calibrate_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Obesity and diabetes risks before and after they are made to match how often each occurs."""
+    lake, frame = _model_frame(spark, data_dir, "calibrate_risks")
+    return calibration.calibrate_risks(spark, lake, frame, SPEC)
+
+
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC AUC and F1 of the three models with 95% intervals, for everyone and by sex."""
+    lake, frame = _model_frame(spark, data_dir, "metric_intervals")
+    return intervals.metric_intervals(spark, lake, jobs.train_models(spark, lake, frame, SPEC), frame)
+
+
+def impute_by_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing weights, heights and glucose values filled from each patient's other predictors."""
+    lake, frame = _model_frame(spark, data_dir, "impute_by_regression")
+    return imputation.impute_by_regression(spark, lake, frame, SPEC)
+
+
+def compare_matched_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of members given inhaled fluticasone beside those of similar members who were not."""
+    lake, frame = _model_frame(spark, data_dir, "compare_matched_patients")
+    return matching.compare_matched(spark, lake, frame, omop.drug_rows(_bronze(data_dir).medication_request(spark)), spec=SPEC)
+
+
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC AUC and F1 of the three models side by side."""
     return reports.model_scorecard(train_risk_models(spark, data_dir))
