@@ -37,7 +37,7 @@ def main(argv=None) -> None:
     p.add_argument("--lake", required=True, help="output root of the raw/omop/curated/models layers")
     p.add_argument("--bronze", help="folder of Bronze tables (fhir_patient.parquet, ...); by default the lake's own, as ingest writes them")
     p.add_argument("--files", help="glob of NDJSON files for ingest, refresh or update")
-    p.add_argument("--path", choices=["omop", "direct"], default="omop")
+    p.add_argument("--path", choices=["omop", "concept", "direct"], default="omop")
     p.add_argument("--raw-layer", default="raw")
     p.add_argument("--omop-layer", default="omop")
     p.add_argument("--curated-layer", default="curated")

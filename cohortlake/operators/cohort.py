@@ -37,17 +37,18 @@ def _pivot_aggregates(code: Column, value: Column, spec: StudySpec, extra_weight
     return aggs
 
 
-def measurement_pivot(measurement: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+def measurement_pivot(measurement: DataFrame, spec: StudySpec = DEFAULT_SPEC, extra_weight: bool = False) -> DataFrame:
     """Long to wide in one aggregation: two label-source maxima, six means and a row count.
 
     A single ``groupBy`` with conditional aggregates needs one exchange (a
     ``pivot`` would need two), and partial aggregation collapses a patient with
-    very many readings before the shuffle.
+    very many readings before the shuffle. ``extra_weight`` pools the second
+    body-weight code into the weight, as the direct path does.
     """
     code = F.col("measurement_source_value")
     value = F.col("value_as_number")
     return measurement.groupBy("person_id").agg(
-        *_pivot_aggregates(code, value, spec, extra_weight=False),
+        *_pivot_aggregates(code, value, spec, extra_weight),
         F.count(F.lit(1)).alias("n_measurements"),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import finite_or_null, first_coding
 from cohortlake.operators.cohort import KILOGRAMS_PER_POUND, POUND_UNIT
+from cohortlake.spec import DEFAULT_SPEC, StudySpec
 
 # ------------------------------------------------------------ value profiles
 
@@ -110,3 +111,18 @@ def value_drift(dealt: DataFrame) -> DataFrame:
         *[F.sum(F.when(missing, F.col(side)).otherwise(0)).alias(f"{side}_none") for side in ("stored", "batch")])
     return rows.join(distances, code.eqNullSafe(F.col("__of")), "left").select(
         "code", "stored_rows", "batch_rows", *[F.try_divide(f"{side}_none", f"{side}_rows").alias(f"{side}_missing") for side in ("stored", "batch")], "distance")
+
+
+# -------------------------------------------------------------------- alerts
+
+
+def new_cases(earlier: DataFrame, arrived: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Persons who reach an outcome's threshold with newly arrived measurements and had not reached it before."""
+    code, value = F.col("measurement_source_value"), F.col("value_as_number")
+    outcome = F.when((code == spec.bmi_pct_code) & (value >= spec.obese_threshold), "obesity").when(
+        (code == spec.hba1c_code) & (value >= spec.diabetes_threshold), "diabetes")
+    known = earlier.select("person_id", outcome.alias("outcome")).where("outcome IS NOT NULL").distinct()
+    cases = arrived.select("person_id", outcome.alias("outcome"), "value_as_number", "measurement_date").where("outcome IS NOT NULL").groupBy(
+        "person_id", "outcome").agg(F.count(F.lit(1)).alias("readings"), F.max("value_as_number").alias("highest_value"),
+                                    F.min("measurement_date").alias("first_date"))
+    return cases.join(known, ["person_id", "outcome"], "left_anti")

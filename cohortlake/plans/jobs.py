@@ -27,9 +27,24 @@ from cohortlake.spec import DEFAULT_SPEC, MODELLED_TYPES, StudySpec
 # ---------------------------------------------------------------- Silver
 
 
-def build_omop_tables(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse,
-                      tables=omop.OMOP_TABLES) -> DataFrame:
-    """Replace the OMOP tables (all six by default) and return ``(t, n)`` per table."""
+#: Tables with concepts: the prefix of their columns, and their rows with the resources' ``codings``.
+CODED = {
+    "condition_occurrence": ("condition", lambda spark, bronze: omop.condition_rows(
+        bronze.condition(spark), F.col("code.coding").alias("codings"))),
+    "measurement": ("measurement", lambda spark, bronze: omop.measurement_rows(
+        bronze.observation(spark), F.col("code.coding").alias("codings"))),
+    "drug_exposure": ("drug", lambda spark, bronze: omop.drug_rows(
+        bronze.medication_request(spark), F.col("medication.codeableConcept.coding").alias("codings"))),
+}
+
+
+def silver_table(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse, name: str) -> DataFrame:
+    """One OMOP table from the Bronze tables, with concept ids if the lakehouse has a vocabulary."""
+    if name in CODED and lake.exists(spark, lake.omop, "vocabulary"):
+        prefix, rows = CODED[name][0], CODED[name][1](spark, bronze)
+        lake.write(concepts.coding_concepts(rows, lake.read(spark, lake.omop, "vocabulary")), lake.omop, f"{name}_codings")
+        return concepts.fill_concepts(with_row_ids(rows, f"{name}_id").drop("id"), lake.read(spark, lake.omop, f"{name}_codings"),
+                                      f"{prefix}_concept_id")
     builders = {
         "person": lambda: omop.omop_person(bronze.patient(spark)),
         "visit_occurrence": lambda: omop.omop_visit_occurrence(bronze.encounter(spark)),
@@ -38,8 +53,14 @@ def build_omop_tables(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse
         "measurement": lambda: omop.omop_measurement(bronze.observation(spark)),
         "drug_exposure": lambda: omop.omop_drug_exposure(bronze.medication_request(spark)),
     }
+    return builders[name]()
+
+
+def build_omop_tables(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse,
+                      tables=omop.OMOP_TABLES) -> DataFrame:
+    """Replace the OMOP tables (all six by default) and return ``(t, n)`` per table."""
     for name in tables:
-        lake.write(builders[name](), lake.omop, name)
+        lake.write(silver_table(spark, bronze, lake, name), lake.omop, name)
     return quality.table_counts({name: lake.read(spark, lake.omop, name) for name in tables})
 
 
@@ -47,24 +68,16 @@ def map_concepts(spark: SparkSession, bronze: BronzeTables, vocabulary: DataFram
     """Replace the coded OMOP tables with concept ids from ``vocabulary``, and report what each source code maps to.
 
     ``vocabulary`` has one row per concept: ``concept_id, system, code``. It is
-    stored beside the tables. Resources without a coding in it keep concept 0.
+    stored beside the tables, and every later build of them uses it. Resources
+    without a coding in it keep concept 0.
     """
     lake.write(vocabulary, lake.omop, "vocabulary")
     vocabulary = lake.read(spark, lake.omop, "vocabulary")
-    codes = F.col("code.coding").alias("codings")
-    drug_codes = F.col("medication.codeableConcept.coding").alias("codings")
-    rows = {
-        "condition_occurrence": ("condition", omop.condition_rows(bronze.condition(spark), codes)),
-        "measurement": ("measurement", omop.measurement_rows(bronze.observation(spark), codes)),
-        "drug_exposure": ("drug", omop.drug_rows(bronze.medication_request(spark), drug_codes)),
-    }
-    report = None
-    for table, (prefix, coded) in rows.items():
-        numbered = with_row_ids(coded, f"{table}_id").drop("id")
-        lake.write(concepts.fill_concepts(numbered, vocabulary, f"{prefix}_concept_id"), lake.omop, table)
-        part = concepts.mapping_report(lake.read(spark, lake.omop, table), vocabulary, table, prefix)
-        report = part if report is None else report.unionByName(part)
-    return report
+    reports = []
+    for table, (prefix, _) in CODED.items():
+        lake.write(silver_table(spark, bronze, lake, table), lake.omop, table)
+        reports.append(concepts.mapping_report(lake.read(spark, lake.omop, table), vocabulary, table, prefix))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def build_eras(spark: SparkSession, conditions: DataFrame, drugs: DataFrame, lake: Lakehouse, gap_days: int = 30) -> DataFrame:
@@ -81,11 +94,16 @@ def build_eras(spark: SparkSession, conditions: DataFrame, drugs: DataFrame, lak
 # ------------------------------------------------------------------ Gold
 
 
-def build_gold(spark: SparkSession, lake: Lakehouse, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
-    """Write the measurement pivot once, then the cohort and features that reuse it."""
-    person = lake.read(spark, lake.omop, "person")
-    lake.write(cohort.measurement_pivot(lake.read(spark, lake.omop, "measurement"), spec), lake.curated,
-               "measurement_pivot")
+def build_gold(spark: SparkSession, lake: Lakehouse, spec: StudySpec = DEFAULT_SPEC, by_concept: bool = False) -> DataFrame:
+    """Write the measurement pivot once, then the cohort and features that reuse it.
+
+    ``by_concept`` picks measurements by the LOINC code of their concept and not
+    by their source code, and pools both body-weight codes.
+    """
+    person, measurement = lake.read(spark, lake.omop, "person"), lake.read(spark, lake.omop, "measurement")
+    if by_concept:
+        measurement = concepts.by_loinc_concept(measurement, lake.read(spark, lake.omop, "vocabulary"))
+    lake.write(cohort.measurement_pivot(measurement, spec, extra_weight=by_concept), lake.curated, "measurement_pivot")
     pivot = lake.read(spark, lake.curated, "measurement_pivot")
     lake.write(cohort.study_cohort(person, pivot, spec), lake.curated, "cohort")
     lake.write(cohort.study_features(person, pivot, spec), lake.curated, "features")
@@ -196,12 +214,16 @@ def write_predictions(spark: SparkSession, lake: Lakehouse, features: DataFrame,
 
 def run_study(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse, spec: StudySpec = DEFAULT_SPEC,
               path: str = "omop") -> DataFrame:
-    """Bronze to stored risk predictions: Silver, Gold (or direct features), models, predictions."""
-    if path not in ("omop", "direct"):
-        raise ValueError("path must be 'omop' or 'direct'")
+    """Bronze to stored risk predictions: Silver, Gold (or direct features), models, predictions.
+
+    Path 'concept' needs a vocabulary from :func:`map_concepts` and picks
+    measurements by concept.
+    """
+    if path not in ("omop", "concept", "direct"):
+        raise ValueError("path must be 'omop', 'concept' or 'direct'")
     build_omop_tables(spark, bronze, lake).collect()
-    if path == "omop":
-        build_gold(spark, lake, spec).collect()
+    if path != "direct":
+        build_gold(spark, lake, spec, by_concept=path == "concept").collect()
         features = lake.read(spark, lake.curated, "features")
     else:
         build_direct(spark, bronze, lake, spec).collect()
@@ -355,8 +377,8 @@ def merged_tables(lake: Lakehouse, bronze: BronzeTables) -> BronzeTables:
 def refresh_measurement(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, lake: Lakehouse) -> DataFrame:
     """Merge a batch into the stored observations, then replace OMOP measurement from them."""
     upsert_batch(spark, bronze, lines, lake, types=("Observation",)).count()
-    merged = merged_tables(lake, bronze).observation(spark)
-    lake.write(omop.omop_measurement(merged), lake.omop, "measurement")
+    merged = merged_tables(lake, bronze)
+    build_omop_tables(spark, merged, lake, tables=("measurement",))
     return lake.read(spark, lake.omop, "measurement")
 
 
@@ -369,8 +391,7 @@ def refresh_risk(spark: SparkSession, bronze: BronzeTables, lines: DataFrame, la
     """
     upsert_batch(spark, bronze, lines, lake, types=("Patient", "Observation")).count()
     merged = merged_tables(lake, bronze)
-    lake.write(omop.omop_person(merged.patient(spark)), lake.omop, "person")
-    lake.write(omop.omop_measurement(merged.observation(spark)), lake.omop, "measurement")
+    build_omop_tables(spark, merged, lake, tables=("person", "measurement"))
     build_gold(spark, lake, spec).collect()
     features = lake.read(spark, lake.curated, "features")
     fitted = load_models(spark, lake, spec, which=(M.OBESITY, M.DIABETES))

@@ -149,6 +149,17 @@ def ingest_fhir_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream_ingest(spark, data_dir, lake, file_glob="fhir_ndjson*.parquet")
 
 
+def alert_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients whose readings newly reach a threshold, as the import lines arrive in a stream."""
+    from cohortlake.streaming.alerts import watch
+
+    b = _bronze(data_dir)
+    lake = _lake(spark, data_dir, f"alert_new_cases-{content_tag(spark, b.path('fhir_ndjson'))}")
+    if b.is_directory(spark, "fhir_ndjson"):
+        return watch(spark, b.path("fhir_ndjson"), b, lake, SPEC)
+    return watch(spark, data_dir, b, lake, SPEC, file_glob="fhir_ndjson*.parquet")
+
+
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen largest Bronze tables an ingest of the import lines produces (kept versions per type)."""
     return jobs.table_inventory(ndjson.latest_resource_versions(_envelope(spark, data_dir)))

@@ -34,8 +34,8 @@ def _string_field(v: Column, path: str) -> tuple[Column, Column]:
     return F.try_variant_get(v, path, "string"), is_str
 
 
-def read_ndjson_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Read NDJSON resource files as lines ``(source_file, line_number, line)``.
+def read_ndjson_files(spark: SparkSession, glob: str | list[str]) -> DataFrame:
+    """Read NDJSON resource files (a glob or a list of paths) as lines ``(source_file, line_number, line)``.
 
     Line-delimited text is splittable, so a large file spreads over many
     tasks, and lines are numbered without shuffling them. Each split knows its

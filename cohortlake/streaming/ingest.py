@@ -15,6 +15,8 @@ the current versions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from cohortlake.sources.tables import Lakehouse
 from cohortlake.spec import MODELLED_TYPES
 
 LINES_SCHEMA = "source_file string, line_number long, line string"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 QUARANTINE_SCHEMA = "source_file string, line_number long, raw string, reason string, batch_id long"
 UPDATES_SCHEMA = "resource_type string, id string, last_updated timestamp, raw string, batch_id long"
 CURRENT_SCHEMA = "resource_type string, id string, last_updated timestamp, raw string"
@@ -98,22 +101,31 @@ def publish_bronze(spark: SparkSession, lake: Lakehouse, buckets: int = FEWEST)
 
 def start_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        file_glob: str | None = None, publish_every: int = 1, buckets: int = FEWEST) -> StreamingQuery:
-    """Start the ingest of Parquet line files arriving in ``lines_dir``.
+                        file_glob: str | None = None, publish_every: int = 1, buckets: int = FEWEST,
+                        resource_files: bool = False, on_publish: Callable[[], None] | None = None) -> StreamingQuery:
+    """Start the ingest of files arriving in ``lines_dir``: Parquet tables of lines, or NDJSON ``resource_files``.
 
     ``file_glob`` restricts the source to matching file names in that folder.
-    Bronze is current after every ``publish_every`` micro-batches. A publication
-    writes all buckets in which something changed, so a higher number saves
-    work on large tables. The tables begin empty with ``buckets`` buckets: give
-    a stream that will bring terabytes a few thousand.
+    Bronze is current after every ``publish_every`` micro-batches, and
+    ``on_publish`` is called then. A publication writes all buckets in which
+    something changed, so a higher number saves work on large tables. The tables
+    begin empty with ``buckets`` buckets: give a stream that will bring terabytes
+    a few thousand.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA)
+    reader = spark.readStream.schema(FILE_SCHEMA if resource_files else LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if resource_files:
+            # The stream only finds the files. They are read like those of a batch, which numbers their lines.
+            paths = [row["path"] for row in batch.collect()]
+            if not paths:
+                return
+            batch = ndjson.envelope(ndjson.read_ndjson_files(session, paths))
         batch.persist()
         try:
             rejected = batch.where(~F.col("is_valid")).select("source_file", "line_number", "raw", "reason")
@@ -123,14 +135,13 @@ def start_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse, ch
         finally:
             batch.unpersist()
         if (batch_id + 1) % publish_every == 0:
-            publish_bronze(batch.sparkSession, lake, buckets)
+            publish_bronze(session, lake, buckets)
+            if on_publish:
+                on_publish()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return (
-        ndjson.envelope(reader.parquet(lines_dir)).writeStream
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(ingest).trigger(**trigger).start()
-    )
+    arriving = reader.format("binaryFile").load(lines_dir).select("path") if resource_files else ndjson.envelope(reader.parquet(lines_dir))
+    return arriving.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest).trigger(**trigger).start()
 
 
 def stream_summary(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -144,11 +155,11 @@ def stream_summary(spark: SparkSession, lake: Lakehouse) -> DataFrame:
 
 def run_stream_ingest(spark: SparkSession, lines_dir: str, lake: Lakehouse,
                       checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None, publish_every: int = 1) -> DataFrame:
+                      file_glob: str | None = None, publish_every: int = 1, resource_files: bool = False) -> DataFrame:
     """Process every available line (resuming from the checkpoint), publish Bronze, summarise."""
     ckpt = checkpoint_dir or lake.path(lake.raw, "_stream_checkpoint")
     query = start_stream_ingest(spark, lines_dir, lake, ckpt, max_files_per_trigger, file_glob=file_glob,
-                                publish_every=publish_every)
+                                publish_every=publish_every, resource_files=resource_files)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream ingest failed: {query.exception()}")
