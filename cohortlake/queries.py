@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.operators import cohort, omop, outcomes, quality, readings, reports
-from cohortlake.plans import calibration, imputation, intervals, jobs, matching, updates
+from cohortlake.plans import calibration, imputation, intervals, jobs, matching, studies, updates
 from cohortlake.plans import models as M
 from cohortlake.sources import ndjson
 from cohortlake.sources.files import content_tag
@@ -573,6 +573,16 @@ def compare_matched_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.compare_matched(spark, lake, frame, omop.drug_rows(_bronze(data_dir).medication_request(spark)), spec=SPEC)
 
 
+def compare_predictor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each predictor adds to the obesity and diabetes models."""
+    return studies.compare_predictor_sets(spark, _lake(spark, data_dir, "compare_predictor_sets"), _features(spark, data_dir), SPEC)
+
+
+def run_several_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three studies with their own outcomes on one set of OMOP tables."""
+    return studies.run_studies(spark, _bronze(data_dir), _lake(spark, data_dir, "run_several_studies"), spec=SPEC)
+
+
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC AUC and F1 of the three models side by side."""
     return reports.model_scorecard(train_risk_models(spark, data_dir))

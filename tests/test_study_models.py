@@ -116,3 +116,27 @@ def test_matched_patients_of_the_study(spark, data_dir):
     assert len({r.control_id for r in matched}) == len(matched) > 0
     lake = _lake(spark, data_dir, "compare_matched_patients")
     assert lake.read(spark, lake.curated, "match_balance").count() == 16
+
+
+def test_studies_share_tables_but_not_results(spark, data_root, scratch):
+    from cohortlake.plans import studies
+    from cohortlake.sources.tables import BronzeTables
+
+    lake = Lakehouse(scratch)
+    rows = studies.run_studies(spark, BronzeTables(f"{data_root}/sf0.01"), lake).toPandas()
+    assert set(rows.study) == {"diabetes", "blood_pressure", "cholesterol"}
+    assert rows.groupby("person_id").held_out.nunique().max() == 1 and not rows.duplicated(["study", "person_id"]).any()
+    readings = lake.read(spark, lake.omop, "measurement").toPandas()
+    pressure = readings[readings.measurement_source_value == "8480-6"].groupby("person_id").value_as_number.max()
+    own = rows[rows.study == "blood_pressure"].set_index("person_id")
+    assert (own.label == (pressure[own.index] >= 130)).all()
+    with pytest.raises(ValueError, match="feeds the predictor fasting_glucose"):
+        studies.check_outcome(studies.Study("glucose", "1558-6", 100))
+
+
+def test_shared_predictor_set_agrees_with_the_evaluation(spark, data_dir):
+    rows = {(r.outcome, r.variant): r for r in Q.compare_predictor_sets(spark, data_dir).collect()}
+    assert len(rows) == 18 and rows["obesity", "with blood pressure"].predictors == 8
+    exact = Q.evaluate_obesity_model(spark, data_dir).first()
+    assert math.isclose(rows["obesity", "shared"].roc_auc, exact.roc_auc, abs_tol=1e-6)
+    assert rows["obesity", "shared"].auc_change == 0
