@@ -38,65 +38,57 @@ NO_ID = -(1 << 63)
 _CACHED_PIECES = 600_000
 #: White space that may follow a space inside a text and then belongs to the same run.
 _SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace()]
-#: Signs that may end a piece; an apostrophe can start a token together with letters.
-_SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
-#: The letters that byte-level vocabularies use for bytes: printable ones for themselves, the rest from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_LETTERS = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once.
 
-    A byte-level tokenizer starts a new token at every space that stands
-    before a word, and between a word's letters and the signs that follow, so
-    a text may be cut there without changing its ids. Words of letters alone
-    go straight to the tokenizer's merge rules.
+    A byte-level tokenizer starts a new token at every space that stands before
+    a word, so a text may be cut there without changing its ids. New pieces are
+    encoded together, as one text, whose ids are cut at the tokens that begin
+    with a space.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self.code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        vocabulary = self._tokenizer.get_vocab()
+        self._type = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+        self.code = "H" if self._type.itemsize == 2 else "I"
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
         self._known: dict[str, bytes] = {}
-        self._signs: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, x.ids).tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, self._type) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, which all follow a space."""
-        known, signs, merge, others = self._known, self._signs, self._tokenizer.model.tokenize, []
-        for piece in pieces:
-            word = piece.rstrip(_SIGNS)
-            if not word.isalpha():
-                others.append(piece)
-                continue
-            if word not in known:
-                letters = "\u0120" + word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                known[word] = array(self.code, [token.id for token in merge(letters)]).tobytes()
-            if len(word) < len(piece):
-                end = piece[len(word) :]
-                if end not in signs:
-                    signs[end] = self._encode([end])[0]
-                known[piece] = known[word] + signs[end]
-        known.update(zip(others, self._encode([" " + piece for piece in others]), strict=True))
+        plain = [piece for piece in pieces if piece.split() == [piece]]
+        if len(plain) < len(pieces):
+            # White space inside a piece can open a token too, so these are encoded one by one.
+            spaced = list(set(pieces).difference(plain))
+            self._known.update(zip(spaced, [ids.tobytes() for ids in self._encode([" " + piece for piece in spaced])], strict=True))
+        if plain:
+            ids = np.concatenate(self._encode([" " + " ".join(plain[i : i + 512]) for i in range(0, len(plain), 512)]))
+            borders = (np.append(np.flatnonzero(self._opens[ids]), len(ids)) * self._type.itemsize).tolist()
+            data = ids.tobytes()
+            self._known.update(zip(plain, [data[i:j] for i, j in zip(borders, borders[1:])], strict=True))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
-        if len(self._known) > _CACHED_PIECES:
-            self._known.clear()
-            self._signs.clear()
         cut = []
         for text in texts:
             # Only a run of three or more white space characters can have a space that is not to be cut at.
             pieces = text.split(" ") if not any(" " + c in text for c in _SPACES) else _BEFORE_WORD.split(text)
             cut.append(pieces)
-        known = self._known
-        new = list({piece for pieces in cut for piece in pieces[1:]} - known.keys())
-        self._learn(new)
+        known, used = self._known, {piece for pieces in cut for piece in pieces[1:]}
+        if len(known) > _CACHED_PIECES:
+            # The words of the texts at hand are mostly the frequent ones.
+            known = self._known = {piece: known[piece] for piece in used if piece in known}
+        self._learn([piece for piece in used if piece not in known])
         firsts = self._encode([pieces[0] for pieces in cut])
-        return [first + b"".join(map(known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut, strict=True)]
+        return [first.tobytes() + b"".join(map(known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut, strict=True)]
 
 
 @lru_cache(maxsize=2)
