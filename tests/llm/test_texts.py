@@ -1,6 +1,7 @@
 """Document operators against brute-force versions, odd rows and empty tables included."""
 
 import collections
+import glob
 import hashlib
 import random
 import re
@@ -175,3 +176,32 @@ def test_mix_meets_targets(spark):
 @pytest.mark.parametrize("operator", [remove_repeats, near_duplicate_groups, quality_report, keep_good, mix, curriculum])
 def test_empty_table(spark, operator):
     assert operator(table(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("operator", [keep_good, curriculum, drop_near_duplicates])
+def test_own_columns_may_have_any_names(spark, operator):
+    names = ["_size", "_part", "_end", "_order", "_of", "_row", "_id", "_n", "_hash", "_text", "middle", "_model", "part", "size", "model", "lang2", "c0", "c1"]
+    docs = table(spark).where("doc_id IS NOT NULL")
+    plain = operator(docs.drop("size", "_x"))
+    clashing = operator(docs.drop("size", "_x").selectExpr("*", *[f"concat('{name}', doc_id) AS `{name}`" for name in names]))
+    assert clashing.columns == [*plain.columns, *names]
+    rows = clashing.collect()
+    assert collections.Counter((row.doc_id, row.text) for row in rows) == collections.Counter((row.doc_id, row.text) for row in plain.collect())
+    assert all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+
+
+def test_copies_add_nothing_to_the_list_of_repeats(spark):
+    rng = random.Random(11)
+    shared = sentence(rng, 150)
+    text = shared + sentence(rng, 300) + shared
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = root.removeprefix("file:")
+
+    def widest(copies):
+        docs = table(spark, [(i, text, "en", "s", "", i) for i in range(copies)] + [(999, shared, "en", "s", "", 0)])
+        before = {*glob.glob(f"{folder}/repeats-lists-*")}
+        remove_repeats(docs, 400).collect()
+        (new,) = {*glob.glob(f"{folder}/repeats-lists-*")} - before
+        return spark.read.parquet(new).selectExpr("max(size(first))").first()[0]
+
+    assert widest(3) == widest(60)
