@@ -71,23 +71,25 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     (words the mix takes, repeats counted), ``passes`` (words taken in each
     pass) and ``positions`` (the training position of each pass).
     """
-    sized = docs.withColumn("_size", word_count(F.col(f"`{text_col}`"))).withColumn("_order", F.xxhash64(F.lit(7), F.col(f"`{id_col}`")))
-    sized = sized.withColumn("_part", F.pmod(F.col("_order"), F.lit(PARTS)))
-    parts = sized.groupBy(F.col(f"`{source_col}`").alias("source"), F.col("_part").alias("part")).agg(F.sum("_size").alias("part_size"))
+    # The document travels in one column, so that its own columns may have any names.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    sized = docs.select(row.alias("_row"), F.col(f"`{id_col}`").alias("_id"), F.col(f"`{source_col}`").alias("_of"), word_count(F.col(f"`{text_col}`")).alias("_size"))
+    sized = sized.withColumn("_order", F.xxhash64(F.lit(7), "_id")).withColumn("_part", F.pmod(F.col("_order"), F.lit(PARTS)))
+    parts = sized.groupBy(F.col("_of").alias("source"), F.col("_part").alias("part")).agg(F.sum("_size").alias("part_size"))
     parts = parts.withColumn("part_start", F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))).withColumnRenamed("source", "_source")
     parts = parts.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
-    within = Window.partitionBy(F.col(f"`{source_col}`"), "_part").orderBy("_order", F.col(f"`{id_col}`"), "_size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_of", "_part").orderBy("_order", "_id", "_size").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("_end", F.sum("_size").over(within))
-    placed = placed.join(parts.select(F.struct("*").alias("_s")), F.col(f"`{source_col}`").eqNullSafe(F.col("_s.source")) & (F.col("_part") == F.col("_s.part")))
+    placed = placed.join(parts.select(F.struct("*").alias("_s")), F.col("_of").eqNullSafe(F.col("_s.source")) & (F.col("_part") == F.col("_s.part")))
     start = F.col("_s.part_start") + F.col("_end") - F.col("_size")
     size, target, whole = F.col("_s.source_size"), F.col("_s.target"), F.round("_s.target").cast("long")
     starts = [start + k * size for k in range(MOST_PASSES)]
     passes = [F.greatest(F.least(whole - s, F.col("_size")), F.lit(0)).cast("long") for s in starts]
     positions = [F.when(p > 0, time_of(F.least(s / target, F.lit(1.0)), F.col("_s.trend"))) for s, p in zip(starts, passes, strict=True)]
     place = F.struct(F.col("_size").alias("size"), size.alias("source_size"), target.alias("target"), sum(passes[1:], passes[0]).alias("taken"), F.array(*passes).alias("passes"), F.array(*positions).alias("positions"))
-    return placed.select(*(F.col(f"`{c}`") for c in docs.columns), place.alias("_mix"))
+    return placed.select(*(F.col(f"_row.`{c}`") for c in docs.columns), place.alias("_mix"))
 
 
 def curriculum(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -97,9 +99,11 @@ def curriculum(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     columns = docs.columns
     mixed = mix(docs, id_col, text_col, source_col).where("_mix.taken > 0")
-    each = mixed.withColumn("_pass", F.explode(F.arrays_zip(F.col("_mix.passes").alias("words"), F.col("_mix.positions").alias("position")))).where("_pass.words > 0")
-    text = F.col(f"`{text_col}`")
+    turns = F.explode(F.arrays_zip(F.col("_mix.passes").alias("words"), F.col("_mix.positions").alias("position")))
+    each = mixed.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), "_mix", turns.alias("_pass")).where("_pass.words > 0")
+    text = F.col(f"_row.`{text_col}`")
     words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.when(F.col("_pass.words") < F.col("_mix.size"), F.array_join(F.slice(words, F.lit(1), F.col("_pass.words").cast("int")), "")).otherwise(text)
-    ordered = each.select(*(cut.alias(c) if c == text_col else F.col(f"`{c}`") for c in columns), F.col("_pass.position").alias("_position"))
-    return ordered.repartitionByRange("_position", F.col(f"`{id_col}`")).sortWithinPartitions("_position", F.col(f"`{id_col}`")).select(*(F.col(f"`{c}`") for c in columns))
+    row = F.struct(*[(cut if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in columns])
+    ordered = each.select(row.alias("_row"), F.col("_pass.position").alias("_position"), F.col(f"_row.`{id_col}`").alias("_id"))
+    return ordered.repartitionByRange("_position", "_id").sortWithinPartitions("_position", "_id").select(*(F.col(f"_row.`{c}`") for c in columns))

@@ -296,18 +296,20 @@ def keep_good(docs: DataFrame, below: float = 3.0, above: float = 5.5, text_col:
     The texts are scored twice, first for the limits of each language and then
     to filter them where they are, so that no text is shuffled.
     """
-    texts = _read(docs.withColumn("_none", F.lit(0)), "_none", text_col, lang_col)
+    texts = _read(docs.select(F.lit(0).alias("_none"), F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")), "_none", text_col, lang_col)
     models = docs.sparkSession.sparkContext.broadcast(fit_models(texts))
     # Read from a table, so that the planner knows how small the limits are and moves them to the texts.
     bands = stored(perplexity_bands(stored(score(texts, models), "quality-measures"), below, above), "quality-limits")
-    language = F.col(f"`{lang_col}`").cast("string")
+    # Columns go by number meanwhile, so that the documents' own may have any names.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    language, text = F.col(f"c{docs.columns.index(lang_col)}").cast("string"), f"c{docs.columns.index(text_col)}"
     model = F.pmod(F.xxhash64(F.coalesce(language, F.lit(""))), F.lit(MODELS)).cast("long")
-    limited = docs.join(bands, language.eqNullSafe(F.col("band_lang")), "left").select(docs["*"], model.alias("_model"), F.col("middle").alias("_middle"), F.col("lowest").alias("_lowest"), F.col("highest").alias("_highest"))
+    limited = numbered.join(bands, language.eqNullSafe(F.col("band_lang")), "left").select(*numbered.columns, model.alias("model"), "middle", "lowest", "highest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             model, middle, lowest, highest = (x.to_numpy(zero_copy_only=False) for x in batch.columns[-4:])
-            for first, end, data, offsets in text_blocks(batch, text_col):
+            for first, end, data, offsets in text_blocks(batch, text):
                 found = measures(data, offsets, model[first:end], models.value)
                 good = (found["n_words"] >= 50) & (100 * found["n_repeat_words"] <= 50 * found["n_words"])
                 certainty = np.sqrt(np.minimum(found["n_words"], LONG_TEXT) / LONG_TEXT)
@@ -316,4 +318,4 @@ def keep_good(docs: DataFrame, below: float = 3.0, above: float = 5.5, text_col:
                 part = batch.slice(first, end - first).filter(pa.array(good))
                 yield pa.RecordBatch.from_arrays(part.columns[:-4], names=part.schema.names[:-4])
 
-    return limited.mapInArrow(run, docs.schema)
+    return limited.mapInArrow(run, numbered.schema).toDF(*docs.columns)

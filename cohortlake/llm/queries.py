@@ -64,8 +64,14 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data; ``cohortlake.pseudonym.key`` is the secret."""
-    key = spark.conf.get("cohortlake.pseudonym.key", "set cohortlake.pseudonym.key")
+    """All documents with pseudonyms for personal data.
+
+    The session's ``cohortlake.pseudonym.key`` is the secret: whoever knows it can
+    turn the pseudonyms back. Raises ``ValueError`` without one.
+    """
+    key = spark.conf.get("cohortlake.pseudonym.key", "")
+    if not key:
+        raise ValueError("set cohortlake.pseudonym.key to a secret")
     return pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -226,7 +226,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, id_col: str =
     groups = near_duplicate_groups(docs.select(row.alias("row"), text.alias("text")), shingle_words, "row", "text")
     first = groups.where(F.col("row") == F.col("component_id")).groupBy("row.id", "row.hash").agg(F.count("*").alias("n"))
     first = stored(first.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.col("n").alias("_n")), "simhash-kept")
-    kept = docs.join(first, document.eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")))
+    # The document travels in one column, so that its own columns may have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), document.alias("_of"), F.xxhash64(text).alias("_text"))
+    kept = rows.join(first, F.col("_of").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
     # Only repeated rows are brought together, so that no other text is moved for it.
     once = kept.where("_n = 1").unionByName(kept.where("_n > 1").dropDuplicates(["_id", "_hash"]))
-    return once.drop("_id", "_hash", "_n")
+    return once.select(*[F.col(f"_row.`{c}`") for c in docs.columns])
