@@ -159,9 +159,10 @@ def remove_repeats(docs: DataFrame, threshold: int = 400, id_col: str = "doc_id"
         raise ValueError(f"threshold must be at least {REACH + GRAM} bytes")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).withColumn("content", _content("text"))
     found = repeated_windows(texts, threshold)
-    # Copies of a text bring the same runs, which count once.
-    runs = found.groupBy(F.col("content").alias("of")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    lists = stored(runs.select("of", F.col("runs.first").alias("first"), F.col("runs.last").alias("last")), "repeats-lists")
+    # Copies of a text bring the same runs, which count once. Both ends fit into one number, as texts stay below 2 GB.
+    runs = found.groupBy(F.col("content").alias("of")).agg(F.collect_set(F.shiftleft("first", 32) + F.col("last")).alias("runs"))
+    first, last = F.transform("runs", lambda run: F.shiftright(run, 32)), F.transform("runs", lambda run: run.bitwiseAND(F.lit((1 << 32) - 1)))
+    lists = stored(runs.select("of", first.alias("first"), last.alias("last")), "repeats-lists")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
