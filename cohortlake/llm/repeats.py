@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.keyfilter import maybe_in
 from cohortlake.llm.shared import stored
-from cohortlake.llm.textarrays import RangeHashes, text_blocks, text_of
+from cohortlake.llm.textarrays import RangeHashes, text_blocks
 
 REACH = 256
 GRAM = 32
