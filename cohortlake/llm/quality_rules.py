@@ -1,19 +1,14 @@
 """Rules that reject poor documents, with n-gram perplexity as the last of them.
 
-The language model is a character model with modified Kneser-Ney smoothing.
-Characters fall into 32 classes, so that a model of order four has at most
-2^20 n-grams, however large the corpus is. All n-grams of all documents are
-counted: each task counts its own texts, Spark sums the counts, and the
-finished model goes to the tasks as sorted arrays of n-gram codes. Languages
-are dealt to 16 models by a hash of their name. The model's size is therefore
-bounded by 16 x 2^20 n-grams; in practice it has some 100,000 a language.
-
-Perplexity is taken per word: the mean over words of the negative
-log-probability of their characters, where one word counts for at most
-``MOST_NATS``, so that a single long key or number does not condemn a text. A
-word is read by the model of the text's language and by one of all languages,
+The language models are those of ``language_model``: they count real characters
+of all documents and read each text by models that have not seen it.
+
+Perplexity is taken per word: the negative log-probability of all characters,
+divided by the number of words with a letter or digit. So signs that stand
+alone add to it. One word counts for at most ``MOST_NATS``, so that a single
+long key or number does not condemn a text. A word is read by the model of the text's language and by one of all languages,
 and the better counts: a passage in another language is no fault.
-Each language has a lower and an upper limit, ``below`` and ``above``
+Each half of a language has a lower and an upper limit, ``below`` and ``above``
 interquartile ranges from the median of its distinct texts, so that copies of
 one text do not narrow them. Short texts vary more by chance, so their
 limits widen with the square root of their length.
@@ -27,154 +22,30 @@ and language columns are read, so other columns may have any names.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cohortlake.llm.language_model import MOST_SENT, PER_NAT, SentCosts, model_of, ngram_codes, ngram_costs, split_costs
 from cohortlake.llm.shared import stored
 from cohortlake.llm.textarrays import NON_SPACE, RangeHashes, count_per_text, mixed, text_blocks, text_of, word_spans
 
-ORDER = 4
-MOST_NATS = 25.0
+MOST_NATS = 25
 #: Words from which on chance no longer widens the limits.
 LONG_TEXT = 400
-MODELS = 16
-ALL_TEXTS = -1
-_BITS = 5
+#: ASCII letters and digits, and 128 for all other characters.
+_IS_SPOKEN = np.array([chr(c).isalnum() for c in range(128)] + [True])
+_OPEN = pa.list_(pa.struct([(name, pa.int64()) for name in ("word", "code", "own", "common")]))
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
-def _classes() -> np.ndarray:
-    """0 white space, 1-26 small letters, 27 capital, 28 digit, 29 sentence mark, 30 other sign, 31 not ASCII."""
-    classes = np.full(256, 30, np.uint8)
-    classes[~NON_SPACE] = 0
-    classes[0x61:0x7B] = np.arange(1, 27)
-    classes[0x41:0x5B] = 27
-    classes[0x30:0x3A] = 28
-    classes[np.frombuffer(b".,;:'\"()-?!/", np.uint8)] = 29
-    classes[0x80:] = 31
-    return classes
-
-
-CLASSES = _classes()
-
-
-def ngram_codes(data: np.ndarray, offsets: np.ndarray, words: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character of a word and at the one space after it; the index of its text."""
-    _, ends, word_text = words
-    used = NON_SPACE[data]
-    used[ends[ends < offsets[word_text + 1]]] = True
-    counts = count_per_text(used, offsets)
-    text = np.repeat(np.arange(len(counts)), counts)
-    classes = CLASSES[data[used]].astype(np.uint32)
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    codes = classes.copy()
-    for back in range(1, ORDER):
-        earlier = np.zeros_like(classes)
-        earlier[back:] = np.where(place[back:] >= back, classes[:-back], 0)
-        codes |= earlier << np.uint32(_BITS * back)
-    return codes, text
-
-
-@dataclass
-class KneserNey:
-    """Modified Kneser-Ney model of one group of languages, from counts of its longest n-grams.
-
-    ``codes[n]`` holds the sorted n-grams of length ``n + 1``, ``log_p[n]``
-    their log-probabilities, ``log_backoff[n]`` the weight that each leaves to
-    the shorter context when it is itself a context.
-    """
-
-    codes: list[np.ndarray] = field(default_factory=list)
-    log_p: list[np.ndarray] = field(default_factory=list)
-    log_backoff: list[np.ndarray] = field(default_factory=list)
-
-    @cached_property
-    def costs(self) -> np.ndarray:
-        """The negative log-probability of every possible longest n-gram, looked up once a process."""
-        return -self.score(np.arange(1 << _BITS * ORDER, dtype=np.uint32)).astype(np.float32)
-
-    @classmethod
-    def fit(cls, codes: np.ndarray, counts: np.ndarray) -> KneserNey:
-        grams = [(codes, counts.astype(np.float64))]
-        for n in range(ORDER - 1, 0, -1):  # below the top an n-gram counts once for each character seen before it
-            shorter, kinds = np.unique(grams[0][0] & np.uint32((1 << _BITS * n) - 1), return_counts=True)
-            grams.insert(0, (shorter, kinds.astype(np.float64)))
-        model = cls()
-        for n, (keys, count) in enumerate(grams):
-            tally = [np.count_nonzero(count == k) for k in (1, 2, 3, 4)]
-            y = tally[0] / (tally[0] + 2 * tally[1]) if tally[0] else 0.5
-            discounts = [0.0] + [min(max(k - (k + 1) * y * tally[k] / tally[k - 1], 0.1), k - 0.1) if tally[k - 1] else 0.5 for k in (1, 2, 3)]
-            taken = np.array(discounts)[np.minimum(count, 3).astype(np.int64)]
-            contexts, group = np.unique(keys >> np.uint32(_BITS), return_inverse=True)
-            total = np.bincount(group, count)
-            left = np.bincount(group, taken) / total
-            if n:
-                lower = np.exp(model.log_p[-1][np.searchsorted(model.codes[-1], keys & np.uint32((1 << _BITS * n) - 1))])
-                backoff = np.zeros(len(model.codes[-1]))
-                backoff[np.searchsorted(model.codes[-1], contexts)] = np.log(left)
-                model.log_backoff.append(backoff)
-            else:
-                lower = np.full(len(keys), 1 / (1 << _BITS))
-            model.codes.append(keys)
-            model.log_p.append(np.log((count - taken) / total[group] + left[group] * lower))
-        return model
-
-    def score(self, codes: np.ndarray, n: int = ORDER - 1) -> np.ndarray:
-        """Log-probability of the last character of each n-gram."""
-        if n < 0:
-            return np.full(len(codes), -_BITS * np.log(2))
-        keys = codes & np.uint32((1 << _BITS * (n + 1)) - 1)
-        at = np.minimum(np.searchsorted(self.codes[n], keys), len(self.codes[n]) - 1)
-        out = self.log_p[n][at]
-        new = np.flatnonzero(self.codes[n][at] != keys)
-        if len(new):
-            out[new] = self.score(codes[new], n - 1)
-            if n:
-                context = keys[new] >> np.uint32(_BITS)
-                at = np.minimum(np.searchsorted(self.codes[n - 1], context), len(self.codes[n - 1]) - 1)
-                out[new] += np.where(self.codes[n - 1][at] == context, self.log_backoff[n - 1][at], 0)
-        return out
-
-
 def _read(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    language = F.col(f"`{lang_col}`").cast("string")
-    model = F.pmod(F.xxhash64(F.coalesce(language, F.lit(""))), F.lit(MODELS)).cast("long")
-    return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), language.alias("lang"), model.alias("model"))
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Counts of all longest n-grams of the texts: ``model, code, n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            model = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, end, data, offsets in text_blocks(batch, "text"):
-                codes, text = ngram_codes(data, offsets, word_spans(data, offsets, NON_SPACE))
-                of = model[first:end][text]
-                for m in np.unique(model[first:end]).tolist():
-                    counts.setdefault(m, np.zeros(1 << _BITS * ORDER, np.int64))
-                    counts[m] += np.bincount(codes[of == m], minlength=1 << _BITS * ORDER)
-        for m, n in counts.items():
-            codes = np.flatnonzero(n)
-            yield pa.RecordBatch.from_pydict({"model": np.full(len(codes), m), "code": codes, "n": n[codes]})
-
-    return texts.select("text", "model").mapInArrow(count, "model long, code long, n long").groupBy("model", "code").agg(F.sum("n").alias("n"))
-
-
-def fit_models(texts: DataFrame) -> dict[int, KneserNey]:
-    """A model for each group of languages and one of all texts, from their n-gram counts (at most 2^20 a model)."""
-    table = count_ngrams(texts).toArrow().to_pandas()
-    together = table.groupby("code", as_index=False)["n"].sum().assign(model=ALL_TEXTS)
-    table = pd.concat([table, together]).sort_values(["model", "code"])
-    return {int(m): KneserNey.fit(x["code"].to_numpy().astype(np.uint32), x["n"].to_numpy()) for m, x in table.groupby("model")}
+    text = F.col(f"`{text_col}`")
+    return docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), model_of(F.col(f"`{lang_col}`").cast("string"), text).alias("model"))
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:
@@ -188,7 +59,29 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def measures(data: np.ndarray, offsets: np.ndarray, model_of_text: np.ndarray, models: dict[int, KneserNey]) -> dict[str, np.ndarray]:
+def word_costs(grams: np.ndarray, gram_text: np.ndarray, model_of_text: np.ndarray, costs: SentCosts) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's words with a letter or digit, the cost of all its words, and what is still open: the n-grams that ``costs`` lacks.
+
+    A word with such an n-gram is left out of the sum. Each of its open n-grams
+    comes with the number of the word and the cost of its other n-grams.
+    """
+    texts = len(model_of_text)
+    first = np.flatnonzero(((grams & np.uint64(0xFFFF)) != 0) & ((grams & np.uint64(0xFFFF0000)) == 0))
+    if not len(first):
+        return np.zeros(texts, np.int64), np.zeros(texts, np.int64), pa.array([[]] * texts, _OPEN)
+    text = gram_text[first]
+    spoken = np.logical_or.reduceat(_IS_SPOKEN[np.minimum(grams & np.uint64(0xFFFF), np.uint64(0x80))], first)
+    *found, unknown = costs.find(SentCosts.hashes(model_of_text, grams, gram_text))
+    own, common = (np.add.reduceat(x, first, dtype=np.int64) for x in found)
+    cost = np.minimum(np.minimum(own, common), MOST_NATS * PER_NAT)
+    word = np.searchsorted(first, unknown, "right") - 1
+    cost[word] = 0
+    values = pa.StructArray.from_arrays([pa.array(x) for x in (word, grams[unknown].view(np.int64), own[word], common[word])], fields=list(_OPEN.value_type))
+    ends = pa.array(np.searchsorted(gram_text[unknown], np.arange(texts + 1)).astype(np.int32))
+    return np.bincount(text[spoken], minlength=texts), np.bincount(text, cost, minlength=texts).astype(np.int64), pa.ListArray.from_arrays(ends, values, type=_OPEN)
+
+
+def measures(data: np.ndarray, offsets: np.ndarray, model_of_text: np.ndarray, costs: SentCosts) -> dict[str, np.ndarray | pa.Array]:
     """The figures that the rules look at, one for each text."""
     texts = len(offsets) - 1
     starts, ends, text = words = word_spans(data, offsets, NON_SPACE)
@@ -214,108 +107,126 @@ def measures(data: np.ndarray, offsets: np.ndarray, model_of_text: np.ndarray, m
     line_text = text_of(line_starts, offsets)
     _, first_lines = np.unique(hashes(line_starts, line_ends) ^ salt[line_text], return_index=True)
 
-    grams, gram_text = ngram_codes(data, offsets, words)
-    word_cost = np.zeros(0)
-    if len(grams):
-        first = ((grams & 31) != 0) & (((grams >> np.uint32(_BITS)) & 31) == 0)
-        first[1:] |= gram_text[1:] != gram_text[:-1]
-        first = np.flatnonzero(first)
-        cost = np.zeros(len(grams), np.float32)
-        of = model_of_text[gram_text]
-        for m in np.unique(of).tolist():  # a language without any word has no model
-            cost = np.where(of == m, models[m].costs[grams], cost)
-        common = np.add.reduceat(models[ALL_TEXTS].costs[grams], first, dtype=np.float64)
-        word_cost = np.minimum(np.minimum(np.add.reduceat(cost, first, dtype=np.float64), common), MOST_NATS)
+    n_spoken, cost, still_open = word_costs(*ngram_codes(data, offsets, words), model_of_text, costs)
     return {
         "n_words": n_words,
         "word_chars": count_per_text(NON_SPACE[data] & ((data & 0xC0) != 0x80), offsets),
         "n_symbols": count_per_text(_IS_SYMBOL[data], offsets),
         "n_dup_lines": np.bincount(line_text, minlength=texts) - np.bincount(line_text[first_lines], minlength=texts),
         "n_repeat_words": np.bincount(text[repeat], minlength=texts),
-        "log_perplexity": np.bincount(text, word_cost, minlength=texts) / np.maximum(n_words, 1),
         "text_hash": hashes(offsets[:-1], offsets[1:]).view(np.int64),
+        "n_spoken": n_spoken,
+        "cost": cost,
+        "open": still_open,
     }
 
 
-_MEASURES = "id {id}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, text_hash long"
+_MEASURES = "id {id}, model long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, text_hash long, n_spoken long, cost long, open array<struct<word: long, code: long, own: long, common: long>>"
+
 
+def base_failed() -> Column:
+    """Under 50 words, or more than half the words in repeated three-word windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
-def score(texts: DataFrame, models: Broadcast) -> DataFrame:
-    """All measures of each text, and ``base_failed``."""
 
+def _measured(texts: DataFrame, costs: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            model = batch.column(3).to_numpy(zero_copy_only=False)
+            model = batch.column(2).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_blocks(batch, "text"):
                 part = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_pydict({"id": part.column(0), "lang": part.column(2), **measures(data, offsets, model[first:end], models.value)})
+                yield pa.RecordBatch.from_pydict({"id": part.column(0), "model": part.column(2), **measures(data, offsets, model[first:end], costs.value)})
 
-    out = texts.mapInArrow(run, _MEASURES.format(id=texts.schema["id"].dataType.simpleString()))
-    return out.withColumn("base_failed", base_failed())
+    return texts.mapInArrow(run, _MEASURES.format(id=texts.schema["id"].dataType.simpleString()))
 
 
-def base_failed():
-    """Under 50 words, or more than half the words in repeated three-word windows."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+def _open_costs(measured: DataFrame, rare: DataFrame) -> DataFrame:
+    """What the words with rare n-grams add to the cost of each distinct text: ``of_hash, of_model, more``."""
+    texts = measured.where(F.size("open") > 0).groupBy("text_hash", "model").agg(F.any_value("open").alias("open"))
+    grams = texts.select("text_hash", "model", F.inline("open"))
+    costs = rare.select(F.col("model").alias("of"), F.col("code").alias("rare_code"), F.col("own").alias("rare_own"), F.col("common").alias("rare_common"))
+    words = grams.join(costs, (F.col("model") == F.col("of")) & (F.col("code") == F.col("rare_code"))).groupBy("text_hash", "model", "word")
+    own, common = (F.any_value(x) + F.sum(f"rare_{x}") for x in ("own", "common"))
+    cost = words.agg(F.least(own, common, F.lit(MOST_NATS * PER_NAT)).alias("cost"))
+    return cost.groupBy(F.col("text_hash").alias("of_hash"), F.col("model").alias("of_model")).agg(F.sum("cost").alias("more"))
+
 
+def score(texts: DataFrame, costs: Broadcast, rare: DataFrame) -> DataFrame:
+    """All measures of each text, and ``base_failed``; ``whole`` tells whether its cost needed no rare n-grams."""
+    measured = stored(_measured(texts, costs), "quality-measures")
+    more = stored(_open_costs(measured, rare), "quality-rare")
+    together = measured.join(more, (F.col("text_hash") == F.col("of_hash")) & (F.col("model") == F.col("of_model")), "left")
+    nats = (F.col("cost") + F.coalesce("more", F.lit(0))) / PER_NAT / F.greatest("n_spoken", F.lit(1))
+    return together.select(*measured.columns[:-3], nats.alias("log_perplexity"), (F.size("open") == 0).alias("whole"), base_failed().alias("base_failed"))
 
-def _certainty():
+
+def _certainty() -> Column:
     return F.sqrt(F.least(F.col("n_words"), F.lit(LONG_TEXT)) / LONG_TEXT)
 
 
 def perplexity_bands(scored: DataFrame, below: float, above: float) -> DataFrame:
-    """Each language's median log-perplexity and how far under and over it a long text may lie, from all distinct texts that pass the base rules."""
-    good = scored.where("NOT base_failed").groupBy("lang", "text_hash").agg(F.min("n_words").alias("n_words"), F.min("log_perplexity").alias("log_perplexity"))
-    middle = good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("middle")).withColumnRenamed("lang", "middle_lang")
+    """The median log-perplexity of each half of a language and how far under and over it a long text may lie, from all distinct texts that pass the base rules."""
+    good = scored.where("NOT base_failed").groupBy("model", "text_hash").agg(F.min("n_words").alias("n_words"), F.min("log_perplexity").alias("log_perplexity"))
+    middle = good.groupBy(F.col("model").alias("middle_of")).agg(F.percentile_approx("log_perplexity", 0.5, 10000).alias("middle"))
     distance = (F.col("log_perplexity") - F.col("middle")) * _certainty()
-    quartiles = F.percentile_approx(distance, [0.25, 0.75], 10000)
-    together = good.join(middle, F.col("lang").eqNullSafe(F.col("middle_lang")))
-    bands = together.groupBy(F.col("lang").alias("band_lang"), "middle").agg(quartiles.alias("q"))
+    bands = good.join(middle, F.col("model") == F.col("middle_of")).groupBy(F.col("model").alias("band_of"), "middle").agg(F.percentile_approx(distance, [0.25, 0.75], 10000).alias("q"))
     width = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.02))
-    return bands.select("band_lang", "middle", (-below * width).alias("lowest"), (above * width).alias("highest"))
+    return bands.select("band_of", "middle", (-below * width).alias("lowest"), (above * width).alias("highest"))
 
 
-def _same_language(band: DataFrame):
-    return F.col("lang").eqNullSafe(band["band_lang"])
+def _judged(texts: DataFrame, below: float, above: float, most_sent: int) -> tuple[DataFrame, DataFrame, Broadcast]:
+    """Every text's measures and verdict (``kept``), the limits, and the costs that were sent to the tasks."""
+    sent, rare = split_costs(ngram_costs(texts), most_sent)
+    costs = texts.sparkSession.sparkContext.broadcast(sent)
+    scored = score(texts, costs, rare)
+    # Read from a table, so that the planner knows how small the limits are and moves them to the texts.
+    bands = stored(perplexity_bands(scored, below, above), "quality-limits")
+    within = F.coalesce(((F.col("log_perplexity") - F.col("middle")) * _certainty()).between(F.col("lowest"), F.col("highest")), F.lit(False))
+    return scored.join(bands, F.col("model") == F.col("band_of"), "left").withColumn("kept", ~F.col("base_failed") & within), bands, costs
 
 
-def quality_report(docs: DataFrame, below: float = 3.0, above: float = 5.5, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def quality_report(
+    docs: DataFrame, below: float = 3.0, above: float = 5.5, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_sent: int = MOST_SENT
+) -> DataFrame:
     """The measures and the verdict (``kept``) of each document."""
-    texts = _read(docs, id_col, text_col, lang_col)
-    models = docs.sparkSession.sparkContext.broadcast(fit_models(texts))
-    scored = stored(score(texts, models), "quality-measures")
-    bands = perplexity_bands(scored, below, above)
-    within = F.coalesce(((F.col("log_perplexity") - F.col("middle")) * _certainty()).between(F.col("lowest"), F.col("highest")), F.lit(False))
-    judged = scored.join(bands, _same_language(bands), "left").withColumn("kept", ~F.col("base_failed") & within)
-    return judged.drop("band_lang", "text_hash").withColumnRenamed("id", id_col)
+    judged, _, _ = _judged(_read(docs, id_col, text_col, lang_col), below, above, most_sent)
+    return judged.drop("band_of", "text_hash", "model", "whole").withColumnRenamed("id", id_col)
 
 
-def keep_good(docs: DataFrame, below: float = 3.0, above: float = 5.5, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def keep_good(docs: DataFrame, below: float = 3.0, above: float = 5.5, text_col: str = "text", lang_col: str = "lang", most_sent: int = MOST_SENT) -> DataFrame:
     """The documents that pass all rules, with all their columns.
 
     The texts are scored twice, first for the limits of each language and then
-    to filter them where they are, so that no text is shuffled.
+    to filter them where they are. Only texts with rare n-grams are moved, to
+    meet their verdicts.
     """
     texts = _read(docs.select(F.lit(0).alias("_none"), F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")), "_none", text_col, lang_col)
-    models = docs.sparkSession.sparkContext.broadcast(fit_models(texts))
-    # Read from a table, so that the planner knows how small the limits are and moves them to the texts.
-    bands = stored(perplexity_bands(stored(score(texts, models), "quality-measures"), below, above), "quality-limits")
+    judged, bands, costs = _judged(texts, below, above, most_sent)
     # Columns go by number meanwhile, so that the documents' own may have any names.
     numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
-    language, text = F.col(f"c{docs.columns.index(lang_col)}").cast("string"), f"c{docs.columns.index(text_col)}"
-    model = F.pmod(F.xxhash64(F.coalesce(language, F.lit(""))), F.lit(MODELS)).cast("long")
-    limited = numbered.join(bands, language.eqNullSafe(F.col("band_lang")), "left").select(*numbered.columns, model.alias("model"), "middle", "lowest", "highest")
+    names, text = numbered.columns, f"c{docs.columns.index(text_col)}"
+    model = model_of(F.col(f"c{docs.columns.index(lang_col)}").cast("string"), F.col(text))
+    limited = numbered.withColumn("model", model).join(bands, F.col("model") == F.col("band_of"), "left").select(*names, "model", "middle", "lowest", "highest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             model, middle, lowest, highest = (x.to_numpy(zero_copy_only=False) for x in batch.columns[-4:])
             for first, end, data, offsets in text_blocks(batch, text):
-                found = measures(data, offsets, model[first:end], models.value)
-                good = (found["n_words"] >= 50) & (100 * found["n_repeat_words"] <= 50 * found["n_words"])
-                certainty = np.sqrt(np.minimum(found["n_words"], LONG_TEXT) / LONG_TEXT)
-                distance = (found["log_perplexity"] - middle[first:end]) * certainty
-                good &= (distance >= lowest[first:end]) & (distance <= highest[first:end])
-                part = batch.slice(first, end - first).filter(pa.array(good))
-                yield pa.RecordBatch.from_arrays(part.columns[:-4], names=part.schema.names[:-4])
-
-    return limited.mapInArrow(run, numbered.schema).toDF(*docs.columns)
+                found = measures(data, offsets, model[first:end], costs.value)
+                n_words = found["n_words"]
+                good = (n_words >= 50) & (100 * found["n_repeat_words"] <= 50 * n_words)
+                distance = (found["cost"] / PER_NAT / np.maximum(found["n_spoken"], 1) - middle[first:end]) * np.sqrt(np.minimum(n_words, LONG_TEXT) / LONG_TEXT)
+                whole = np.diff(found["open"].offsets.to_numpy()) == 0
+                good &= ~whole | ((distance >= lowest[first:end]) & (distance <= highest[first:end]))
+                part = batch.slice(first, end - first)
+                columns = [*part.columns[:-3], pa.array(found["text_hash"]), pa.array(whole)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, "model", "text_hash", "whole"]).filter(pa.array(good))
+
+    columns = StructType([*numbered.schema, *StructType.fromDDL("model long, text_hash long, whole boolean")])
+    passed = limited.mapInArrow(run, columns)
+    settled = passed.where("whole").select(*names)
+    if judged.where("NOT whole").isEmpty():
+        return settled.toDF(*docs.columns)
+    good = judged.where("kept AND NOT whole").select(F.col("text_hash").alias("good_hash"), F.col("model").alias("good_of")).distinct()
+    rest = passed.where("NOT whole").join(good, (F.col("text_hash") == F.col("good_hash")) & (F.col("model") == F.col("good_of")), "left_semi")
+    return settled.union(rest.select(*names)).toDF(*docs.columns)
