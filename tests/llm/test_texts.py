@@ -9,12 +9,15 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from cohortlake.llm import mixing
 from cohortlake.llm.components import connected_components
 from cohortlake.llm.decontamination import benchmark_matches, remove_contaminated
-from cohortlake.llm.mixing import curriculum, mix
+from cohortlake.llm.mixing import curriculum, mix, mix_report
 from cohortlake.llm.quality_rules import keep_good, quality_report
 from cohortlake.llm.repeats import remove_repeats
+from cohortlake.llm.shared import stored
 from cohortlake.llm.simhash import drop_near_duplicates, near_duplicate_groups, search_keys
 from tests.llm.rows import corpus, sentence, table
 
@@ -173,7 +176,22 @@ def test_mix_meets_targets(spark):
     assert sum(len(WORD.findall(row.text)) for row in curriculum(table(spark)).collect()) == taken
 
 
-@pytest.mark.parametrize("operator", [remove_repeats, near_duplicate_groups, quality_report, keep_good, mix, curriculum])
+def test_mix_report_counts_the_written_texts(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(mixing, "stored", lambda df, purpose: written.append(stored(df, purpose)) or written[-1])
+    report = mix_report(table(spark)).collect()
+    words = collections.Counter()
+    for row in written[0].collect():
+        words[row["_row"]["doc_id"]] += len(WORD.findall(row["_row"]["text"] or ""))
+    taken = collections.Counter()
+    for row in report:
+        taken[row.doc_id] += row.taken
+    assert len(report) == len(corpus()) and taken == words
+    expected = mix(table(spark)).select("doc_id", "_mix.size", "_mix.source_size", "_mix.target", "_mix.taken", F.array_min("_mix.positions"))
+    assert collections.Counter(map(tuple, report)) == collections.Counter(map(tuple, expected.collect()))
+
+
+@pytest.mark.parametrize("operator", [remove_repeats, near_duplicate_groups, quality_report, keep_good, mix, curriculum, mix_report])
 def test_empty_table(spark, operator):
     assert operator(table(spark, [])).collect() == []
 
