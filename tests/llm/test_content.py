@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cohortlake.llm.extraction import extract_text
+from cohortlake.llm.extraction import extract_text, unshared
 from cohortlake.llm.pseudonyms import luhn_sum, permuted_digits, pseudonymise
 from cohortlake.llm.weak_labels import classify
 from tests.llm.rows import sentence, table
@@ -37,6 +37,26 @@ def test_frame_of_pages_that_differ_in_the_query_string(spark):
             spark.conf.set(name, value)
 
 
+def test_articles_lose_what_every_page_repeats_outside_their_text(spark):
+    article = "<body><div>Top</div><article><div>Filed under: news</div><h1>Title</h1><p>Own text {}</p><p>Both say this.</p><div>Own caption {}</div><div>Tell a friend</div></article></body>"
+    pages = [(i, f"http://h/{i}", article.format(i, i)) for i in range(5)] + [(9, "http://h/2a", "<div>Top</div><p>No article</p>"), (10, "http://other/", article.format(1, 1))]
+    found = {row.page_id: row.text for row in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title Own text {i} Both say this. Own caption {i}" for i in range(5)} | {9: "Top No article", 10: "Filed under: news Title Own text 1 Both say this. Own caption 1 Tell a friend"}
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(5)
+    for _ in range(400):
+        a, b = ([rng.choice("abcde") for _ in range(rng.randrange(12))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        shared = [x for x, own in zip(a, unshared(a, b), strict=True) if not own]
+        rest = iter(b)
+        assert len(shared) == best[-1][-1] and all(x in rest for x in shared)
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     texts = ["card 4111 1111 1111 1111.", "again 4111-1111-1111-1111", "wrong 4111 1111 1111 1112", "on 2001-02-28 and 31.02.2001", "mail jo.doe@example.com, ip 10.0.0.1", "password=abc123def", "call +1 (555) 123-4567", None, "", "plain 12 words"]
     frame = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
