@@ -19,7 +19,8 @@ from cohortlake.operators.ids import with_row_ids
 from cohortlake.plans import models as M
 from cohortlake.schemas import BRONZE_TABLES
 from cohortlake.sources import ndjson
-from cohortlake.sources.buckets import FEWEST, Change
+from cohortlake.sources.buckets import Change, buckets_for
+from cohortlake.sources.files import size_of
 from cohortlake.sources.tables import BronzeTables, Lakehouse, MergedTables
 from cohortlake.spec import DEFAULT_SPEC, MODELLED_TYPES, StudySpec
 
@@ -359,7 +360,7 @@ def stage_batch(spark: SparkSession, change: Change, bronze: BronzeTables, lines
         name = lake.merged_name(table)
         base, merged = bronze.path(table), isinstance(bronze, MergedTables)
         if merged and bronze.lake != lake:
-            change.create(name, bronze.resource(spark, rt), ["id"], FEWEST, base=base)
+            change.create(name, bronze.resource(spark, rt), ["id"], buckets_for(size_of(spark, base)), base=base)
         elif not (merged and change.current(name, base)):
             change.start(name, base, bronze.resource(spark, rt).schema, ["id"])
         offered = change.touched(name, latest.where(F.col("resource_type") == rt))

@@ -16,16 +16,19 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.sources.files import content_tag, filesystem, size_of
 
-#: Tables get about one bucket for so many bytes, within these bounds.
-BUCKET_BYTES, FEWEST, MOST = 64 << 20, 8, 1 << 14
-_FOLDER = "hash_bucket"
+#: Tables get about one bucket for so many bytes, within these bounds. A task sorts whole buckets, and nested
+#: rows take 20 to 30 times their size in Parquet there.
+BUCKET_BYTES, FEWEST, MOST = 8 << 20, 8, 1 << 16
+BUCKET = "hash_bucket"
 
 
 def bucket_of(key: list[str], buckets: int) -> Column:
@@ -33,6 +36,11 @@ def bucket_of(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
 
 
+def buckets_for(size: int | None) -> int:
+    """How many buckets suit a table of so many bytes."""
+    return min(max(-(-(size or 0) // BUCKET_BYTES), FEWEST), MOST)
+
+
 class BucketStore:
     """All bucketed tables below one folder, as of the latest manifest."""
 
@@ -85,7 +93,7 @@ class Change:
     def start(self, name: str, base: str, schema: StructType, key: list[str], buckets: int | None = None) -> None:
         """Begin a table as the Parquet table at ``base``, or empty where there is none, in place of any earlier one."""
         size = size_of(self._spark, base)
-        count = buckets or min(max(-(-(size or 0) // BUCKET_BYTES), FEWEST), MOST)
+        count = buckets or buckets_for(size)
         self._tables[name] = {"key": key, "buckets": count, "schema": schema.json(), "base": None if size is None else base,
                               "tag": content_tag(self._spark, base), "files": {}}
 
@@ -94,7 +102,7 @@ class Change:
 
         ``base``: the path of a table that this one continues, see :meth:`current`.
         """
-        schema = rows.drop(*hidden).schema
+        schema = rows.drop(*hidden, BUCKET).schema
         self._tables[name] = {"key": key, "buckets": buckets, "schema": schema.json(), "base": None,
                               "tag": content_tag(self._spark, base) if base else "", "files": {}}
         self.replace(name, rows, range(buckets), hidden)
@@ -104,7 +112,7 @@ class Change:
         table = self._tables[name]
         schema = StructType.fromJson(json.loads(table["schema"]))
         wanted = None if buckets is None else set(buckets)
-        paths = [f"{folder}/{_FOLDER}={b}" for b, folder in table["files"].items() if folder and (wanted is None or int(b) in wanted)]
+        paths = [f"{folder}/{BUCKET}={b}" for b, folder in table["files"].items() if folder and (wanted is None or int(b) in wanted)]
         rows = self._spark.read.schema(schema).parquet(*paths) if paths else None
         rest = set(range(table["buckets"])) - {int(b) for b in table["files"]}
         rest = rest if wanted is None else rest & wanted
@@ -121,26 +129,41 @@ class Change:
         return sorted(row[0] for row in keys.select(bucket_of(table["key"], table["buckets"])).distinct().collect())
 
     def replace(self, name: str, rows: DataFrame, buckets, hidden: tuple[str, ...] = ()) -> None:
-        """Give some buckets new content. ``rows`` may be read from this table; they must belong to these buckets."""
+        """Give some buckets new content. ``rows`` may be read from this table; they must belong to these buckets.
+
+        Rows with a column ``hash_bucket`` are taken to lie together by it already, and are not shuffled again.
+        """
         table = self._tables[name]
         if not len(buckets):
             return
         folder = f"{self._root}/{name}/{self._version + 1:012d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.withColumn(_FOLDER, bucket_of(table["key"], table["buckets"])).drop(*hidden)
-        placed.repartition(_FOLDER).write.partitionBy(_FOLDER).parquet(folder)
+        if BUCKET not in rows.columns:
+            rows = rows.withColumn(BUCKET, bucket_of(table["key"], table["buckets"])).repartition(4 * len(buckets), BUCKET)
+        rows.drop(*hidden).write.option("compression", "zstd").partitionBy(BUCKET).parquet(folder)
         fs, path = filesystem(self._spark, folder)
-        written = {status.getPath().getName().removeprefix(f"{_FOLDER}=") for status in fs.listStatus(path)}
+        written = {status.getPath().getName().removeprefix(f"{BUCKET}=") for status in fs.listStatus(path)}
         table["files"] |= {str(b): folder if str(b) in written else None for b in buckets}
 
     def merge(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Put ``rows`` in place of all rows with one of the ``keys``; both should be stored tables.
+        """Put ``rows`` in place of all rows with one of the ``keys``.
 
-        The planner then knows their size, and stored rows are not shuffled for a small change.
+        Stored rows, keys and new rows meet in their bucket, so each stored row is shuffled and sorted once,
+        however large the change is.
         """
-        key = self._tables[name]["key"]
+        key, count = self._tables[name]["key"], self._tables[name]["buckets"]
         buckets = self.touched(name, keys)
+        if not buckets:
+            return
         stored = self.read(name, buckets)
-        self.replace(name, stored.join(keys.select(*key), key, "left_anti").select(*stored.columns).unionByName(rows), buckets)
+        sides = [side.withColumn("__side", F.lit(i)) for i, side in enumerate((keys.select(*key), stored, rows.select(*stored.columns)))]
+        met = sides[0].unionByName(sides[1], allowMissingColumns=True).unionByName(sides[2])
+        # More tasks than buckets, so that few tasks get several of them.
+        met = met.withColumn(BUCKET, bucket_of(key, count)).repartition(4 * len(buckets), BUCKET)
+        # Keys sort first. A key with a NULL equals no other.
+        same = Window.partitionBy(BUCKET, *key).orderBy("__side").rowsBetween(Window.unboundedPreceding, 0)
+        replaced = (F.min("__side").over(same) == 0) & reduce(and_, [F.col(c).isNotNull() for c in key])
+        kept = met.withColumn("__replaced", replaced).where((F.col("__side") == 2) | ((F.col("__side") == 1) & ~F.col("__replaced")))
+        self.replace(name, kept.select(*stored.columns, BUCKET), buckets)
 
     def commit(self) -> None:
         """Make the change visible. Raises ``RuntimeError`` if another change came first."""
@@ -161,7 +184,7 @@ class Change:
         for b, folder in table["files"].items():
             if folder:
                 folders.setdefault(folder, []).append(b)
-        parts = [f"SELECT {columns} FROM parquet.`{folder}/{_FOLDER}={{{','.join(numbers)}}}`" for folder, numbers in folders.items()]
+        parts = [f"SELECT {columns} FROM parquet.`{folder}/{BUCKET}={{{','.join(numbers)}}}`" for folder, numbers in folders.items()]
         if table["base"] and len(table["files"]) < table["buckets"]:
             place = f"pmod(xxhash64({', '.join(table['key'])}), {table['buckets']})"
             others = f" WHERE {place} NOT IN ({', '.join(table['files'])})" if table["files"] else ""

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from cohortlake.operators import cohort, omop
 from cohortlake.plans import jobs, updates
+from cohortlake.sources import buckets
+from cohortlake.sources.files import size_of
 from cohortlake.sources.tables import BronzeTables, Lakehouse
 
 LINES = "source_file string, line_number long, line string"
@@ -55,3 +57,29 @@ def test_tables_follow_batches_like_a_full_rebuild(spark, data_root, scratch):
         assert _same(stored.drop(f"{table}_id"), rows.drop("id")), table
         ids = stored.select(F.count("*"), F.count_distinct(f"{table}_id"), F.min(f"{table}_id")).first()
         assert ids[0] == ids[1] and ids[2] >= 1
+
+
+def test_a_merge_replaces_by_key_and_shuffles_stored_rows_once(spark, scratch, monkeypatch):
+    table, lake = f"{scratch}/stored", Lakehouse(f"{scratch}/lake")
+    spark.range(4000).selectExpr("IF(id % 1000 = 0, NULL, CAST(id AS string)) AS id", "repeat(uuid(), 20) AS text").write.parquet(table)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", size_of(spark, table) // 40)
+    change = lake.store.change(spark)
+    change.start("t", table, spark.read.parquet(table).schema, ["id"])
+    assert change.buckets("t") >= 40  # a task holds a few buckets, so their size must not grow with the table
+    new = spark.createDataFrame([("5", "new"), ("5", "twice"), (None, "none"), ("added", "x")], "id string, text string")
+    keys = spark.range(2000).selectExpr("CAST(id AS string) AS id").unionByName(new.select("id"))
+    plans = []
+    replace = buckets.Change.replace
+    monkeypatch.setattr(buckets.Change, "replace", lambda self, name, rows, *rest: (plans.append(rows), replace(self, name, rows, *rest)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        change.merge("t", new, keys)
+        plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange") == 1
+    found = change.read("t").collect()
+    assert sorted(row.text for row in found if len(row.text) < 10) == ["new", "none", "twice", "x"]
+    assert sorted(int(row.id) for row in found if row.id and len(row.text) > 10) == [i for i in range(2000, 4000) if i % 1000]
+    assert sum(row.id is None for row in found) == 5
