@@ -66,13 +66,14 @@ def with_row_ids(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def with_bucket_ids(df: DataFrame, key: str, name: str, bucket: Column, buckets: int) -> DataFrame:
+def with_bucket_ids(df: DataFrame, key: str, name: str, bucket: Column, buckets: int, bucket_name: str) -> DataFrame:
     """Prepend column ``name`` with unique positive ids that depend on a row's own bucket alone.
 
     The n-th row of bucket b, by ``key``, gets ``(n - 1) * buckets + b + 1``. A
     change in one bucket therefore leaves the ids in all others as they are.
-    Ids have small gaps where buckets differ in size.
+    Ids have small gaps where buckets differ in size. The bucket is appended as
+    ``bucket_name``, and the rows of a bucket lie together.
     """
-    within = Window.partitionBy("__b").orderBy(key)
-    place = (F.row_number().over(within).cast("long") - 1) * F.lit(buckets) + F.col("__b") + 1
-    return df.withColumn("__b", bucket).select(place.alias(name), *df.columns)
+    within = Window.partitionBy(bucket_name).orderBy(key)
+    place = (F.row_number().over(within).cast("long") - 1) * F.lit(buckets) + F.col(bucket_name) + 1
+    return df.withColumn(bucket_name, bucket).select(place.alias(name), *df.columns, bucket_name)

@@ -19,7 +19,7 @@ from cohortlake.operators import cohort, omop
 from cohortlake.operators.ids import with_bucket_ids
 from cohortlake.plans.jobs import stage_batch
 from cohortlake.schemas import BRONZE_TABLES
-from cohortlake.sources.buckets import Change, bucket_of
+from cohortlake.sources.buckets import BUCKET, Change, bucket_of
 from cohortlake.sources.tables import BronzeTables, Lakehouse, MergedTables
 from cohortlake.spec import DEFAULT_SPEC, MODELLED_TYPES, StudySpec
 
@@ -46,7 +46,7 @@ def _silver_rows(change: Change, lake: Lakehouse, resource_type: str, buckets: l
     source = lake.merged_name(BRONZE_TABLES[resource_type])
     table, project = SILVER[resource_type]
     rows, count = project(change.read(source, buckets)), change.buckets(source)
-    return rows if table == "person" else with_bucket_ids(rows, "id", f"{table}_id", bucket_of(["id"], count), count)
+    return rows if table == "person" else with_bucket_ids(rows, "id", f"{table}_id", bucket_of(["id"], count), count, BUCKET)
 
 
 def _gold_rows(change: Change, spec: StudySpec, persons: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -62,7 +62,7 @@ def _gold_rows(change: Change, spec: StudySpec, persons: DataFrame | None = None
 
 
 def _numbered_periods(periods: DataFrame, buckets: int) -> DataFrame:
-    return with_bucket_ids(periods, "person_id", "observation_period_id", bucket_of(["person_id"], buckets), buckets)
+    return with_bucket_ids(periods, "person_id", "observation_period_id", bucket_of(["person_id"], buckets), buckets, BUCKET)
 
 
 def build_study_tables(spark: SparkSession, bronze: BronzeTables, lake: Lakehouse, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
