@@ -16,6 +16,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
@@ -36,6 +37,15 @@ def bucket_of(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
 
 
+def gather(rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+    """Rows with a column ``hash_bucket``, shuffled so that each bucket lies in one task.
+
+    A change to a quarter of the buckets or more gets one task for each, so no
+    task sorts several; a smaller one may put a few together.
+    """
+    return rows.repartitionById(min(4 * len(buckets), max(buckets) + 1), BUCKET)
+
+
 def buckets_for(size: int | None) -> int:
     """How many buckets suit a table of so many bytes."""
     return min(max(-(-(size or 0) // BUCKET_BYTES), FEWEST), MOST)
@@ -138,7 +148,7 @@ class Change:
             return
         folder = f"{self._root}/{name}/{self._version + 1:012d}-{uuid.uuid4().hex[:8]}"
         if BUCKET not in rows.columns:
-            rows = rows.withColumn(BUCKET, bucket_of(table["key"], table["buckets"])).repartition(4 * len(buckets), BUCKET)
+            rows = gather(rows.withColumn(BUCKET, bucket_of(table["key"], table["buckets"])), buckets)
         rows.drop(*hidden).write.option("compression", "zstd").partitionBy(BUCKET).parquet(folder)
         fs, path = filesystem(self._spark, folder)
         written = {status.getPath().getName().removeprefix(f"{BUCKET}=") for status in fs.listStatus(path)}
@@ -157,8 +167,7 @@ class Change:
         stored = self.read(name, buckets)
         sides = [side.withColumn("__side", F.lit(i)) for i, side in enumerate((keys.select(*key), stored, rows.select(*stored.columns)))]
         met = sides[0].unionByName(sides[1], allowMissingColumns=True).unionByName(sides[2])
-        # More tasks than buckets, so that few tasks get several of them.
-        met = met.withColumn(BUCKET, bucket_of(key, count)).repartition(4 * len(buckets), BUCKET)
+        met = gather(met.withColumn(BUCKET, bucket_of(key, count)), buckets)
         # Keys sort first. A key with a NULL equals no other.
         same = Window.partitionBy(BUCKET, *key).orderBy("__side").rowsBetween(Window.unboundedPreceding, 0)
         replaced = (F.min("__side").over(same) == 0) & reduce(and_, [F.col(c).isNotNull() for c in key])

@@ -83,3 +83,16 @@ def test_a_merge_replaces_by_key_and_shuffles_stored_rows_once(spark, scratch, m
     assert sorted(row.text for row in found if len(row.text) < 10) == ["new", "none", "twice", "x"]
     assert sorted(int(row.id) for row in found if row.id and len(row.text) > 10) == [i for i in range(2000, 4000) if i % 1000]
     assert sum(row.id is None for row in found) == 5
+
+
+def test_a_merge_of_many_buckets_gives_each_its_own_task(spark, scratch, monkeypatch):
+    table, lake = f"{scratch}/stored", Lakehouse(f"{scratch}/lake")
+    spark.range(4000).selectExpr("CAST(id AS string) AS id").write.parquet(table)
+    change = lake.store.change(spark)
+    change.start("t", table, spark.read.parquet(table).schema, ["id"], 60)
+    met = []
+    monkeypatch.setattr(buckets.Change, "replace", lambda self, name, rows, *rest: met.append(rows))
+    stored = spark.read.parquet(table)
+    change.merge("t", stored, stored)
+    tasks = met[0].groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(buckets.BUCKET).alias("n")).collect()
+    assert len(tasks) == 60 and {task.n for task in tasks} == {1}
