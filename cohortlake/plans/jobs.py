@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.llm.keyfilter import may_be_in, maybe_in
 from cohortlake.operators import cohort, concepts, omop, outcomes, quality, reports
 from cohortlake.operators.ids import with_row_ids
 from cohortlake.plans import models as M
@@ -309,19 +310,25 @@ def merge_winners(stored: DataFrame, latest_batch: DataFrame, resource_type: str
     """Batch resources of one type, in the stored shape, that are new or newer than their stored row.
 
     A stored row wins ties and wins against batch lines without a parseable
-    ``lastUpdated``. Only ids and instants of the stored side take part.
+    ``lastUpdated``. Only ids and instants of the stored side take part, and
+    few but those of resources in the batch are shuffled.
     """
     batch = latest_batch.where(F.col("resource_type") == resource_type)
     offered = batch.select("id", _instant("last_updated").alias("__offered"))
-    held = stored.select("id", _instant("meta.lastUpdated").alias("__held"))
+    held = maybe_in(stored.select("id", _instant("meta.lastUpdated").alias("__held")), F.col("id"), offered.select("id"))
     beaten = held.join(offered, "id").where(F.col("__held") >= F.col("__offered")).select("id")
     return ndjson.to_bronze(batch.join(beaten, "id", "left_anti"), resource_type).select(*stored.columns)
 
 
 def merge_provenance(merged: DataFrame, winners: DataFrame, resource_type: str) -> DataFrame:
-    """``(resource_type, id, last_updated, source)`` of each resource in a merged table."""
+    """``(resource_type, id, last_updated, source)`` of each resource in a merged table.
+
+    Only rows that may come from the batch are joined with it; the others stay unshuffled.
+    """
+    rows = may_be_in(merged.select("id", F.col("meta.lastUpdated").alias("last_updated")), F.col("id"), winners.select("id"), "__maybe")
     from_batch = winners.select("id", F.lit("batch").alias("__from"))
-    return merged.select("id", F.col("meta.lastUpdated").alias("last_updated")).join(from_batch, "id", "left").select(
+    stored = rows.where(~F.col("__maybe")).withColumn("__from", F.lit("stored"))
+    return rows.where("__maybe").join(from_batch, "id", "left").unionByName(stored).select(
         F.lit(resource_type).alias("resource_type"), "id", "last_updated",
         F.coalesce("__from", F.lit("stored")).alias("source"))
 

@@ -76,7 +76,7 @@ class Lakehouse:
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
         """Replace table ``layer.name`` with ``df`` (the layer folder is created if missing)."""
         path = self.path(layer, name)
-        w = df.write.mode("overwrite")
+        w = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)

@@ -164,6 +164,17 @@ def test_batches_build_on_one_another(spark, scratch):
     assert spark.table("m_raw.fhir_patient_merged").count() == 6
 
 
+def test_a_merge_joins_only_stored_rows_that_may_be_in_the_batch(spark, monkeypatch):
+    stored = spark.range(20_000).selectExpr("IF(id < 3, NULL, CAST(id AS string)) AS id", "named_struct('lastUpdated', TIMESTAMP '2025-01-01') AS meta")
+    winners = spark.range(100, 110).selectExpr("CAST(id AS string) AS id")
+    joined, join = [], type(stored).join
+    monkeypatch.setattr(type(stored), "join", lambda self, other, *rest: (joined.append(self) if isinstance(rest[0], str) else None, join(self, other, *rest))[1])
+    rows = jobs.merge_provenance(stored, winners, "Patient").collect()
+    assert len(joined) == 1 and 10 <= joined[0].count() < 100
+    assert sorted(row.id for row in rows if row.source == "batch") == [str(i) for i in range(100, 110)]
+    assert len(rows) == 20_000 and sum(row.id is None and row.source == "stored" for row in rows) == 3
+
+
 def _files(folder):
     return {os.path.join(at, name): os.stat(os.path.join(at, name)).st_mtime_ns for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
 
