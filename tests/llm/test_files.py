@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from cohortlake.llm.mixing import curriculum
 from cohortlake.llm.shared import stored
-from cohortlake.llm.tokens import open_shard, read_tokens, write_tokens
+from cohortlake.llm.tokens import PieceEncoder, open_shard, read_tokens, write_tokens
 from cohortlake.llm.warc import read_archives, salvage, write_archives
 from tests.llm.rows import corpus, table
 
@@ -89,6 +89,14 @@ def test_token_files_round_trip(spark, scratch):
     assert sum(len(open_shard(f"{scratch}/tokens/{name}")[0]) for name in shards if os.path.getsize(f"{scratch}/tokens/{name}")) == sum(x[1] for x in expected)
 
 
+def test_words_around_line_breaks_are_encoded_once():
+    words = ["one", "two,", "three.", "four", "l'été", "66"]
+    texts = [f"{a} {b}\n{c} {a}" for a in words for b in words for c in words] + ["a \n b\n\nc", "\n", " x\n", "a\tb c\td\ne\tf", ""]
+    encode, tokenizer = PieceEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    assert encode(texts) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes() for text in texts]
+    assert len(encode._known) < 3 * len(words)
+
+
 def test_token_files_keep_the_training_order(spark, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
     mixed = curriculum(table(spark))
