@@ -191,6 +191,19 @@ def test_mix_report_counts_the_written_texts(spark, monkeypatch):
     assert collections.Counter(map(tuple, report)) == collections.Counter(map(tuple, expected.collect()))
 
 
+def test_mix_leaves_out_texts_that_no_pass_takes(spark, monkeypatch):
+    docs = table(spark, [(i, f"word {i}", "en", source, "", i) for i, source in enumerate(["a", "b", None, None] * 100)])
+    whole = {row.doc_id: row for row in mix(docs).collect()}
+    moved = {row.doc_id: row for row in mix(docs, every_text=False).collect()}
+    unused = {i for i, row in whole.items() if row["_mix"].taken == 0}
+    assert len(unused) > 30 and all(row["_mix"] == moved[i]["_mix"] for i, row in whole.items())
+    assert all(moved[i].text == row.text for i, row in whole.items() if i not in unused)
+    assert sum(moved[i].text is not None for i in unused) <= 3
+    # A source beyond those looked up keeps its texts up to the end, with the same mix.
+    monkeypatch.setattr(mixing, "LOOKED_UP", 0)
+    assert {row.doc_id: row for row in mix(docs, every_text=False).collect()} == whole
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, near_duplicate_groups, quality_report, keep_good, mix, curriculum, mix_report])
 def test_empty_table(spark, operator):
     assert operator(table(spark, [])).collect() == []
